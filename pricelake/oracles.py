@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what some jobs return, over the stored tables registered
+as views under their own names. Used by the tests to check the Spark jobs."""
+
+ORACLE_SQL: dict[str, str] = {}
