@@ -28,7 +28,11 @@ def json_string(c: Column | str) -> Column:
     lower-case hex); the text ``null`` when ``c`` is null."""
     col = F.col(c) if isinstance(c, str) else c
     units = F.regexp_extract_all(F.hex(F.encode(col, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    body = F.array_join(F.transform(units, _escape_unit), "")
+    escaped = F.array_join(F.transform(units, _escape_unit), "")
+    # Printable ASCII without quote or backslash needs no escaping: skip the
+    # per-character path for the common case.
+    plain = col.rlike(r'^[ !#-\[\]-~]*$')
+    body = F.when(plain, col).otherwise(escaped)
     return F.when(col.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
 
 

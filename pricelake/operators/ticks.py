@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.coerce import add_timestamp, add_whole_number, fence
-from pricelake.sources.tick_records import parsed_records
+from pricelake.functions.jsontext import json_objects
+from pricelake.sources.tick_records import distinct_records, record_text
 
 MALFORMED = "malformed"
 BAD_PRICE = "bad_price"
@@ -22,7 +23,15 @@ BAD_TIME = "bad_time"
 def typed_records(records: DataFrame) -> DataFrame:
     """Distinct records with raw fields, typed ``price`` and ``produced_at`` and
     a ``reason`` (null when clean)."""
-    p = parsed_records(records)
+    return type_record_rows(distinct_records(records))
+
+
+def type_record_rows(recs: DataFrame) -> DataFrame:
+    """Type records that are already one row per ``(shard_id, seq_no)`` (works
+    on a stream too): ``shard_id, seq_no, arrived_at, partition_key, text,
+    symbol, raw_price, raw_time, price, produced_at, reason``."""
+    p = recs.withColumn("text", record_text()).withColumn("objs", json_objects("text"))
+    p = p.withColumn("one_object", F.coalesce(F.size("objs") == 1, F.lit(False)))
     o = F.when(F.col("one_object"), F.col("objs")[0])
     p = p.select(
         "shard_id",

@@ -24,21 +24,13 @@ def record_text(data: str = "data"):
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(shard_id, seq_no)`` with its data, routing key, first
-    arrival and the text of the record."""
-    first = records.groupBy(*RECORD_KEY).agg(
+    """One row per ``(shard_id, seq_no)`` with its data, routing key and first
+    arrival; copies are folded on each task before the shuffle."""
+    return records.groupBy(*RECORD_KEY).agg(
         F.min("arrived_at").alias("arrived_at"),
         F.first("data").alias("data"),
         F.first("partition_key").alias("partition_key"),
     )
-    return first.withColumn("text", record_text())
-
-
-def parsed_records(records: DataFrame) -> DataFrame:
-    """Distinct records with ``objs``: the JSON objects of the text (null when
-    malformed) and ``one_object`` (true when the text is exactly one object)."""
-    d = distinct_records(records).withColumn("objs", json_objects("text"))
-    return d.withColumn("one_object", F.coalesce(F.size("objs") == 1, F.lit(False)))
 
 
 def staged_records(records: DataFrame) -> DataFrame:
