@@ -117,17 +117,20 @@ def load_daily_files(
     target_path: str,
     staging_path: str,
     table: str | None = None,
+    staging_mode: str = "errorifexists",
 ) -> DailyLoadResult:
     """Load staged files into the close table at ``target_path``, file by file
     in landing order; returns the appended rows and one report per file.
 
     Rejected files load nothing and report ``failed``. The append holds an
     exclusive writer lock on the target and refreshes ``table``'s partitions.
+    Re-running a load whose append already happened appends nothing, because
+    its keys are stored by then.
     """
     with single_writer(spark, target_path):
         stored = read_or_empty(spark, target_path, CLOSE_SCHEMA)
         rows = appended_rows(files, stored)
-        rows.write.mode("errorifexists").parquet(staging_path)
+        rows.write.mode(staging_mode).parquet(staging_path)
         staged = spark.read.parquet(staging_path)
         append_partitioned(staged.select("company", "close_date", "close_price", "p_year"), target_path)
         refresh_table(spark, table)

@@ -85,7 +85,21 @@ def scan_tick_objects(records: DataFrame) -> DataFrame:
     one row per object; any other line gives one malformed row with null fields.
     Fields other than symbol, price and produced_at are dropped.
     """
-    lines = object_lines(records).filter(~F.col("line").rlike(r"^[ \t\r\n]*$"))
+    return parse_object_lines(object_lines(records))
+
+
+def text_lines(objects: DataFrame) -> DataFrame:
+    """Lines of staged object text: ``object_key, line_no, line`` from
+    ``object_key, content`` rows (split at LF, a CR before LF dropped)."""
+    pieces = objects.select("object_key", F.posexplode(F.split("content", "\n", -1)).alias("pos", "line"))
+    return pieces.select(
+        "object_key", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line")
+    )
+
+
+def parse_object_lines(lines: DataFrame) -> DataFrame:
+    """Raw tick rows from object lines (see :func:`scan_tick_objects`)."""
+    lines = lines.filter(~F.col("line").rlike(r"^[ \t\r\n]*$"))
     parsed = lines.withColumn("objs", json_objects("line"))
     malformed_row = F.array(
         F.struct(
