@@ -106,6 +106,16 @@ def ignored_corrections(clean: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+# Stored keys held by two or more rows, with their price spread.
+STORED_CONFLICTS_SQL = """
+SELECT company, close_date, count(*) AS n_rows, count(DISTINCT close_price) AS n_prices,
+       min(close_price) AS min_price, max(close_price) AS max_price
+FROM price_by_date
+GROUP BY company, close_date
+HAVING count(*) >= 2
+"""
+
+
 def stored_conflicts(stored: DataFrame) -> DataFrame:
     """Stored keys held by two or more rows, with their price spread."""
     g = with_close_key(stored).groupBy(*KEY_COLUMNS).agg(

@@ -19,6 +19,16 @@ from pricelake.operators.ordering import row_number_within
 SNAPSHOT_COLUMNS = ["symbol", "price", "produced_at", "etl_loading_ts"]
 
 
+# Newest correctly filed tick per symbol (higher price on equal times), stamped
+# with the load time the job uses by default.
+LATEST_PRICES_SQL = """
+SELECT symbol, price, produced_at, TIMESTAMP '2025-07-01 00:00:00' AS etl_loading_ts
+FROM stream_prices_history
+WHERE p_year = year(produced_at)
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY produced_at DESC, price DESC) = 1
+"""
+
+
 def filed_correctly(history: DataFrame) -> DataFrame:
     return history.filter(F.col("p_year") == F.year("produced_at"))
 

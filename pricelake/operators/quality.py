@@ -10,6 +10,33 @@ from pricelake.operators.ordering import _null_safe_keys
 from pricelake.sources.tick_records import RECORD_KEY
 
 
+# Rows filed under another year than their own date, counted per table and year pair.
+MISFILED_ROWS_SQL = """
+SELECT 'price_by_date' AS table_name, p_year, CAST(year(close_date) AS INTEGER) AS actual_year, count(*) AS rows
+FROM price_by_date WHERE p_year IS DISTINCT FROM CAST(year(close_date) AS INTEGER)
+GROUP BY p_year, year(close_date)
+UNION ALL
+SELECT 'stream_prices_history', p_year, CAST(year(produced_at) AS INTEGER), count(*)
+FROM stream_prices_history WHERE p_year IS DISTINCT FROM CAST(year(produced_at) AS INTEGER)
+GROUP BY p_year, year(produced_at)
+"""
+
+# Ticks held by two or more history rows, with the number of loads that wrote them.
+DUPLICATE_TICKS_SQL = """
+SELECT symbol, price, produced_at, count(*) AS copies, count(DISTINCT etl_loading_ts) AS loads
+FROM stream_prices_history
+GROUP BY symbol, price, produced_at
+HAVING count(*) >= 2
+"""
+
+# The oldest records of every shard, text decoded unchanged.
+STREAM_PEEK_SQL = """
+SELECT shard_id, seq_no, partition_key, decode(data) AS text
+FROM (SELECT DISTINCT shard_id, seq_no, partition_key, data FROM tick_records)
+QUALIFY row_number() OVER (PARTITION BY shard_id ORDER BY seq_no) <= 10
+"""
+
+
 def misfiled_rows(price_by_date: DataFrame, history: DataFrame) -> DataFrame:
     """Rows filed under a ``p_year`` other than the year of their own date:
     ``table_name, p_year, actual_year, rows``."""

@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from pricelake.functions.seeded import draw_in_range, seeded_int
 
 
+# Ninety and one hundred ten percent of each base price, truncated toward zero.
+PRICE_BANDS_SQL = """
+SELECT symbol, base_price, CAST(trunc(base_price * 0.9) AS BIGINT) AS min_price,
+       CAST(trunc(base_price * 1.1) AS BIGINT) AS max_price
+FROM base_prices
+"""
+
+
 def price_bands(base: DataFrame) -> DataFrame:
     """``symbol, base_price, min_price, max_price``: 90% and 110% of the base
     price, computed in double precision and truncated toward zero."""

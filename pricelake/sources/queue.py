@@ -67,6 +67,16 @@ def queue_paths(messages: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+# Messages delivered more than once, with their highest receive count.
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS deliveries, max(receive_count) AS max_receive_count,
+       count(DISTINCT body) <= 1 AS same_body
+FROM queue_messages
+GROUP BY message_id
+HAVING count(*) >= 2
+"""
+
+
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Messages delivered more than once:
     ``message_id, deliveries, max_receive_count, same_body``."""
