@@ -14,10 +14,11 @@ from __future__ import annotations
 import json
 import re
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,9 +92,54 @@ def _json_objects_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: split_objects(t, decoder))
 
 
-def json_objects(text: Column | str) -> Column:
-    """``array<struct<symbol, price, produced_at>>`` of the objects in the text,
-    null when the text is malformed. ``price`` is a number's literal text or a
-    string's value; any other JSON type gives null for that field."""
-    c = F.col(text) if isinstance(text, str) else text
-    return _json_objects_udf(c)
+# The producer's usual record: one flat object with exactly the keys symbol,
+# price and produced_at in that order, scalar values and no escapes in strings.
+# Such text is decoded on the JVM; anything else goes to the Python helper.
+_WS_RE = r"[ \t\n\r]*"
+_STR_RE = r'"[^"\\\x00-\x1f]*"'
+_NUM_RE = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_OTHER_RE = r"(?:null|true|false)"
+
+
+def _member(key: str, last: bool) -> str:
+    value = f"(?:({_STR_RE})|({_NUM_RE})|{_OTHER_RE})"
+    sep = "" if last else f"{_WS_RE},"
+    return f'{_WS_RE}"{key}"{_WS_RE}:{_WS_RE}{value}{sep}'
+
+
+FLAT_TICK_PATTERN = (
+    "^" + _WS_RE + r"\{" + _member("symbol", False) + _member("price", False) + _member("produced_at", True)
+    + _WS_RE + r"\}" + _WS_RE + "$"
+)
+
+
+def add_json_objects(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Adds ``out``: ``array<struct<symbol, price, produced_at>>`` of the JSON
+    objects in the text column ``src``, null when the text is malformed.
+    ``price`` is a number's literal text or a string's value; any other JSON
+    type gives null for that field.
+
+    Text in the producer's usual flat shape is decoded on the JVM: the match
+    flag and the captured groups are computed once in their own projection
+    (sub-expressions inside a CASE branch are not shared, so building them in
+    place would repeat the regex per field). The Python helper receives only
+    the rest; rows already decoded reach it as nulls.
+    """
+    k = uuid.uuid4().hex[:8]
+    flag, groups = f"__flat_{k}", f"__groups_{k}"
+    template = "\u0001".join(f"${i}" for i in range(1, 7))
+    df = df.withColumn(flag, F.coalesce(F.col(src).rlike(FLAT_TICK_PATTERN), F.lit(False)))
+    df = df.withColumn(
+        groups,
+        F.when(F.col(flag), F.split(F.regexp_replace(F.col(src), FLAT_TICK_PATTERN, template), "\u0001", -1)),
+    )
+    g = F.col(groups)
+
+    def unquoted(i: int) -> Column:
+        v = F.get(g, i)
+        return F.when(v != "", F.substring(v, F.lit(2), F.length(v) - 2))
+
+    price = F.when(F.get(g, 2) != "", unquoted(2)).when(F.get(g, 3) != "", F.get(g, 3))
+    decoded = F.array(F.struct(unquoted(0).alias("symbol"), price.alias("price"), unquoted(4).alias("produced_at")))
+    slow = _json_objects_udf(F.when(~F.col(flag), F.col(src)))
+    return df.withColumn(out, F.when(F.col(flag), decoded).otherwise(slow)).drop(flag, groups)

@@ -25,8 +25,9 @@ def split_lines(content: Column | str) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove enclosing double quotes and undouble inner quotes."""
-    inner = F.regexp_extract(field, _QUOTED, 1)
-    return F.when(field.rlike(_QUOTED), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted & field.rlike(_QUOTED), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def csv_fields(line: Column | str) -> Column:

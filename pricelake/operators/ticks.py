@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.coerce import add_timestamp, add_whole_number, fence
-from pricelake.functions.jsontext import json_objects
+from pricelake.functions.jsontext import add_json_objects
 from pricelake.sources.tick_records import distinct_records, record_text
 
 MALFORMED = "malformed"
@@ -30,7 +30,7 @@ def type_record_rows(recs: DataFrame) -> DataFrame:
     """Type records that are already one row per ``(shard_id, seq_no)`` (works
     on a stream too): ``shard_id, seq_no, arrived_at, partition_key, text,
     symbol, raw_price, raw_time, price, produced_at, reason``."""
-    p = recs.withColumn("text", record_text()).withColumn("objs", json_objects("text"))
+    p = add_json_objects(recs.withColumn("text", record_text()), "text", "objs")
     p = p.withColumn("one_object", F.coalesce(F.size("objs") == 1, F.lit(False)))
     o = F.when(F.col("one_object"), F.col("objs")[0])
     p = p.select(

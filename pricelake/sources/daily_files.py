@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.coerce import add_timestamp, add_whole_number, fence
+from pricelake.functions.partitions import spread
 from pricelake.functions.text import CSV_FIELD, csv_fields, split_lines, unquote
 
 REQUIRED_COLUMNS = ["company", "date", "close_price"]
@@ -35,7 +36,8 @@ def with_lines(files: DataFrame) -> DataFrame:
         lacks_required = lacks_required | ~F.array_contains(F.col("header"), F.lit(name))
     required = F.array(*[F.lit(n) for n in REQUIRED_COLUMNS])
     return (
-        files.withColumn("__lines", lines)
+        spread(files)
+        .withColumn("__lines", lines)
         .withColumn("header", F.when(F.size("__lines") > 0, csv_fields(F.element_at("__lines", 1))))
         .withColumn(
             "data_lines",
@@ -66,33 +68,35 @@ def validate_daily_files(files: DataFrame) -> DataFrame:
     return with_lines(files).select("file_name", "verdict", "data_rows", "extra_columns")
 
 
-def _field(fields: Column, name: str) -> Column:
-    idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    value = unquote(F.try_element_at(fields, idx))
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
-
-
 def file_lines(files: DataFrame, keep_all_files: bool = False) -> DataFrame:
     """One row per data line of each accepted file: ``file_name, landed_at,
     verdict, data_rows, line_no, company, date, close_price``.
 
     With ``keep_all_files`` every file also appears once with null line columns
     when it has no parsed line (empty and rejected files), for per-file counts.
+    Fields are split once per line, then picked by header position, unquoted
+    and emptied to null in separate projections so no split is repeated.
     """
     v = with_lines(files).drop("content")
     lines = F.when(F.col("verdict") == ACCEPTED, F.col("data_lines")).otherwise(F.array().cast("array<string>"))
     gen = F.posexplode_outer(lines) if keep_all_files else F.posexplode(lines)
     x = v.select("file_name", "landed_at", "verdict", "data_rows", "header", gen.alias("pos", "line"))
-    fields = F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELD), 1)
+    x = x.withColumn("__fields", F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELD), 1))
+    for name in REQUIRED_COLUMNS:
+        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
+        x = x.withColumn(f"__raw_{name}", F.try_element_at(F.col("__fields"), idx))
+    for name in REQUIRED_COLUMNS:
+        x = x.withColumn(f"__unq_{name}", unquote(F.col(f"__raw_{name}")))
     return x.select(
         "file_name",
         "landed_at",
         "verdict",
         "data_rows",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        _field(fields, "company").alias("company"),
-        _field(fields, "date").alias("date"),
-        _field(fields, "close_price").alias("close_price"),
+        *[
+            F.when(F.col(f"__unq_{n}") == "", F.lit(None).cast("string")).otherwise(F.col(f"__unq_{n}")).alias(n)
+            for n in REQUIRED_COLUMNS
+        ],
     )
 
 

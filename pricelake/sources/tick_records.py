@@ -8,11 +8,11 @@ sent without a final line feed run together with the next one on one line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.jsontext import json_objects
-from pricelake.operators.ordering import running_sum_before
+from pricelake.functions.jsontext import add_json_objects
+from pricelake.functions.partitions import spread
 
 RECORD_KEY = ["shard_id", "seq_no"]
 ARRIVAL_ORDER = ["arrived_at", "shard_id", "seq_no"]
@@ -26,7 +26,7 @@ def record_text(data: str = "data"):
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per ``(shard_id, seq_no)`` with its data, routing key and first
     arrival; copies are folded on each task before the shuffle."""
-    return records.groupBy(*RECORD_KEY).agg(
+    return spread(records).groupBy(*RECORD_KEY).agg(
         F.min("arrived_at").alias("arrived_at"),
         F.first("data").alias("data"),
         F.first("partition_key").alias("partition_key"),
@@ -37,7 +37,7 @@ def staged_records(records: DataFrame) -> DataFrame:
     """Records of staged objects (object_key not null), one per
     ``(object_key, shard_id, seq_no)``."""
     return (
-        records.filter(F.col("object_key").isNotNull())
+        spread(records.filter(F.col("object_key").isNotNull()))
         .groupBy("object_key", *RECORD_KEY)
         .agg(F.min("arrived_at").alias("arrived_at"), F.first("data").alias("data"))
     )
@@ -46,23 +46,28 @@ def staged_records(records: DataFrame) -> DataFrame:
 def object_lines(records: DataFrame) -> DataFrame:
     """Lines of every staged object: ``object_key, line_no, line``.
 
-    Line numbers come from a running count of line feeds along arrival order
-    within the object, computed per arrival minute so one large object never
-    lands on a single task; then the pieces of each line are joined in order.
+    One shuffle, by object: inside each object the records are sorted by
+    arrival; copies (same shard and sequence number, hence same arrival) are
+    adjacent and dropped with ``lag``; a running count of line feeds numbers
+    the pieces of each record; pieces of one line are joined in order. The
+    window and the grouping reuse the object partitioning, so there is no
+    further exchange. An object is one delivered file, bounded by the delivery
+    buffer, so a per-object window never holds more than one file.
     """
-    staged = staged_records(records).withColumn("raw", F.decode("data", "UTF-8")).drop("data")
-    staged = staged.withColumn("pieces", F.split("raw", "\n", -1)).withColumn(
-        "line_feeds", (F.size("pieces") - 1).cast("bigint")
+    staged = records.filter(F.col("object_key").isNotNull()).select(
+        "object_key", "shard_id", "seq_no", "arrived_at", F.decode("data", "UTF-8").alias("raw")
     )
-    numbered = running_sum_before(
-        staged,
-        keys=["object_key"],
-        bucket=F.date_format("arrived_at", "yyyyMMddHHmm").cast("bigint"),
-        order=[F.col(c) for c in ARRIVAL_ORDER],
-        value=F.col("line_feeds"),
-        out="feeds_before",
+    w = Window.partitionBy("object_key").orderBy(*ARRIVAL_ORDER)
+    first_copy = ~(
+        F.coalesce((F.lag("shard_id").over(w) == F.col("shard_id")) & (F.lag("seq_no").over(w) == F.col("seq_no")), F.lit(False))
+    )
+    dedup = staged.repartition("object_key").withColumn("__first", first_copy).filter("__first").drop("__first")
+    pieces = dedup.withColumn("pieces", F.split("raw", "\n", -1)).withColumn(
+        "line_feeds", (F.size("pieces") - 1).cast("bigint")
     )
-    pieces = numbered.select(
+    before = F.coalesce(F.sum("line_feeds").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = pieces.withColumn("feeds_before", before)
+    exploded = numbered.select(
         "object_key",
         "arrived_at",
         "shard_id",
@@ -70,7 +75,7 @@ def object_lines(records: DataFrame) -> DataFrame:
         "feeds_before",
         F.posexplode("pieces").alias("piece_no", "piece"),
     ).withColumn("line_no", (F.col("feeds_before") + F.col("piece_no") + 1).cast("int"))
-    lines = pieces.groupBy("object_key", "line_no").agg(
+    lines = exploded.groupBy("object_key", "line_no").agg(
         F.sort_array(F.collect_list(F.struct("arrived_at", "shard_id", "seq_no", "piece_no", "piece"))).alias("parts")
     )
     line = F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["piece"]), ""), r"\r\z", "")
@@ -100,7 +105,7 @@ def text_lines(objects: DataFrame) -> DataFrame:
 def parse_object_lines(lines: DataFrame) -> DataFrame:
     """Raw tick rows from object lines (see :func:`scan_tick_objects`)."""
     lines = lines.filter(~F.col("line").rlike(r"^[ \t\r\n]*$"))
-    parsed = lines.withColumn("objs", json_objects("line"))
+    parsed = add_json_objects(lines, "line", "objs")
     malformed_row = F.array(
         F.struct(
             F.lit(None).cast("string").alias("symbol"),
