@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators.latest import latest_prices
@@ -95,14 +95,25 @@ def load_ticks_from_queue(
         return TickLoadResult(snapshot=read_snapshot(spark, snapshot_root), report=report)
     objects = paths.filter("found").select("object_key").distinct()
     staged_records = records.join(objects, "object_key", "left_semi")
-    typed, clean = clean_object_rows(staged_records, load_ts)
+    typed, _ = clean_object_rows(staged_records, load_ts)
+    # Source and bad rows are counted while the clean rows are staged, so the
+    # objects are parsed once.
+    observed = Observation("tick_load")
+    typed = typed.observe(observed, F.count(F.lit(1)).alias("source_rows"), F.count_if("bad").alias("bad_rows"))
+    clean = typed.filter(~F.col("bad")).select(
+        "symbol",
+        F.col("whole_price").alias("price"),
+        F.col("ts").alias("produced_at"),
+        F.lit(load_ts).cast("timestamp_ntz").alias("etl_loading_ts"),
+        F.year("ts").cast("int").alias("p_year"),
+    )
     with single_writer(spark, history_path):
-        clean.select(*HISTORY_COLUMNS).write.mode("errorifexists").parquet(staging_path)
+        clean.write.mode("errorifexists").parquet(staging_path)
         appended = spark.read.parquet(staging_path)
         append_partitioned(appended, history_path)
         refresh_table(spark, history_table)
-    counts = typed.agg(F.count("*").alias("source_rows"), F.count_if("bad").alias("bad_rows")).first()
-    source, bad = counts["source_rows"], counts["bad_rows"]
+    counts = observed.get
+    source, bad = int(counts["source_rows"]), int(counts["bad_rows"])
     status = WARNING if source == 0 or bad > 0 else SUCCESS
     report = spark.createDataFrame([(status, source, bad, source - bad, stats["missing"])], report_schema)
     history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
