@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.ordering import row_number_within
@@ -33,11 +33,41 @@ def filed_correctly(history: DataFrame) -> DataFrame:
     return history.filter(F.col("p_year") == F.year("produced_at"))
 
 
+# Newest-first ordering key: (produced_at, price) packed into one decimal(38,0)
+# as (microseconds since 1970 + 10^17) * 10^20 + (price + 2^63). Both parts are
+# non-negative and the price part is below 10^20, so comparing keys compares
+# time first and price second, for every timestamp and every bigint price.
+_EPOCH = datetime(1970, 1, 1)
+_TIME_SHIFT = 10**17
+_PRICE_SHIFT = 2**63
+_SCALE = 10**20
+
+
+def newest_key(produced_at: str = "produced_at", price: str = "price") -> Column:
+    """One number that orders ticks by time, then price. Max of a number is
+    a hash aggregation with partial results on every task; max of a struct
+    would sort every task's input."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(produced_at))
+    time_part = (micros + F.lit(_TIME_SHIFT)).cast("decimal(18,0)") * F.lit(str(_SCALE)).cast("decimal(21,0)")
+    return (time_part + (F.col(price).cast("decimal(20,0)") + F.lit(str(_PRICE_SHIFT)).cast("decimal(20,0)"))).cast(
+        "decimal(38,0)"
+    )
+
+
+def from_newest_key(key: Column) -> tuple[Column, Column]:
+    """``(price, produced_at)`` back from :func:`newest_key`."""
+    price = (F.pmod(key, F.lit(str(_SCALE)).cast("decimal(21,0)")) - F.lit(str(_PRICE_SHIFT)).cast("decimal(20,0)")).cast("bigint")
+    micros = (F.floor(key / F.lit(str(_SCALE)).cast("decimal(21,0)")) - F.lit(_TIME_SHIFT)).cast("bigint")
+    produced = F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return price, produced
+
+
 def latest_per_symbol(ticks: DataFrame) -> DataFrame:
     """``symbol, price, produced_at`` of the newest tick of each symbol (null is
     one symbol); higher price first on equal times."""
-    g = ticks.groupBy("symbol").agg(F.max(F.struct("produced_at", "price")).alias("m"))
-    return g.select("symbol", F.col("m.price").alias("price"), F.col("m.produced_at").alias("produced_at"))
+    g = ticks.groupBy("symbol").agg(F.max(newest_key()).alias("k"))
+    price, produced = from_newest_key(F.col("k"))
+    return g.select("symbol", price.alias("price"), produced.alias("produced_at"))
 
 
 def latest_prices(history: DataFrame, load_ts: datetime | str) -> DataFrame:

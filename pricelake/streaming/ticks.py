@@ -9,8 +9,8 @@ Two queries, each with its own checkpoint:
    commits each micro-batch exactly once. The history folder belongs to this
    stream: its ``_spark_metadata`` log is the list of committed files.
 2. **Snapshot.** Stream the committed history back, keep the newest
-   ``(produced_at, price)`` per symbol as streaming state (one row per symbol,
-   never expired), and after each micro-batch publish the merge of that state
+   ``(produced_at, price)`` per symbol as streaming state (one packed ordering
+   key per symbol, never expired), and after each micro-batch publish the merge of that state
    with the latest prices of the stored history as a complete new snapshot
    version. A late tick can never displace a newer price, and the result does
    not depend on arrival order or on micro-batch boundaries.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from pricelake.operators.latest import filed_correctly, latest_per_symbol
+from pricelake.operators.latest import filed_correctly, from_newest_key, latest_per_symbol, newest_key
 from pricelake.operators.ticks import BAD_PRICE, BAD_TIME, MALFORMED, type_record_rows
 from pricelake.plans.storage import HISTORY_SCHEMA, publish_snapshot
 
@@ -120,9 +120,7 @@ def start_snapshot(
 ) -> StreamingQuery:
     """Start the snapshot query over the history written by :func:`start_history`."""
     stream = spark.readStream.schema(HISTORY_SCHEMA).parquet(history_path)
-    state = stream.groupBy("symbol").agg(
-        F.max(F.struct("produced_at", "price")).alias("m"), F.max("etl_loading_ts").alias("etl_loading_ts")
-    )
+    state = stream.groupBy("symbol").agg(F.max(newest_key()).alias("k"), F.max("etl_loading_ts").alias("etl_loading_ts"))
     stored = filed_correctly(stored_history)
     stored_stamp = stored.agg(F.max("etl_loading_ts")).first()[0]
     stored_latest = latest_per_symbol(stored.select("symbol", "price", "produced_at")).withColumn(
@@ -130,9 +128,8 @@ def start_snapshot(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        streamed = batch.select(
-            "symbol", F.col("m.price").alias("price"), F.col("m.produced_at").alias("produced_at"), "etl_loading_ts"
-        )
+        price, produced = from_newest_key(F.col("k"))
+        streamed = batch.select("symbol", price.alias("price"), produced.alias("produced_at"), "etl_loading_ts")
         publish_snapshot(spark, merge_latest(stored_latest, streamed), snapshot_root, batch_id + 1)
 
     writer = (
