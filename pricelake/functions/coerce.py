@@ -117,7 +117,9 @@ def add_whole_number(df: DataFrame, src: str, out: str) -> DataFrame:
     return _run_stages(df, stages, out)
 
 
-def add_timestamp(df: DataFrame, src: str, out: str, as_date: bool = False) -> DataFrame:
+def add_timestamp(
+    df: DataFrame, src: str, out: str, as_date: bool = False, extra_formats: tuple[str, ...] = ()
+) -> DataFrame:
     """Adds ``out``: the zone-less timestamp (or its date) of the text in
     ``src``, or null.
 
@@ -125,6 +127,8 @@ def add_timestamp(df: DataFrame, src: str, out: str, as_date: bool = False) -> D
     the calendar and the time must be a real clock time. A trailing ``Z`` or
     offset is dropped and the wall clock kept; a date alone gives midnight. A
     fraction is kept to microseconds (further digits are cut off).
+    ``extra_formats`` (Spark datetime patterns such as ``dd-MM-yyyy``) are
+    tried in order, strictly, only for text that is not ISO.
     """
     k = uuid.uuid4().hex[:8]
 
@@ -159,10 +163,14 @@ def add_timestamp(df: DataFrame, src: str, out: str, as_date: bool = False) -> D
             )
         },
         {
-            n("result"): F.when(
-                c("ok") & (c("h") < 24) & (c("mi") < 60) & (c("s") < 60),
-                c("ts").cast("date") if as_date else c("ts"),
-            )
+            n("iso"): F.when(c("ok") & (c("h") < 24) & (c("mi") < 60) & (c("s") < 60), c("ts")),
+        },
+        {
+            n("result"): (
+                F.coalesce(c("iso"), *[F.try_to_timestamp(c("t"), F.lit(f)).cast("timestamp_ntz") for f in extra_formats])
+                if extra_formats
+                else c("iso")
+            ).cast("date" if as_date else "timestamp_ntz")
         },
     ]
     return _run_stages(df, stages, out)

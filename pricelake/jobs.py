@@ -167,6 +167,11 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_prices(_t(spark, data_dir, "stream_prices_history"), LOAD_TS)
 
 
+def daily_tick_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close and tick count per symbol and day of history."""
+    return latest.daily_tick_summary(_t(spark, data_dir, "stream_prices_history"))
+
+
 def rank_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.rank_ticks(_t(spark, data_dir, "stream_prices_history"))
 

@@ -90,3 +90,41 @@ def rank_ticks(history: DataFrame) -> DataFrame:
         out="ranking",
     )
     return ranked.select("symbol", "price", "produced_at", "etl_loading_ts", "ranking")
+
+
+# Per symbol and day of correctly filed history: tick count, first, highest,
+# lowest and last price (first and last by time, then price).
+DAILY_TICK_SUMMARY_SQL = """
+SELECT symbol, CAST(produced_at AS DATE) AS trade_date, count(*) AS ticks,
+       arg_min(price, (produced_at, price)) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, arg_max(price, (produced_at, price)) AS close_price
+FROM stream_prices_history
+WHERE p_year = year(produced_at)
+GROUP BY symbol, CAST(produced_at AS DATE)
+"""
+
+
+def daily_tick_summary(history: DataFrame) -> DataFrame:
+    """Open, high, low and close price per symbol and day of the correctly
+    filed history, with the number of ticks. One hash aggregation: the first
+    and last tick of a day are the min and max of the packed time-then-price
+    key, so no day is sorted."""
+    h = filed_correctly(history).select("symbol", "price", "produced_at")
+    g = h.groupBy("symbol", F.col("produced_at").cast("date").alias("trade_date")).agg(
+        F.count("*").alias("ticks"),
+        F.min(newest_key()).alias("first_key"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max(newest_key()).alias("last_key"),
+    )
+    open_price, _ = from_newest_key(F.col("first_key"))
+    close_price, _ = from_newest_key(F.col("last_key"))
+    return g.select(
+        "symbol",
+        "trade_date",
+        "ticks",
+        open_price.alias("open_price"),
+        "high_price",
+        "low_price",
+        close_price.alias("close_price"),
+    )

@@ -112,6 +112,9 @@ def test_coercion_examples(spark):
     got = {r.s: r.t for r in add_timestamp(df, "s", "t").collect()}
     assert all(got[k] == v for k, v in times.items())
     assert all(got[k] is None for k in bad)
+    alt = spark.createDataFrame([("05-01-2024",), ("2024-01-05",), ("31-02-2024",)], "s string")
+    got = {r.s: r.t for r in add_timestamp(alt, "s", "t", as_date=True, extra_formats=("dd-MM-yyyy",)).collect()}
+    assert got == {"05-01-2024": dt.date(2024, 1, 5), "2024-01-05": dt.date(2024, 1, 5), "31-02-2024": None}
 
 
 def _records(spark, key, lines, start):

@@ -6,7 +6,7 @@ from helpers import as_sorted, collected
 
 from pricelake import jobs
 from pricelake.operators.incremental import STORED_CONFLICTS_SQL
-from pricelake.operators.latest import LATEST_PRICES_SQL
+from pricelake.operators.latest import DAILY_TICK_SUMMARY_SQL, LATEST_PRICES_SQL
 from pricelake.operators.quality import DUPLICATE_TICKS_SQL, MISFILED_ROWS_SQL, STREAM_PEEK_SQL
 from pricelake.operators.synth import PRICE_BANDS_SQL
 from pricelake.sources.queue import REDELIVERED_MESSAGES_SQL
@@ -20,6 +20,7 @@ CASES = [
     (jobs.stream_peek, STREAM_PEEK_SQL),
     (jobs.queue_redelivery, REDELIVERED_MESSAGES_SQL),
     (jobs.price_bands, PRICE_BANDS_SQL),
+    (jobs.daily_tick_summary, DAILY_TICK_SUMMARY_SQL),
 ]
 
 
