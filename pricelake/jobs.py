@@ -264,8 +264,14 @@ def tick_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_direct_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run per staged object in landing order: the run reports."""
-    return tick_load.object_runs(_t(spark, data_dir, "tick_records")).drop("landed_at")
+    """One run per staged object in landing order, loaded into a copy of the
+    history: the run reports."""
+    work = new_work_dir(spark, "direct-load")
+    history = _copy_history(spark, data_dir, work)
+    result = tick_load.load_objects_on_landing(
+        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged"
+    )
+    return result.report.drop("landed_at")
 
 
 def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,10 +122,10 @@ def load_ticks_from_queue(
     return TickLoadResult(snapshot=read_snapshot(spark, snapshot_root), report=report, appended=appended)
 
 
-def object_runs(records: DataFrame) -> DataFrame:
+def object_runs(records: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Per staged object, in landing order: ``object_key, landed_at,
     source_rows, bad_rows, records_appended, status``."""
-    typed = typed_scan(scan_tick_objects(records))
+    typed = typed if typed is not None else typed_scan(scan_tick_objects(records))
     per = typed.groupBy("object_key").agg(
         F.count("*").alias("source_rows"), F.count_if("bad").alias("bad_rows")
     )
@@ -142,10 +142,50 @@ def object_runs(records: DataFrame) -> DataFrame:
     )
 
 
+def load_objects_on_landing(
+    spark: SparkSession,
+    records: DataFrame,
+    history_path: str,
+    snapshot_root: str,
+    staging_path: str,
+    history_table: str | None = None,
+) -> TickLoadResult:
+    """Direct load without a queue: every staged object is one run, stamped
+    with its landing time, in landing order.
+
+    Runs only append, so the history after all of them is the stored history
+    plus every object's clean rows with its own stamp, and the snapshot after
+    the last run is the latest price over all of it; both are computed in one
+    pass here. Returns the per-object reports and the final snapshot.
+    """
+    preflight(spark, history_path, snapshot_root)
+    typed = typed_scan(scan_tick_objects(records))
+    landing = object_landing(records)
+    clean = typed.filter(~F.col("bad")).join(landing, "object_key").select(
+        "symbol",
+        F.col("whole_price").alias("price"),
+        F.col("ts").alias("produced_at"),
+        F.col("landed_at").alias("etl_loading_ts"),
+        F.year("ts").cast("int").alias("p_year"),
+    )
+    with single_writer(spark, history_path):
+        clean.write.mode("errorifexists").parquet(staging_path)
+        appended = spark.read.parquet(staging_path)
+        append_partitioned(appended, history_path)
+        refresh_table(spark, history_table)
+    history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
+    last_stamp = landing.agg(F.max("landed_at")).first()[0]
+    publish_snapshot(spark, latest_prices(history, last_stamp), snapshot_root, next_version(spark, snapshot_root))
+    return TickLoadResult(
+        snapshot=read_snapshot(spark, snapshot_root), report=object_runs(records, typed), appended=appended
+    )
+
+
 __all__ = [
     "SNAPSHOT_SCHEMA",
     "TickLoadResult",
     "load_ticks_from_queue",
+    "load_objects_on_landing",
     "object_runs",
     "preflight",
 ]

@@ -148,3 +148,17 @@ def test_tick_file_load(spark, data_dir):
             best[s] = (t, p)
     expect = [(s, p, t) for s, (t, p) in best.items()]
     assert collected(jobs.tick_file_load(spark, data_dir), ["symbol", "price", "produced_at"]) == as_sorted(expect)
+
+
+def test_direct_load_reports(spark, data_dir):
+    scan = bf.object_scan(rows_of(data_dir, "tick_records"))
+    per = defaultdict(lambda: [0, 0])
+    for key, _, _, malformed, _, price, produced in scan:
+        per[key][0] += 1
+        per[key][1] += int(malformed or bf.whole(price) is None or bf.ts(produced) is None)
+    keys = {r["object_key"] for r in rows_of(data_dir, "tick_records") if r["object_key"] is not None}
+    expect = []
+    for k in keys:
+        n, bad = per.get(k, [0, 0])
+        expect.append((k, "success" if bad == 0 and n > 0 else "success with warning", n, bad, n - bad))
+    assert collected(jobs.tick_direct_load(spark, data_dir)) == as_sorted(expect)
