@@ -38,19 +38,31 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+CATALOG = "stock_market"
+
+
 def _copy_closes(spark: SparkSession, data_dir: str, work: str) -> str:
-    """A writable copy of the stored closes, partitioned by year."""
+    """A writable copy of the stored closes, partitioned by year and registered
+    as ``stock_market.price_by_date``."""
     target = f"{work}/price_by_date"
     storage.append_partitioned(_t(spark, data_dir, "price_by_date").select("company", "close_date", "close_price", "p_year"), target)
+    storage.register_partitioned(spark, "price_by_date", target, storage.CLOSE_SCHEMA, CATALOG)
     return target
 
 
 def _copy_history(spark: SparkSession, data_dir: str, work: str) -> str:
+    """A writable copy of the stored tick history, registered as
+    ``stock_market.stream_prices_history``."""
     target = f"{work}/stream_prices_history"
     storage.append_partitioned(_t(spark, data_dir, "stream_prices_history").select(*tick_load.HISTORY_COLUMNS), target)
+    storage.register_partitioned(spark, "stream_prices_history", target, storage.HISTORY_SCHEMA, CATALOG)
     return target
 
 
+CLOSE_TABLE = f"{CATALOG}.price_by_date"
+HISTORY_TABLE = f"{CATALOG}.stream_prices_history"
+
+
 # --- daily closes ---------------------------------------------------------------
 
 
@@ -113,14 +125,14 @@ def daily_close_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged files as one batch appended to a copy of the close table."""
     work = new_work_dir(spark, "backfill")
     target = _copy_closes(spark, data_dir, work)
-    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged")
+    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged", CLOSE_TABLE)
     return result.appended
 
 
 def _daily_load(spark: SparkSession, data_dir: str) -> tuple[daily_load.DailyLoadResult, str, str]:
     work = new_work_dir(spark, "daily-load")
     target = _copy_closes(spark, data_dir, work)
-    result = daily_load.load_daily_files(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-1")
+    result = daily_load.load_daily_files(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-1", CLOSE_TABLE)
     return result, target, work
 
 
@@ -140,7 +152,7 @@ def daily_close_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every file, then load them all again: the second pass appends nothing."""
     _, target, work = _daily_load(spark, data_dir)
     files = _t(spark, data_dir, "daily_files")
-    again = daily_load.load_daily_files(spark, files, target, f"{work}/staged-2")
+    again = daily_load.load_daily_files(spark, files, target, f"{work}/staged-2", CLOSE_TABLE)
     return again.reports.select("file_name", "status", "records_appended")
 
 
@@ -149,8 +161,8 @@ def partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "append")
     before = _t(spark, data_dir, "price_by_date")
     target = _copy_closes(spark, data_dir, work)
-    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged")
-    after = spark.read.parquet(target)
+    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged", CLOSE_TABLE)
+    after = spark.table(CLOSE_TABLE)
     return exports.rows_per_year(before, result.appended, after)
 
 
@@ -251,6 +263,7 @@ def _tick_load(spark: SparkSession, data_dir: str) -> tick_load.TickLoadResult:
         f"{work}/latest_prices",
         f"{work}/staged",
         LOAD_TS,
+        HISTORY_TABLE,
     )
 
 
@@ -269,7 +282,7 @@ def tick_direct_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "direct-load")
     history = _copy_history(spark, data_dir, work)
     result = tick_load.load_objects_on_landing(
-        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged"
+        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged", HISTORY_TABLE
     )
     return result.report.drop("landed_at")
 
@@ -297,10 +310,8 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored tables registered as year-partitioned SQL tables; rows per partition."""
     work = new_work_dir(spark, "catalog")
-    closes_path = _copy_closes(spark, data_dir, work)
-    history_path = _copy_history(spark, data_dir, work)
-    storage.register_partitioned(spark, "price_by_date", closes_path, storage.CLOSE_SCHEMA, "stock_market")
-    storage.register_partitioned(spark, "stream_prices_history", history_path, storage.HISTORY_SCHEMA, "stock_market")
+    _copy_closes(spark, data_dir, work)
+    _copy_history(spark, data_dir, work)
     return spark.sql(
         "SELECT 'price_by_date' AS table_name, p_year, count(*) AS rows FROM stock_market.price_by_date GROUP BY p_year "
         "UNION ALL "
@@ -330,10 +341,8 @@ ON c.p_year = t.p_year
 def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' SQL over the registered close, history and snapshot tables."""
     work = new_work_dir(spark, "catalog-sql")
-    closes_path = _copy_closes(spark, data_dir, work)
-    history_path = _copy_history(spark, data_dir, work)
-    storage.register_partitioned(spark, "price_by_date", closes_path, storage.CLOSE_SCHEMA, "stock_market")
-    storage.register_partitioned(spark, "stream_prices_history", history_path, storage.HISTORY_SCHEMA, "stock_market")
+    _copy_closes(spark, data_dir, work)
+    _copy_history(spark, data_dir, work)
     latest.latest_prices(spark.table("stock_market.stream_prices_history"), LOAD_TS).createOrReplaceTempView("latest_prices")
     return spark.sql(CATALOG_REPORT_SQL)
 
