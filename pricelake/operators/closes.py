@@ -94,13 +94,9 @@ def require_clean(files: DataFrame) -> DataFrame:
     row of an accepted file has a bad price or date, else returns clean rows."""
     rows = typed_rows(files)
     bad = F.col("whole_price").isNull() | F.col("close_date").isNull()
-    checked = rows.withColumn(
-        "__check",
-        F.when(
-            bad,
-            F.raise_error(F.concat(F.lit("bad close row in "), F.col("file_name"), F.lit(" line "), F.col("line_no").cast("string"))),
-        ),
-    ).drop("__check")
+    message = F.concat(F.lit("bad close row in "), F.col("file_name"), F.lit(" line "), F.col("line_no").cast("string"))
+    # The check sits in a filter condition, which column pruning never removes.
+    checked = rows.filter(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     return checked.select(
         "file_name",
         "line_no",

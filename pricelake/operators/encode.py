@@ -67,14 +67,6 @@ def jsonl_lines(ticks: DataFrame) -> DataFrame:
     return ticks.select(tick_json(spaced=False).alias("line"))
 
 
-def csv_field(c: Column) -> Column:
-    """CSV text of a field: quoted when it holds a comma, quote or line end."""
-    needs_quotes = c.rlike('[",\r\n]')
-    return F.when(c.isNull(), F.lit("")).when(
-        needs_quotes, F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
-    ).otherwise(c)
-
-
 def close_csv_columns(closes: DataFrame) -> DataFrame:
     """Stored closes as the staging text columns ``company, date, close_price``."""
     return closes.select(

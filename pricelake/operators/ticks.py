@@ -86,21 +86,6 @@ def typed_scan(scan: DataFrame) -> DataFrame:
     return fence(s.withColumn("bad", F.col("malformed") | F.col("whole_price").isNull() | F.col("ts").isNull()))
 
 
-def clean_scan_rows(scan: DataFrame) -> DataFrame:
-    """Clean rows of staged objects: ``object_key, line_no, obj_no, symbol,
-    price, produced_at, p_year``."""
-    t = typed_scan(scan).filter(~F.col("bad"))
-    return t.select(
-        "object_key",
-        "line_no",
-        "obj_no",
-        "symbol",
-        F.col("whole_price").alias("price"),
-        F.col("ts").alias("produced_at"),
-        F.year("ts").cast("int").alias("p_year"),
-    )
-
-
 def strict_tick_casts(scan: DataFrame) -> DataFrame:
     """Early all-or-nothing typing per staged object:
     ``object_key, failed, first_bad_line, typed_rows``."""

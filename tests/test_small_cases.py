@@ -202,3 +202,14 @@ def test_latest_ignores_misfiled_and_breaks_ties(spark):
     hist = spark.createDataFrame(rows, storage.HISTORY_SCHEMA)
     got = {r.symbol: r.price for r in latest.latest_prices(hist, t).collect()}
     assert got == {"A": 12, None: 5}
+
+
+def test_strict_close_typing_fails_the_job(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    good = _files(spark, "company,date,close_price\nNVDA,2024-03-01,143\n")
+    assert [tuple(r)[2:] for r in closes.require_clean(good).collect()] == [("NVDA", dt.date(2024, 3, 1), 143, 2024)]
+    bad = _files(spark, "company,date,close_price\nNVDA,2024-03-01,143\nAMZN,2024-03-01,abc\n")
+    with pytest.raises(PySparkException, match="bad close row"):
+        closes.require_clean(bad).collect()
