@@ -33,16 +33,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     )
 
 
-def staged_records(records: DataFrame) -> DataFrame:
-    """Records of staged objects (object_key not null), one per
-    ``(object_key, shard_id, seq_no)``."""
-    return (
-        spread(records.filter(F.col("object_key").isNotNull()))
-        .groupBy("object_key", *RECORD_KEY)
-        .agg(F.min("arrived_at").alias("arrived_at"), F.first("data").alias("data"))
-    )
-
-
 def object_lines(records: DataFrame) -> DataFrame:
     """Lines of every staged object: ``object_key, line_no, line``.
 
