@@ -61,7 +61,9 @@ def match_stored(clean: DataFrame, stored: DataFrame) -> DataFrame:
     return drop_close_key(with_close_key(clean).join(s, on=KEY_COLUMNS, how="left"))
 
 
-def first_write_wins(clean: DataFrame, stored: DataFrame, order: list[str]) -> DataFrame:
+def first_write_wins(
+    clean: DataFrame, stored: DataFrame, order: list[str], date_filter: Column | None = None
+) -> DataFrame:
     """The rows a file-by-file load appends, computed in one pass.
 
     Files are loaded one at a time in ``order`` (columns of ``clean`` that order
@@ -70,7 +72,7 @@ def first_write_wins(clean: DataFrame, stored: DataFrame, order: list[str]) -> D
     repeats inside that file included. This equals running the loads one after
     another, without a driver-side loop over files.
     """
-    fresh = with_close_key(clean).join(stored_keys(stored), on=KEY_COLUMNS, how="left_anti")
+    fresh = with_close_key(clean).join(stored_keys(stored, date_filter), on=KEY_COLUMNS, how="left_anti")
     first_file = F.min(F.struct(*order)).over(Window.partitionBy(*KEY_COLUMNS))
     winners = fresh.withColumn("__first", first_file).filter(F.col("__first") == F.struct(*order))
     return drop_close_key(winners.drop("__first"))

@@ -69,11 +69,16 @@ def late_ticks(clean: DataFrame, history: DataFrame) -> DataFrame:
     a window inside each (symbol, hour).
     """
     stored = filed_correctly(history).groupBy("symbol").agg(F.max("produced_at").alias("stored_max"))
+    stored, _ = _null_safe_keys(stored, ["symbol"])
     c = clean.withColumn("__bucket", F.date_format("arrived_at", "yyyyMMddHH").cast("bigint"))
     c, kcols = _null_safe_keys(c, ["symbol"])
     bucket_max = c.groupBy(*kcols, "__bucket").agg(F.max("produced_at").alias("__bmax"))
     wb = Window.partitionBy(*kcols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     bucket_max = bucket_max.withColumn("__before_bucket", F.max("__bmax").over(wb)).drop("__bmax")
+    # the stored maximum joins the small bucket table, not every tick
+    bucket_max = bucket_max.join(stored.drop("symbol"), on=kcols, how="left").select(
+        *kcols, "__bucket", F.greatest("__before_bucket", "stored_max").alias("__before_bucket")
+    )
     j = c.join(bucket_max, on=[*kcols, "__bucket"])
     wr = (
         Window.partitionBy(*kcols, "__bucket")
@@ -81,11 +86,8 @@ def late_ticks(clean: DataFrame, history: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     j = j.withColumn("__in_bucket", F.max("produced_at").over(wr))
-    s, skcols = _null_safe_keys(stored, ["symbol"])
-    s = s.drop("symbol")
-    j = j.join(s, on=kcols, how="left")
-    newest = F.greatest("__before_bucket", "__in_bucket", "stored_max")
-    j = j.withColumn("newest_before", newest).filter(F.col("produced_at") < F.col("newest_before"))
+    j = j.withColumn("newest_before", F.greatest("__before_bucket", "__in_bucket"))
+    j = j.filter(F.col("produced_at") < F.col("newest_before"))
     return j.select(
         "shard_id",
         "seq_no",

@@ -74,10 +74,12 @@ def batch_date_filter(clean: DataFrame) -> Column | None:
     return cond
 
 
-def appended_rows(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows a file-by-file load appends (first file per key wins)."""
+def appended_rows(files: DataFrame, stored: DataFrame, prune: bool = True) -> DataFrame:
+    """Rows a file-by-file load appends (first file per key wins). Only stored
+    rows of the batch's years are read (see :func:`batch_date_filter`)."""
     clean = clean_closes(files, keep_landing=True)
-    return first_write_wins(clean, stored, FILE_ORDER).select(*CLOSE_COLUMNS)
+    date_filter = batch_date_filter(clean) if prune else None
+    return first_write_wins(clean, stored, FILE_ORDER, date_filter).select(*CLOSE_COLUMNS)
 
 
 def run_reports(files: DataFrame, appended: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.latest import latest_prices
+from pricelake.operators.latest import SNAPSHOT_COLUMNS, filed_correctly, latest_per_symbol, latest_prices
 from pricelake.operators.ticks import typed_scan
 from pricelake.plans.storage import (
     HISTORY_SCHEMA,
     SNAPSHOT_SCHEMA,
     append_partitioned,
+    current_snapshot_path,
     next_version,
     publish_snapshot,
     read_or_empty,
@@ -58,6 +59,31 @@ def preflight(spark: SparkSession, history_path: str, snapshot_root: str) -> Dat
     return spark.createDataFrame(rows, "table_name string, readable boolean, rows bigint")
 
 
+def check_destinations(spark: SparkSession, history_path: str, snapshot_root: str) -> None:
+    """Cheap form of :func:`preflight` for the loads: reading one row of each
+    destination proves it can be read without scanning the whole history."""
+    read_or_empty(spark, history_path, HISTORY_SCHEMA).limit(1).collect()
+    read_snapshot(spark, snapshot_root).limit(1).collect()
+
+
+def refresh_snapshot(spark: SparkSession, history_path: str, snapshot_root: str, appended: DataFrame, load_ts) -> None:
+    """Publish the latest price per symbol after an append, as a new version.
+
+    With a current snapshot the new one is the newest of the snapshot and the
+    appended rows (appended rows are always filed under their own year), so a
+    load reads only what it added. The first load ranks the whole history.
+    """
+    if current_snapshot_path(spark, snapshot_root) is None:
+        rows = latest_prices(read_or_empty(spark, history_path, HISTORY_SCHEMA), load_ts)
+    else:
+        previous = read_snapshot(spark, snapshot_root).select("symbol", "price", "produced_at")
+        added = filed_correctly(appended).select("symbol", "price", "produced_at")
+        rows = latest_per_symbol(previous.unionByName(added)).withColumn(
+            "etl_loading_ts", F.lit(load_ts).cast("timestamp_ntz")
+        )
+    publish_snapshot(spark, rows.select(*SNAPSHOT_COLUMNS), snapshot_root, next_version(spark, snapshot_root))
+
+
 def clean_object_rows(records: DataFrame, load_ts) -> tuple[DataFrame, DataFrame]:
     """Typed rows of the given staged records: (all rows with ``bad`` flag,
     clean history rows stamped with ``load_ts``)."""
@@ -84,7 +110,7 @@ def load_ticks_from_queue(
     history_table: str | None = None,
 ) -> TickLoadResult:
     """Run one tick load over a batch of queue messages; see the module doc."""
-    preflight(spark, history_path, snapshot_root)
+    check_destinations(spark, history_path, snapshot_root)
     paths = queue_paths(messages, records)
     stats = paths.agg(
         F.count("*").alias("n_paths"), F.count_if(~F.col("found")).alias("missing")
@@ -116,9 +142,7 @@ def load_ticks_from_queue(
     source, bad = int(counts["source_rows"]), int(counts["bad_rows"])
     status = WARNING if source == 0 or bad > 0 else SUCCESS
     report = spark.createDataFrame([(status, source, bad, source - bad, stats["missing"])], report_schema)
-    history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
-    snap_rows = latest_prices(history, load_ts)
-    publish_snapshot(spark, snap_rows, snapshot_root, next_version(spark, snapshot_root))
+    refresh_snapshot(spark, history_path, snapshot_root, appended, load_ts)
     return TickLoadResult(snapshot=read_snapshot(spark, snapshot_root), report=report, appended=appended)
 
 
@@ -158,7 +182,7 @@ def load_objects_on_landing(
     the last run is the latest price over all of it; both are computed in one
     pass here. Returns the per-object reports and the final snapshot.
     """
-    preflight(spark, history_path, snapshot_root)
+    check_destinations(spark, history_path, snapshot_root)
     typed = typed_scan(scan_tick_objects(records))
     landing = object_landing(records)
     clean = typed.filter(~F.col("bad")).join(landing, "object_key").select(
@@ -173,9 +197,8 @@ def load_objects_on_landing(
         appended = spark.read.parquet(staging_path)
         append_partitioned(appended, history_path)
         refresh_table(spark, history_table)
-    history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
     last_stamp = landing.agg(F.max("landed_at")).first()[0]
-    publish_snapshot(spark, latest_prices(history, last_stamp), snapshot_root, next_version(spark, snapshot_root))
+    refresh_snapshot(spark, history_path, snapshot_root, appended, last_stamp)
     return TickLoadResult(
         snapshot=read_snapshot(spark, snapshot_root), report=object_runs(records, typed), appended=appended
     )
@@ -185,7 +208,9 @@ __all__ = [
     "SNAPSHOT_SCHEMA",
     "TickLoadResult",
     "load_ticks_from_queue",
+    "check_destinations",
     "load_objects_on_landing",
+    "refresh_snapshot",
     "object_runs",
     "preflight",
 ]

@@ -4,8 +4,8 @@ Queue messages stream in; each micro-batch is one load run. Its announced
 objects that exist and were never loaded before (the ``loaded`` table lists
 every object a finished run took, with the run's batch id) are read once,
 clean ticks are appended to the year-partitioned history with the run's stamp,
-the snapshot is rebuilt over all history and published as a new version, and a
-report is written. Redelivered or repeated messages add nothing. A run whose
+the snapshot is refreshed (newest of the previous snapshot and the appended
+rows) and published as a new version, and a report is written. Redelivered or repeated messages add nothing. A run whose
 batch is retried after a crash ignores its own earlier ``loaded`` entries and
 skips the history append when its commit marker exists.
 """
@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.operators.latest import latest_prices
-from pricelake.plans.storage import HISTORY_SCHEMA, append_partitioned, exists, publish_snapshot, read_or_empty
-from pricelake.plans.tick_load import HISTORY_COLUMNS, NO_MESSAGES, SUCCESS, WARNING, clean_object_rows, preflight
+from pricelake.plans.storage import append_partitioned, exists, read_or_empty
+from pricelake.plans.tick_load import (
+    HISTORY_COLUMNS,
+    NO_MESSAGES,
+    SUCCESS,
+    WARNING,
+    check_destinations,
+    clean_object_rows,
+    refresh_snapshot,
+)
 from pricelake.sources.queue import queue_paths
 
 MESSAGE_SCHEMA = T.StructType(
@@ -46,7 +53,7 @@ def run_queue_batch(
     state_path: str,
 ) -> None:
     """One load run over a batch of queue messages (see module doc)."""
-    preflight(spark, history_path, snapshot_root)
+    check_destinations(spark, history_path, snapshot_root)
     run_dir = f"{state_path}/runs/batch={batch_id}"
     paths = queue_paths(messages, records)
     stats = paths.agg(F.count("*").alias("n"), F.count_if(~F.col("found")).alias("missing")).first()
@@ -65,8 +72,7 @@ def run_queue_batch(
     if not exists(spark, f"{run_dir}/_APPENDED"):
         append_partitioned(spark.read.parquet(f"{run_dir}/appended"), history_path)
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{run_dir}/_APPENDED")
-    history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
-    publish_snapshot(spark, latest_prices(history, stamp), snapshot_root, batch_id + 1)
+    refresh_snapshot(spark, history_path, snapshot_root, spark.read.parquet(f"{run_dir}/appended"), stamp)
     c = typed.agg(F.count("*").alias("s"), F.count_if("bad").alias("b")).first()
     status = WARNING if c["s"] == 0 or c["b"] > 0 else SUCCESS
     spark.createDataFrame(
