@@ -213,3 +213,20 @@ def test_strict_close_typing_fails_the_job(spark):
     bad = _files(spark, "company,date,close_price\nNVDA,2024-03-01,143\nAMZN,2024-03-01,abc\n")
     with pytest.raises(PySparkException, match="bad close row"):
         closes.require_clean(bad).collect()
+
+
+def test_csv_export_with_cr_line_ends(spark):
+    from pricelake.plans import exports
+
+    closes_df = spark.createDataFrame(
+        [("NVDA", dt.date(2024, 3, 1), 143, 2024), (None, dt.date(2023, 1, 2), -5, 2023), ("A,B", dt.date(2022, 5, 6), 0, 2022)],
+        storage.CLOSE_SCHEMA,
+    )
+    work = _work(spark)
+    got = exports.export_closes_csv(spark, closes_df, work, stamp=T0, line_end=exports.CR)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [("NVDA", "2024-03-01", "143"), (None, "2023-01-02", "-5"), ("A,B", "2022-05-06", "0")], key=repr
+    )
+    texts = exports.read_staged_texts(spark, f"{work}/daily").collect()
+    assert all("\n" not in t.content and t.content.startswith("company,date,close_price\r") for t in texts)
+    assert all(t.file_name.rsplit("/", 1)[1].startswith(T0.strftime("%Y%m%d%H%M%S")) for t in texts)
