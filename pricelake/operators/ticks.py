@@ -101,3 +101,22 @@ def strict_tick_casts(scan: DataFrame) -> DataFrame:
         F.col("first_bad_line").cast("int").alias("first_bad_line"),
         F.when(failed, F.lit(0).cast("bigint")).otherwise(F.col("n_rows")).alias("typed_rows"),
     )
+
+
+def require_clean_objects(scan: DataFrame) -> DataFrame:
+    """Strict typing as an assertion: fails the job (``raise_error``) when any
+    row of a staged object is malformed or has a bad price or time, else
+    returns the typed rows ``object_key, line_no, obj_no, symbol, price,
+    produced_at``."""
+    t = typed_scan(scan)
+    message = F.concat(F.lit("bad tick line in "), F.col("object_key"), F.lit(" line "), F.col("line_no").cast("string"))
+    # The check sits in a filter condition, which column pruning never removes.
+    checked = t.filter(F.when(F.col("bad"), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    return checked.select(
+        "object_key",
+        "line_no",
+        "obj_no",
+        "symbol",
+        F.col("whole_price").alias("price"),
+        F.col("ts").alias("produced_at"),
+    )

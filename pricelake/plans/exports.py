@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators.encode import close_csv_columns, jsonl_lines, wire_records
-from pricelake.sources.daily_files import scan_daily_files
+from pricelake.sources.daily_files import read_staged_texts, scan_daily_files
 
 LF = "\n"
 CR = "\r"
@@ -38,17 +38,6 @@ def _rename_parts(spark: SparkSession, folder: str, suffix: str, stamp: datetime
     return out
 
 
-def read_staged_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged text files as ``file_name, landed_at, content`` rows (one per file)."""
-    t = spark.read.text(folder, wholetext=True)
-    return t.select(
-        F.input_file_name().alias("file_name"),
-        F.current_timestamp().cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("content"),
-        *[c for c in t.columns if c != "value"],
-    )
-
-
 def write_closes_csv(closes: DataFrame, folder: str, line_end: str = LF) -> None:
     """Headed ``company,date,close_price`` CSV files; null company is empty."""
     (

@@ -118,3 +118,22 @@ def register_daily_csv(spark: SparkSession, files: DataFrame, name: str = "daily
     """Expose the raw rows of the staged files to Spark SQL as ``name``."""
     scan_daily_files(files).createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def read_staged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged text files below ``folder`` (a path or glob) as ``file_name,
+    landed_at, content`` rows, one per file, content unchanged; ``landed_at``
+    is the file's modification time."""
+    t = spark.read.text(folder, wholetext=True)
+    return t.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("content"),
+        *[c for c in t.columns if c != "value"],
+    )
+
+
+def register_staged_csv_folder(spark: SparkSession, folder: str, name: str = "staged_daily_csv") -> DataFrame:
+    """Expose staged CSV files in place (a folder or glob) to Spark SQL as
+    ``name``: their raw text rows bound by header name, re-read on every query."""
+    return register_daily_csv(spark, read_staged_texts(spark, folder), name)

@@ -230,3 +230,26 @@ def test_csv_export_with_cr_line_ends(spark):
     texts = exports.read_staged_texts(spark, f"{work}/daily").collect()
     assert all("\n" not in t.content and t.content.startswith("company,date,close_price\r") for t in texts)
     assert all(t.file_name.rsplit("/", 1)[1].startswith(T0.strftime("%Y%m%d%H%M%S")) for t in texts)
+
+
+def test_strict_tick_typing_fails_the_job(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from pricelake.operators import ticks
+
+    ok = ['{"symbol":"A","price":1,"produced_at":"2025-01-01 00:00:00"}\n']
+    assert ticks.require_clean_objects(tick_records.scan_tick_objects(_records(spark, "f1", ok, T0))).count() == 1
+    bad = ok + ['{"symbol":"B","price":"n/a","produced_at":"2025-01-01 00:00:00"}\n']
+    with pytest.raises(PySparkException, match="bad tick line"):
+        ticks.require_clean_objects(tick_records.scan_tick_objects(_records(spark, "f1", bad, T0))).collect()
+
+
+def test_staged_csv_folder_as_sql_table(spark):
+    from pricelake.plans import exports
+
+    work = _work(spark)
+    closes_df = spark.createDataFrame([("NVDA", dt.date(2024, 3, 1), 143, 2024)], storage.CLOSE_SCHEMA)
+    exports.write_closes_csv(closes_df, f"{work}/daily")
+    daily_files.register_staged_csv_folder(spark, f"{work}/daily/*.csv", "staged_case_csv")
+    assert spark.sql("select company, date, close_price from staged_case_csv").collect()[0][:] == ("NVDA", "2024-03-01", "143")

@@ -162,3 +162,21 @@ def test_direct_load_reports(spark, data_dir):
         n, bad = per.get(k, [0, 0])
         expect.append((k, "success" if bad == 0 and n > 0 else "success with warning", n, bad, n - bad))
     assert collected(jobs.tick_direct_load(spark, data_dir)) == as_sorted(expect)
+
+
+def test_synthetic_batches(spark, data_dir):
+    batches = jobs.synth_tick_batches(spark, data_dir).collect()
+    per = Counter(r.batch_id for r in batches)
+    n_symbols = len(rows_of(data_dir, "base_prices"))
+    assert set(per) == set(range(1, jobs.BATCHES + 1))
+    assert all(min(5, n_symbols) <= n <= 15 for n in per.values())
+    published = {r.batch_id: (r.success_count, r.failed_count) for r in jobs.tick_publish(spark, data_dir).collect()}
+    assert published == {b: (n, 0) for b, n in per.items()}
+    bands = {r.symbol: (r.min_price, r.max_price) for r in jobs.price_bands(spark, data_dir).collect()}
+    for r in batches:
+        lo, hi = bands[r.symbol]
+        assert lo <= r.price < hi or (lo == hi and r.price == lo)
+        assert bf.ts(r.produced_at) is not None
+    daily = jobs.synth_daily_files(spark, data_dir).collect()
+    assert Counter(r.batch_id for r in daily) == Counter({b: n_symbols for b in range(1, jobs.BATCHES + 1)})
+    assert all(bf.whole(r.close_price) is not None and bf.ts(r.date) is not None for r in daily)
