@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.operators import closes, incremental, latest, quality, synth, ticks
-from pricelake.operators.encode import close_csv_columns, jsonl_lines, wire_records
+from pricelake.operators.encode import wire_records
 from pricelake.plans import daily_load, exports, storage, tick_load
 from pricelake.session import new_work_dir
 from pricelake.sources import daily_files as daily_src

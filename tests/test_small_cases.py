@@ -4,8 +4,6 @@ and object names below are made up for the tests."""
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
-
 from pricelake.functions import add_timestamp, add_whole_number
 from pricelake.operators import closes, encode, latest, synth
 from pricelake.plans import daily_load, storage, tick_load
