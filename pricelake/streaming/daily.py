@@ -1,8 +1,11 @@
 """Streaming daily close load: one run per staged CSV file as it lands.
 
-Staged files are read whole (``wholetext``) by a file stream, one file per
-micro-batch in landing order, and each micro-batch runs the batch load
-(``plans.daily_load.load_daily_files``) against the target. The stream's
+Staged files are read whole (``wholetext``) by a file stream in landing order,
+and each micro-batch runs the file-by-file load
+(``plans.daily_load.load_daily_files``) against the target. A micro-batch may
+hold several files: the load orders them by landing time and gives each key to
+the earliest file, so every file is still its own run with its own report, and
+the rows equal those of one file per micro-batch. The stream's
 checkpoint records which files were taken, so a restart resumes after the last
 finished file. A micro-batch that is retried after a crash recomputes against
 the target as it is then; first-write-wins makes the retry append nothing that
@@ -42,9 +45,10 @@ def start_daily_stream(
     checkpoint: str,
     table: str | None = None,
     available_now: bool = True,
+    files_per_trigger: int = 8,
 ) -> StreamingQuery:
     """Start the continuous daily load (see module doc)."""
-    files = staged_file_stream(spark, pattern, root_name)
+    files = staged_file_stream(spark, pattern, root_name, files_per_trigger)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         out = f"{runs_path}/batch={batch_id}"
