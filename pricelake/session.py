@@ -19,7 +19,9 @@ def build_session(
 
     Session time zone is UTC so zone-less timestamps never shift, AQE is on so
     shuffle partitions coalesce and skewed joins split at run time, and the UI
-    server stays off.
+    server stays off. Joins are broadcast only by adaptive execution, from the
+    measured size of a finished shuffle stage; the planner's estimate from
+    compressed file sizes is not trusted for that.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
@@ -31,6 +33,8 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
