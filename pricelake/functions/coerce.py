@@ -174,3 +174,15 @@ def add_timestamp(
         },
     ]
     return _run_stages(df, stages, out)
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive ``datetime`` or its text.
+
+    Built from text, so the wall clock is kept whatever the session or process
+    time zone (``lit(datetime)`` would first become an instant in local time).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.ordering import row_number_within
 
 SNAPSHOT_COLUMNS = ["symbol", "price", "produced_at", "etl_loading_ts"]
@@ -47,7 +48,7 @@ def newest_key(produced_at: str = "produced_at", price: str = "price") -> Column
     """One number that orders ticks by time, then price. Max of a number is
     a hash aggregation with partial results on every task; max of a struct
     would sort every task's input."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(produced_at))
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), F.col(produced_at))
     time_part = (micros + F.lit(_TIME_SHIFT)).cast("decimal(18,0)") * F.lit(str(_SCALE)).cast("decimal(21,0)")
     return (time_part + (F.col(price).cast("decimal(20,0)") + F.lit(str(_PRICE_SHIFT)).cast("decimal(20,0)"))).cast(
         "decimal(38,0)"
@@ -58,7 +59,7 @@ def from_newest_key(key: Column) -> tuple[Column, Column]:
     """``(price, produced_at)`` back from :func:`newest_key`."""
     price = (F.pmod(key, F.lit(str(_SCALE)).cast("decimal(21,0)")) - F.lit(str(_PRICE_SHIFT)).cast("decimal(20,0)")).cast("bigint")
     micros = (F.floor(key / F.lit(str(_SCALE)).cast("decimal(21,0)")) - F.lit(_TIME_SHIFT)).cast("bigint")
-    produced = F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))
+    produced = F.timestamp_add("MICROSECOND", micros, ntz_literal(_EPOCH))
     return price, produced
 
 
@@ -74,7 +75,7 @@ def latest_prices(history: DataFrame, load_ts: datetime | str) -> DataFrame:
     """The snapshot table: newest correctly filed tick per symbol, stamped with
     the load time on every row."""
     latest = latest_per_symbol(filed_correctly(history).select("symbol", "price", "produced_at"))
-    return latest.withColumn("etl_loading_ts", F.lit(load_ts).cast("timestamp_ntz")).select(*SNAPSHOT_COLUMNS)
+    return latest.withColumn("etl_loading_ts", ntz_literal(load_ts)).select(*SNAPSHOT_COLUMNS)
 
 
 def rank_ticks(history: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.coerce import ntz_literal
 from pricelake.functions.seeded import draw_in_range, seeded_int
 
 
@@ -83,7 +84,7 @@ def synth_tick_batches(
     prices and one timestamp per batch (``t0 + (b-1)*step``), as text."""
     s = sample_per_batch(spark, base, seed, n_batches)
     p = jitter_prices(spark, base, seed, n_batches)
-    ts = F.timestamp_add("SECOND", ((F.col("batch_id") - 1) * step_seconds).cast("bigint"), F.lit(t0).cast("timestamp_ntz"))
+    ts = F.timestamp_add("SECOND", ((F.col("batch_id") - 1) * step_seconds).cast("bigint"), ntz_literal(t0))
     return s.join(p, ["batch_id", "symbol"]).select(
         "batch_id", "symbol", "price", F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("produced_at")
     )

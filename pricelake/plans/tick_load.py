@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import SNAPSHOT_COLUMNS, filed_correctly, latest_per_symbol, latest_prices
 from pricelake.operators.ticks import typed_scan
 from pricelake.plans.storage import (
@@ -79,7 +80,7 @@ def refresh_snapshot(spark: SparkSession, history_path: str, snapshot_root: str,
         previous = read_snapshot(spark, snapshot_root).select("symbol", "price", "produced_at")
         added = filed_correctly(appended).select("symbol", "price", "produced_at")
         rows = latest_per_symbol(previous.unionByName(added)).withColumn(
-            "etl_loading_ts", F.lit(load_ts).cast("timestamp_ntz")
+            "etl_loading_ts", ntz_literal(load_ts)
         )
     publish_snapshot(spark, rows.select(*SNAPSHOT_COLUMNS), snapshot_root, next_version(spark, snapshot_root))
 
@@ -93,7 +94,7 @@ def clean_object_rows(records: DataFrame, load_ts) -> tuple[DataFrame, DataFrame
         "symbol",
         F.col("whole_price").alias("price"),
         F.col("ts").alias("produced_at"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("etl_loading_ts"),
+        ntz_literal(load_ts).alias("etl_loading_ts"),
         F.year("ts").cast("int").alias("p_year"),
     )
     return typed, clean
@@ -130,7 +131,7 @@ def load_ticks_from_queue(
         "symbol",
         F.col("whole_price").alias("price"),
         F.col("ts").alias("produced_at"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("etl_loading_ts"),
+        ntz_literal(load_ts).alias("etl_loading_ts"),
         F.year("ts").cast("int").alias("p_year"),
     )
     with single_writer(spark, history_path):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import filed_correctly, from_newest_key, latest_per_symbol, newest_key
 from pricelake.operators.ticks import BAD_PRICE, BAD_TIME, MALFORMED, type_record_rows
 from pricelake.plans.storage import HISTORY_SCHEMA, publish_snapshot
@@ -107,7 +108,7 @@ def merge_latest(stored_latest: DataFrame, streamed: DataFrame) -> DataFrame:
     )
     latest = latest_per_symbol(both.select("symbol", "price", "produced_at"))
     stamp = both.agg(F.max("etl_loading_ts")).first()[0]
-    return latest.withColumn("etl_loading_ts", F.lit(stamp).cast("timestamp_ntz"))
+    return latest.withColumn("etl_loading_ts", ntz_literal(stamp))
 
 
 def start_snapshot(
@@ -124,7 +125,7 @@ def start_snapshot(
     stored = filed_correctly(stored_history)
     stored_stamp = stored.agg(F.max("etl_loading_ts")).first()[0]
     stored_latest = latest_per_symbol(stored.select("symbol", "price", "produced_at")).withColumn(
-        "etl_loading_ts", F.lit(stored_stamp).cast("timestamp_ntz")
+        "etl_loading_ts", ntz_literal(stored_stamp)
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:

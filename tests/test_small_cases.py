@@ -251,3 +251,15 @@ def test_staged_csv_folder_as_sql_table(spark):
     exports.write_closes_csv(closes_df, f"{work}/daily")
     daily_files.register_staged_csv_folder(spark, f"{work}/daily/*.csv", "staged_case_csv")
     assert spark.sql("select company, date, close_price from staged_case_csv").collect()[0][:] == ("NVDA", "2024-03-01", "143")
+
+
+def test_stamps_keep_their_wall_clock_in_any_session_zone(spark):
+    t = dt.datetime(2025, 1, 1, 12)
+    hist = spark.createDataFrame([("A", 10, t, t, 2025)], storage.HISTORY_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = latest.latest_prices(hist, dt.datetime(2025, 7, 1)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.price, row.produced_at, row.etl_loading_ts) == (10, t, dt.datetime(2025, 7, 1))
