@@ -20,10 +20,11 @@ BAD_PRICE = "bad_price"
 BAD_TIME = "bad_time"
 
 
-def typed_records(records: DataFrame) -> DataFrame:
+def typed_records(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct records with raw fields, typed ``price`` and ``produced_at`` and
-    a ``reason`` (null when clean)."""
-    return type_record_rows(distinct_records(records))
+    a ``reason`` (null when clean). Only the record key, the data and the
+    ``extra`` columns (``arrived_at``, ``partition_key``) are read."""
+    return type_record_rows(distinct_records(records.select("shard_id", "seq_no", "data", *extra)))
 
 
 def type_record_rows(recs: DataFrame) -> DataFrame:
@@ -33,11 +34,11 @@ def type_record_rows(recs: DataFrame) -> DataFrame:
     p = add_json_objects(recs.withColumn("text", record_text()), "text", "objs")
     p = p.withColumn("one_object", F.coalesce(F.size("objs") == 1, F.lit(False)))
     o = F.when(F.col("one_object"), F.col("objs")[0])
+    passed = [c for c in ("arrived_at", "partition_key") if c in recs.columns]
     p = p.select(
         "shard_id",
         "seq_no",
-        "arrived_at",
-        "partition_key",
+        *passed,
         "text",
         "one_object",
         o["symbol"].alias("symbol"),
@@ -63,7 +64,7 @@ def clean_ticks(records: DataFrame) -> DataFrame:
 
 def clean_ticks_arrival(records: DataFrame) -> DataFrame:
     """Clean ticks with their ``arrived_at``, for arrival-ordered work."""
-    t = typed_records(records).filter(F.col("reason").isNull())
+    t = typed_records(records, ("arrived_at",)).filter(F.col("reason").isNull())
     return t.select(
         "shard_id", "seq_no", "arrived_at", "symbol", "price", "produced_at", F.year("produced_at").cast("int").alias("p_year")
     )

@@ -24,13 +24,15 @@ def record_text(data: str = "data"):
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(shard_id, seq_no)`` with its data, routing key and first
-    arrival; copies are folded on each task before the shuffle."""
-    return spread(records).groupBy(*RECORD_KEY).agg(
-        F.min("arrived_at").alias("arrived_at"),
-        F.first("data").alias("data"),
-        F.first("partition_key").alias("partition_key"),
-    )
+    """One row per ``(shard_id, seq_no)`` with its data, and its routing key and
+    first arrival when ``records`` has those columns; copies are folded on each
+    task before the shuffle."""
+    aggs = [F.first("data").alias("data")]
+    if "arrived_at" in records.columns:
+        aggs.append(F.min("arrived_at").alias("arrived_at"))
+    if "partition_key" in records.columns:
+        aggs.append(F.first("partition_key").alias("partition_key"))
+    return spread(records).groupBy(*RECORD_KEY).agg(*aggs)
 
 
 def object_lines(records: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def distinct_record_stream(records: DataFrame, delay: str = "1 hour") -> DataFra
 
 def counted_history_rows(records: DataFrame) -> DataFrame:
     """Typed, counted clean ticks as history rows stamped per micro-batch."""
-    typed = type_record_rows(records.select("shard_id", "seq_no", "arrived_at", "partition_key", "data"))
+    typed = type_record_rows(records.select("shard_id", "seq_no", "data"))
     counted = typed.observe(
         COUNTS_NAME,
         F.count(F.lit(1)).alias("source_records"),
