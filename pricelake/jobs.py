@@ -197,7 +197,12 @@ def duplicate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = ticks.clean_ticks_arrival(_t(spark, data_dir, "tick_records"))
+    """Streamed ticks older than a price already known for their symbol. The
+    typed ticks are written once to a scratch table, since the search reads
+    them twice (bucket maxima and the per-tick pass)."""
+    work = new_work_dir(spark, "late-ticks")
+    ticks.clean_ticks_arrival(_t(spark, data_dir, "tick_records")).write.parquet(f"{work}/clean_ticks")
+    clean = spark.read.parquet(f"{work}/clean_ticks")
     return quality.late_ticks(clean, _t(spark, data_dir, "stream_prices_history"))
 
 

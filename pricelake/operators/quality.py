@@ -72,6 +72,9 @@ def late_ticks(clean: DataFrame, history: DataFrame) -> DataFrame:
     stored, _ = _null_safe_keys(stored, ["symbol"])
     c = clean.withColumn("__bucket", F.date_format("arrived_at", "yyyyMMddHH").cast("bigint"))
     c, kcols = _null_safe_keys(c, ["symbol"])
+    # One exchange by (symbol, hour) serves the bucket maxima, the join and the
+    # window, so the ticks upstream are typed once.
+    c = c.repartition(*kcols, "__bucket")
     bucket_max = c.groupBy(*kcols, "__bucket").agg(F.max("produced_at").alias("__bmax"))
     wb = Window.partitionBy(*kcols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     bucket_max = bucket_max.withColumn("__before_bucket", F.max("__bmax").over(wb)).drop("__bmax")

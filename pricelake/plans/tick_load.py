@@ -184,7 +184,11 @@ def load_objects_on_landing(
     pass here. Returns the per-object reports and the final snapshot.
     """
     check_destinations(spark, history_path, snapshot_root)
-    typed = typed_scan(scan_tick_objects(records))
+    # Typed rows are written once; the appended rows and the reports both read them.
+    typed_scan(scan_tick_objects(records)).select("object_key", "bad", "symbol", "whole_price", "ts").write.mode(
+        "errorifexists"
+    ).parquet(f"{staging_path}/typed")
+    typed = spark.read.parquet(f"{staging_path}/typed")
     landing = object_landing(records)
     clean = typed.filter(~F.col("bad")).join(landing, "object_key").select(
         "symbol",
@@ -194,8 +198,8 @@ def load_objects_on_landing(
         F.year("ts").cast("int").alias("p_year"),
     )
     with single_writer(spark, history_path):
-        clean.write.mode("errorifexists").parquet(staging_path)
-        appended = spark.read.parquet(staging_path)
+        clean.write.mode("errorifexists").parquet(f"{staging_path}/appended")
+        appended = spark.read.parquet(f"{staging_path}/appended")
         append_partitioned(appended, history_path)
         refresh_table(spark, history_table)
     last_stamp = landing.agg(F.max("landed_at")).first()[0]
