@@ -48,7 +48,26 @@ def clean_closes(files: DataFrame, keep_landing: bool = False) -> DataFrame:
 def file_counts(files: DataFrame) -> DataFrame:
     """Per staged file: ``file_name, landed_at, verdict, data_rows,
     bad_price_rows, bad_date_rows`` (one small aggregation by file)."""
-    t = typed_rows(files, keep_all_files=True)
+    return counts_of_typed(typed_rows(files, keep_all_files=True))
+
+
+def clean_of_typed(t: DataFrame) -> DataFrame:
+    """Clean close rows (with ``landed_at``) from typed lines."""
+    ok = F.col("line_no").isNotNull() & F.col("whole_price").isNotNull() & F.col("close_date").isNotNull()
+    return t.filter(ok).select(
+        "file_name",
+        "line_no",
+        "company",
+        "close_date",
+        F.col("whole_price").alias("close_price"),
+        F.year("close_date").cast("int").alias("p_year"),
+        "landed_at",
+    )
+
+
+def counts_of_typed(t: DataFrame) -> DataFrame:
+    """Per-file counts from typed lines that keep one null line for files
+    without parsed lines (see ``typed_rows(keep_all_files=True)``)."""
     has_line = F.col("line_no").isNotNull()
     return t.groupBy("file_name").agg(
         F.first("landed_at").alias("landed_at"),

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.closes import CLOSE_COLUMNS, clean_closes, file_counts
+from pricelake.operators.closes import CLOSE_COLUMNS, clean_closes, clean_of_typed, counts_of_typed, file_counts
 from pricelake.operators.incremental import first_write_wins, not_stored
 from pricelake.plans.storage import (
     CLOSE_SCHEMA,
@@ -31,7 +31,7 @@ from pricelake.plans.storage import (
     refresh_table,
     single_writer,
 )
-from pricelake.sources.daily_files import REJECTED
+from pricelake.sources.daily_files import REJECTED, typed_rows
 
 SUCCESS = "success"
 WARNING = "success with warning"
@@ -82,10 +82,11 @@ def appended_rows(files: DataFrame, stored: DataFrame, prune: bool = True) -> Da
     return first_write_wins(clean, stored, FILE_ORDER, date_filter).select(*CLOSE_COLUMNS)
 
 
-def run_reports(files: DataFrame, appended: DataFrame) -> DataFrame:
+def run_reports(files: DataFrame, appended: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One report per file: ``file_name, status, source_rows, bad_rows,
-    stored_rows, records_appended``."""
-    counts = file_counts(files)
+    stored_rows, records_appended`` (``counts`` from ``file_counts`` when
+    already computed)."""
+    counts = counts if counts is not None else file_counts(files)
     per_file = appended.groupBy("file_name").agg(F.count("*").alias("records_appended"))
     j = counts.join(per_file, "file_name", "left").fillna(0, ["records_appended"])
     rejected = F.col("verdict") == REJECTED
@@ -127,16 +128,23 @@ def load_daily_files(
     Rejected files load nothing and report ``failed``. The append holds an
     exclusive writer lock on the target and refreshes ``table``'s partitions.
     Re-running a load whose append already happened appends nothing, because
-    its keys are stored by then.
+    its keys are stored by then. The files are parsed once: typed lines are
+    written to ``staging_path/typed`` and both the appended rows
+    (``staging_path/appended``) and the reports are derived from them.
     """
+    typed_rows(files, keep_all_files=True).select(
+        "file_name", "landed_at", "verdict", "data_rows", "line_no", "company", "whole_price", "close_date"
+    ).write.mode(staging_mode).parquet(f"{staging_path}/typed")
+    typed = spark.read.parquet(f"{staging_path}/typed")
+    clean = clean_of_typed(typed)
     with single_writer(spark, target_path):
         stored = read_or_empty(spark, target_path, CLOSE_SCHEMA)
-        rows = appended_rows(files, stored)
-        rows.write.mode(staging_mode).parquet(staging_path)
-        staged = spark.read.parquet(staging_path)
+        rows = first_write_wins(clean, stored, FILE_ORDER, batch_date_filter(clean)).select(*CLOSE_COLUMNS)
+        rows.write.mode(staging_mode).parquet(f"{staging_path}/appended")
+        staged = spark.read.parquet(f"{staging_path}/appended")
         append_partitioned(staged.select("company", "close_date", "close_price", "p_year"), target_path)
         refresh_table(spark, table)
-    return DailyLoadResult(appended=staged, reports=run_reports(files, staged))
+    return DailyLoadResult(appended=staged, reports=run_reports(files, staged, counts_of_typed(typed)))
 
 
 def batch_rows(files: DataFrame, stored: DataFrame, prune: bool = True) -> DataFrame:

@@ -10,7 +10,8 @@ checkpoint records which files were taken, so a restart resumes after the last
 finished file. A micro-batch that is retried after a crash recomputes against
 the target as it is then; first-write-wins makes the retry append nothing that
 the first attempt already appended. Each run's appended rows and report are
-written under ``runs/batch=<id>``.
+written under ``runs/batch=<id>`` (``appended``, ``reports``, and the typed
+lines the run parsed).
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def start_daily_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         out = f"{runs_path}/batch={batch_id}"
-        result = load_daily_files(spark, batch, target_path, f"{out}/appended", table, staging_mode="overwrite")
+        result = load_daily_files(spark, batch, target_path, out, table, staging_mode="overwrite")
         result.reports.write.mode("overwrite").parquet(f"{out}/reports")
 
     writer = files.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
