@@ -5,21 +5,24 @@ objects that exist and were never loaded before (the ``loaded`` table lists
 every object a finished run took, with the run's batch id) are read once,
 clean ticks are appended to the year-partitioned history with the run's stamp,
 the snapshot is refreshed (newest of the previous snapshot and the appended
-rows) and published as a new version, and a report is written. Redelivered or repeated messages add nothing. A run whose
-batch is retried after a crash ignores its own earlier ``loaded`` entries and
-skips the history append when its commit marker exists.
+rows) and published as a new version, and a report is written. Redelivered or
+repeated messages add nothing. A run whose batch is retried after a crash
+ignores its own earlier ``loaded`` entries, reuses its load stamp, and skips
+the history append when its commit marker exists or the history already holds
+rows with its stamp.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelake.plans.storage import append_partitioned, exists, read_or_empty
+from pricelake.functions.coerce import ntz_literal
+from pricelake.plans.storage import HISTORY_SCHEMA, append_partitioned, exists, read_or_empty
 from pricelake.plans.tick_load import (
     HISTORY_COLUMNS,
     NO_MESSAGES,
@@ -43,6 +46,19 @@ LOADED_SCHEMA = T.StructType([T.StructField("object_key", T.StringType()), T.Str
 REPORT_SCHEMA = "batch_id bigint, status string, source_rows bigint, bad_rows bigint, records_appended bigint, missing_objects bigint"
 
 
+def _run_stamp(spark: SparkSession, run_dir: str) -> tuple[datetime, bool]:
+    """The load stamp of a run, kept in the run's folder so a retry reuses it;
+    also whether the run was attempted before."""
+    path = f"{run_dir}/stamp"
+    if exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).first()["stamp"], True
+    stamp = datetime.now().replace(microsecond=0)
+    spark.createDataFrame([(stamp.strftime("%Y-%m-%d %H:%M:%S"),)], "stamp string").select(
+        F.col("stamp").cast("timestamp_ntz").alias("stamp")
+    ).write.mode("overwrite").parquet(path)
+    return stamp, False
+
+
 def run_queue_batch(
     spark: SparkSession,
     messages: DataFrame,
@@ -66,14 +82,28 @@ def run_queue_batch(
         f"{state_path}/loaded/batch_id={batch_id}"
     )
     taken = spark.read.parquet(f"{state_path}/loaded/batch_id={batch_id}").select("object_key")
-    stamp = datetime.now().replace(microsecond=0)
-    typed, clean = clean_object_rows(records.join(taken, "object_key", "left_semi"), stamp)
-    clean.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{run_dir}/appended")
+    stamp, retried = _run_stamp(spark, run_dir)
+    typed, _ = clean_object_rows(records.join(taken, "object_key", "left_semi"), stamp)
+    observed = Observation(f"queue_run_{batch_id}")
+    typed = typed.observe(observed, F.count(F.lit(1)).alias("s"), F.count_if("bad").alias("b"))
+    clean = typed.filter(~F.col("bad")).select(
+        "symbol",
+        F.col("whole_price").alias("price"),
+        F.col("ts").alias("produced_at"),
+        ntz_literal(stamp).alias("etl_loading_ts"),
+        F.year("ts").cast("int").alias("p_year"),
+    )
+    clean.write.mode("overwrite").parquet(f"{run_dir}/appended")
+    c = observed.get
     if not exists(spark, f"{run_dir}/_APPENDED"):
-        append_partitioned(spark.read.parquet(f"{run_dir}/appended"), history_path)
+        # A retried run whose earlier attempt appended but died before its
+        # marker finds its own stamp in the history and does not append again.
+        history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
+        done = retried and history.filter(F.col("etl_loading_ts") == ntz_literal(stamp)).limit(1).count() > 0
+        if not done:
+            append_partitioned(spark.read.parquet(f"{run_dir}/appended"), history_path)
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{run_dir}/_APPENDED")
     refresh_snapshot(spark, history_path, snapshot_root, spark.read.parquet(f"{run_dir}/appended"), stamp)
-    c = typed.agg(F.count("*").alias("s"), F.count_if("bad").alias("b")).first()
     status = WARNING if c["s"] == 0 or c["b"] > 0 else SUCCESS
     spark.createDataFrame(
         [(batch_id, status, c["s"], c["b"], c["s"] - c["b"], stats["missing"])], REPORT_SCHEMA

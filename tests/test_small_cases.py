@@ -263,3 +263,23 @@ def test_stamps_keep_their_wall_clock_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.price, row.produced_at, row.etl_loading_ts) == (10, t, dt.datetime(2025, 7, 1))
+
+
+def test_retried_queue_run_appends_once(spark):
+    import shutil
+
+    from pricelake.session import local_path
+    from pricelake.streaming.queue import run_queue_batch
+
+    work = _work(spark)
+    lines = ['{"symbol":"NVDA","price":143,"produced_at":"2025-04-26 17:21:05"}\n']
+    records = _records(spark, "f1", lines, T0)
+    args = (records, 0, f"{work}/history", f"{work}/latest", f"{work}/state")
+    run_queue_batch(spark, _message(spark, "m1", "f1"), *args)
+    assert spark.read.parquet(f"{work}/history").count() == 1
+    # the first attempt appended and then died before writing its marker
+    shutil.rmtree(local_path(f"{work}/state/runs/batch=0/_APPENDED"))
+    run_queue_batch(spark, _message(spark, "m1", "f1"), *args)
+    assert spark.read.parquet(f"{work}/history").count() == 1
+    report = spark.read.parquet(f"{work}/state/runs/batch=0/report").first()
+    assert (report.status, report.source_rows, report.records_appended) == ("success", 1, 1)
