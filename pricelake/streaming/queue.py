@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.functions.coerce import ntz_literal
 from pricelake.plans.storage import HISTORY_SCHEMA, append_partitioned, exists, read_or_empty
 from pricelake.plans.tick_load import (
-    HISTORY_COLUMNS,
     NO_MESSAGES,
     SUCCESS,
     WARNING,
