@@ -155,24 +155,18 @@ def batch_rows(files: DataFrame, stored: DataFrame, prune: bool = True) -> DataF
     return not_stored(clean, stored, date_filter).select(*CLOSE_COLUMNS)
 
 
-def batch_report(files: DataFrame, appended: DataFrame) -> DataFrame:
-    """The one report of a batch load (rejected files count no rows)."""
-    counts = file_counts(files).filter(F.col("verdict") != REJECTED)
-    totals = counts.agg(
-        F.coalesce(F.sum("data_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum(F.col("bad_price_rows") + F.col("bad_date_rows")), F.lit(0)).cast("bigint").alias("bad_rows"),
-    )
-    n = appended.agg(F.count("*").alias("records_appended"))
-    j = totals.crossJoin(n)
-    status = F.when(
-        (F.col("records_appended") == F.col("source_rows")) & (F.col("source_rows") > 0), F.lit(SUCCESS)
-    ).otherwise(F.lit(WARNING))
-    return j.select(
-        status.alias("status"),
-        "source_rows",
-        "bad_rows",
-        (F.col("source_rows") - F.col("bad_rows") - F.col("records_appended")).alias("stored_rows"),
-        "records_appended",
+def batch_report(spark: SparkSession, counts: DataFrame, appended: DataFrame) -> DataFrame:
+    """The one report of a batch load, from per-file ``counts`` (see
+    ``file_counts``); rejected files count no rows."""
+    totals = counts.filter(F.col("verdict") != REJECTED).agg(
+        F.coalesce(F.sum("data_rows"), F.lit(0)).cast("bigint").alias("source"),
+        F.coalesce(F.sum(F.col("bad_price_rows") + F.col("bad_date_rows")), F.lit(0)).cast("bigint").alias("bad"),
+    ).first()
+    source, bad, added = int(totals["source"]), int(totals["bad"]), appended.count()
+    status = SUCCESS if added == source and source > 0 else WARNING
+    return spark.createDataFrame(
+        [(status, source, bad, source - bad - added, added)],
+        "status string, source_rows bigint, bad_rows bigint, stored_rows bigint, records_appended bigint",
     )
 
 
@@ -184,12 +178,19 @@ def load_daily_batch(
     table: str | None = None,
 ) -> DailyLoadResult:
     """Backfill: load every staged file as one batch against the stored closes,
-    keeping in-batch repeats; one report for the batch."""
+    keeping in-batch repeats; one report for the batch. The files are parsed
+    once: typed lines are written to ``staging_path/typed``; the batch years,
+    the new rows (``staging_path/appended``) and the report come from them."""
+    typed_rows(files, keep_all_files=True).select(
+        "file_name", "landed_at", "verdict", "data_rows", "line_no", "company", "whole_price", "close_date"
+    ).write.mode("errorifexists").parquet(f"{staging_path}/typed")
+    typed = spark.read.parquet(f"{staging_path}/typed")
+    clean = clean_of_typed(typed).drop("landed_at")
     with single_writer(spark, target_path):
         stored = read_or_empty(spark, target_path, CLOSE_SCHEMA)
-        batch_rows(files, stored).write.mode("errorifexists").parquet(staging_path)
-        staged = spark.read.parquet(staging_path)
+        rows = not_stored(clean, stored, batch_date_filter(clean)).select(*CLOSE_COLUMNS)
+        rows.write.mode("errorifexists").parquet(f"{staging_path}/appended")
+        staged = spark.read.parquet(f"{staging_path}/appended")
         append_partitioned(staged.select("company", "close_date", "close_price", "p_year"), target_path)
         refresh_table(spark, table)
-    return DailyLoadResult(appended=staged, reports=batch_report(files, staged))
-
+    return DailyLoadResult(appended=staged, reports=batch_report(spark, counts_of_typed(typed), staged))

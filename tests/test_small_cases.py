@@ -283,3 +283,13 @@ def test_retried_queue_run_appends_once(spark):
     assert spark.read.parquet(f"{work}/history").count() == 1
     report = spark.read.parquet(f"{work}/state/runs/batch=0/report").first()
     assert (report.status, report.source_rows, report.records_appended) == ("success", 1, 1)
+
+
+def test_batch_load_report(spark):
+    work = _work(spark)
+    target = f"{work}/price_by_date"
+    _stored(spark, target)
+    files = _files(spark, DAILY, "company,close_price\nNVDA,1\n", "")
+    result = daily_load.load_daily_batch(spark, files, target, f"{work}/batch")
+    assert tuple(result.reports.first()) == ("success with warning", 9, 3, 2, 4)
+    assert spark.read.parquet(target).count() == 6
