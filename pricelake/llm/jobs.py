@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.llm import bpe, packing, sharding
+from pricelake.llm import bpe, embeddings, minhash, packing, sharding
 
 SHARDS = 24
 
@@ -36,3 +36,13 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes all documents with the many-language byte-level vocabulary."""
     return bpe.round_trip_digests(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups documents that share 80 % of their distinct runs of four words."""
+    return minhash.near_duplicates(spark, _table(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links embeddings of one label with a cosine of 0.98 or more."""
+    return embeddings.near_vectors(spark, _table(spark, data_dir, "embeddings"), 0.98)
