@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricelake.llm import bpe, embeddings, minhash, packing, sharding
+from pricelake.llm import bpe, embeddings, minhash, packing, sharding, toxicity
 
 SHARDS = 24
 
@@ -46,3 +47,26 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links embeddings of one label with a cosine of 0.98 or more."""
     return embeddings.near_vectors(spark, _table(spark, data_dir, "embeddings"), 0.98)
+
+
+#: Documents scored this high count as toxic.
+TOXIC_SCORE = 0.3
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, whose labels are kept for measuring."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learns from the labels of all documents that aren't held out."""
+    known = labels.where(~_held_out()).select("doc_id", "toxic")
+    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all documents for toxicity and marks those whose labels were held out."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, _table(spark, data_dir, "labels")))
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
