@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import bpe, embeddings, minhash, packing, sharding, toxicity
+from pricelake.llm import bpe, embeddings, minhash, packing, pii, sharding, toxicity
 
 SHARDS = 24
 
@@ -70,3 +70,9 @@ def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, _table(spark, data_dir, "labels")))
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds personal data in all documents."""
+    docs = _table(spark, data_dir, "documents")
+    return pii.span_digests(pii.find_personal_data(docs, pii.learn_personal_data(docs)))
