@@ -16,7 +16,8 @@ from pricelake.llm import bpe, embeddings, minhash, packing, pii, sharding, toxi
 SHARDS = 24
 
 
-def _vocabulary(name: str) -> bpe.Vocabulary:
+def vocabulary(name: str) -> bpe.Vocabulary:
+    """A vocabulary file from the tokenizer folder."""
     return bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
@@ -26,7 +27,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packs all documents into sequences of 1024 tokens."""
-    return packing.pack_documents(spark, _table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return packing.pack_documents(spark, _table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
 
 
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes all documents with the many-language byte-level vocabulary."""
-    return bpe.round_trip_digests(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return bpe.round_trip_digests(_table(spark, data_dir, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,6 +221,12 @@ def learn_toxicity(labelled: DataFrame, sample: int = TRAINING_ROWS) -> Toxicity
     return ToxicityModel(entries, weights, bias)
 
 
+def _scores(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    text, voter = _votes(data, offsets, model.entries)
+    logit = model.bias + np.bincount(text, model.weights[voter], len(offsets) - 1)
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every whole text.
     Null and empty texts get the score of a text without any lexicon entry."""
@@ -229,10 +235,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(1)):
-                text, voter = _votes(data, offsets, model.entries)
-                logit = model.bias + np.bincount(text, model.weights[voter], len(offsets) - 1)
+                scores = _scores(data, offsets, model)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(logit)), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))],
-                    names=["doc_id", "score"])
+                    [batch.column(0).slice(row, len(scores)), pa.array(scores)], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, reject_from: float) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below ``reject_from``."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_chunks(batch.column(at)):
+                yield batch.slice(row, len(offsets) - 1).filter(pa.array(_scores(data, offsets, model) < reject_from))
+
+    return docs.mapInArrow(keep, docs.schema)
