@@ -24,6 +24,9 @@ from pricelake.llm.bytetext import ByteHasher, mix64, ragged_index, text_chunks
 _U64 = np.uint64
 _CHECK = _U64(0xFFFF)
 _hasher = ByteHasher(23)
+#: Listing takes some twenty rounds. A mix of digests that passes for one could go in and
+#: out forever; then the sketch counts as stalled.
+_LIST_ROUNDS = 200
 
 
 def _keys(raw: np.ndarray) -> np.ndarray:
@@ -67,12 +70,16 @@ class Sketches:
         self.count, self.key = np.zeros(total, np.int32), np.zeros(total, np.uint64)
 
     def add(self, text: np.ndarray, key: np.ndarray, sign: np.ndarray | int) -> None:
-        for table, shift in enumerate((16, 30, 44)):
-            slot = mix64(key + _U64(table)) >> _U64(shift)
-            cell = self.first[text] + table * self.size[text] + (slot & (self.size[text] - 1).astype(np.uint64)).astype(np.int64)
+        for table in range(3):
+            cell = self._cells(text, key, np.uint64(table))
             np.add.at(self.count, cell, sign)
             np.bitwise_xor.at(self.key, cell, key)
 
+    def _cells(self, text: np.ndarray, key: np.ndarray, table: np.ndarray | np.uint64) -> np.ndarray:
+        """The cell of each digest in the given table of its text."""
+        slot = (mix64(key + table) >> _U64(20)) & (self.size[text] - 1).astype(np.uint64)
+        return self.first[text] + (table * self.size[text].astype(np.uint64) + slot).astype(np.int64)
+
     def folded(self, size: np.ndarray) -> Sketches:
         """The same sketches in smaller tables."""
         out = Sketches(size)
@@ -89,9 +96,11 @@ class Sketches:
         whether each sketch came out empty."""
         owner = np.repeat(np.arange(len(self.size)), 3 * self.size)
         texts, keys = [], []
-        look = np.flatnonzero(np.abs(self.count) == 1)
-        while len(look):
-            single = look[(np.abs(self.count[look]) == 1) & (_keys(self.key[look]) == self.key[look])]
+        for _ in range(_LIST_ROUNDS):
+            single = np.flatnonzero(np.abs(self.count) == 1)
+            single = single[_keys(self.key[single]) == self.key[single]]
+            table = (single - self.first[owner[single]]) // self.size[owner[single]]
+            single = single[self._cells(owner[single], self.key[single], table.astype(np.uint64)) == single]
             if not len(single):
                 break
             pair = np.lexsort([self.key[single], owner[single]])
@@ -103,7 +112,6 @@ class Sketches:
             texts.append(text)
             keys.append(key)
             self.add(text, key, -sign)
-            look = np.flatnonzero(np.abs(self.count) == 1)
         left = np.bincount(owner, (self.count != 0) | (self.key != 0), len(self.size)) if len(owner) else np.zeros(len(self.size))
         empty = (np.zeros(0, np.int64), np.zeros(0, np.uint64))
         return (*((np.concatenate(texts), np.concatenate(keys)) if texts else empty), left == 0)
