@@ -210,7 +210,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = TRAINING_ROWS) -> Toxicity
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(len(PATTERNS)), -30.0)
     votes = np.zeros((len(seen), voters), np.float32)
     counts = seen["voters"].map(len).to_numpy()
-    votes[np.repeat(np.arange(len(seen)), counts), np.concatenate(seen["voters"].to_numpy())] = 1
+    votes[np.repeat(np.arange(len(seen)), counts), np.array([v for own in seen["voters"] for v in own], np.int64)] = 1
     # A pattern votes only if the training labels clearly bear it out.
     toxic = seen["toxic"].to_numpy() == 1
     for k in range(len(entries), voters):
