@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 # Accepted number text after trimming: optional sign, digits with an optional
 # fraction (or a bare fraction), optional decimal exponent. ASCII digits only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMBER_GROUPS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER_GROUPS = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
 
 # Accepted timestamp text after trimming: Y-M-D with a four-digit year, then an
 # optional ' ' or 'T' and hh:mm[:ss[.fraction]], then an optional Z or +hh:mm.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
-_TRIM = r"^\s+|\s+$"
+_TRIM = r"^\s+|\s+\z"
 _BIG_EXPONENT = 10**12
 _SEP = "\u0001"
 
@@ -92,7 +92,7 @@ def add_whole_number(df: DataFrame, src: str, out: str) -> DataFrame:
             n("ip"): F.get(parts, 1),
             n("digits"): F.concat(F.get(parts, 1), F.get(parts, 2)),
             n("exp"): F.when(F.get(parts, 3) == "", F.lit(0).cast("bigint"))
-            .when(F.get(parts, 3).try_cast("bigint").isNotNull(), F.get(parts, 3).try_cast("bigint"))
+            .when(F.get(parts, 3).try_cast("bigint").isNotNull(), F.greatest(F.lit(-_BIG_EXPONENT), F.least(F.lit(_BIG_EXPONENT), F.get(parts, 3).try_cast("bigint"))))
             .when(F.get(parts, 3).startswith("-"), F.lit(-_BIG_EXPONENT).cast("bigint"))
             .otherwise(F.lit(_BIG_EXPONENT).cast("bigint")),
         },
@@ -159,7 +159,7 @@ def add_timestamp(
         {
             n("ts"): F.try_make_timestamp_ntz(
                 c("y"), c("mo"), c("d"), c("h"), c("mi"),
-                F.concat(c("s").cast("string"), F.lit("."), c("frac")).cast("decimal(8,6)"),
+                F.concat(c("s").cast("string"), F.lit("."), c("frac")).try_cast("decimal(8,6)"),
             )
         },
         {

@@ -109,7 +109,7 @@ def _member(key: str, last: bool) -> str:
 
 FLAT_TICK_PATTERN = (
     "^" + _WS_RE + r"\{" + _member("symbol", False) + _member("price", False) + _member("produced_at", True)
-    + _WS_RE + r"\}" + _WS_RE + "$"
+    + _WS_RE + r"\}" + _WS_RE + r"\z"
 )
 
 

@@ -9,8 +9,8 @@ LINE_BREAK = r"\r\n|\r|\n"
 # One CSV field: a double-quoted field that ends at a comma or the line end, or
 # any run of non-comma characters. The look-behind anchors each field at the
 # line start or just after a comma, so empty fields are kept in place.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"$'
+CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+_QUOTED = r'^"((?:[^"]|"")*)"\z'
 
 
 def split_lines(content: Column | str) -> Column:
@@ -18,7 +18,7 @@ def split_lines(content: Column | str) -> Column:
     and empty text has no lines at all."""
     c = F.col(content) if isinstance(content, str) else content
     parts = F.split(c, LINE_BREAK, -1)
-    ends_with_break = c.rlike(r"(\r|\n)$")
+    ends_with_break = c.rlike(r"(\r|\n)\z")
     trimmed = F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return F.when(c == "", F.array().cast("array<string>")).otherwise(trimmed)
 

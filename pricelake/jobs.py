@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import closes, incremental, latest, quality, synth, ticks
+from pricelake.operators import closes, incremental, latest, quality, reports, synth, ticks
 from pricelake.operators.encode import wire_records
 from pricelake.plans import daily_load, exports, storage, tick_load
 from pricelake.session import new_work_dir
@@ -38,29 +38,43 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-CATALOG = "stock_market"
+def _database(work: str) -> str:
+    """The SQL database of one job run, so that no run takes over a user's tables."""
+    return f"stock_market_{work.rsplit('-', 1)[1]}"
 
 
 def _copy_closes(spark: SparkSession, data_dir: str, work: str) -> str:
     """A writable copy of the stored closes, partitioned by year and registered
-    as ``stock_market.price_by_date``."""
+    as ``price_by_date``."""
     target = f"{work}/price_by_date"
     storage.append_partitioned(_t(spark, data_dir, "price_by_date").select("company", "close_date", "close_price", "p_year"), target)
-    storage.register_partitioned(spark, "price_by_date", target, storage.CLOSE_SCHEMA, CATALOG)
+    storage.register_partitioned(spark, "price_by_date", target, storage.CLOSE_SCHEMA, _database(work))
     return target
 
 
 def _copy_history(spark: SparkSession, data_dir: str, work: str) -> str:
     """A writable copy of the stored tick history, registered as
-    ``stock_market.stream_prices_history``."""
+    ``stream_prices_history``."""
     target = f"{work}/stream_prices_history"
     storage.append_partitioned(_t(spark, data_dir, "stream_prices_history").select(*tick_load.HISTORY_COLUMNS), target)
-    storage.register_partitioned(spark, "stream_prices_history", target, storage.HISTORY_SCHEMA, CATALOG)
+    storage.register_partitioned(spark, "stream_prices_history", target, storage.HISTORY_SCHEMA, _database(work))
     return target
 
 
-CLOSE_TABLE = f"{CATALOG}.price_by_date"
-HISTORY_TABLE = f"{CATALOG}.stream_prices_history"
+def _close_table(work: str) -> str:
+    return f"{_database(work)}.price_by_date"
+
+
+def _history_table(work: str) -> str:
+    return f"{_database(work)}.stream_prices_history"
+
+
+def _latest_table(spark: SparkSession, work: str) -> str:
+    """The latest prices as SQL table ``latest_prices`` beside the other two."""
+    name, root = f"{_database(work)}.latest_prices", f"{work}/latest_prices"
+    storage.publish_snapshot(spark, latest.latest_prices(spark.table(_history_table(work)), LOAD_TS), root, 1)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{storage.current_snapshot_path(spark, root)}'")
+    return name
 
 
 # --- daily closes ---------------------------------------------------------------
@@ -125,14 +139,14 @@ def daily_close_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staged files as one batch appended to a copy of the close table."""
     work = new_work_dir(spark, "backfill")
     target = _copy_closes(spark, data_dir, work)
-    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged", CLOSE_TABLE)
+    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged", _close_table(work))
     return result.appended
 
 
 def _daily_load(spark: SparkSession, data_dir: str) -> tuple[daily_load.DailyLoadResult, str, str]:
     work = new_work_dir(spark, "daily-load")
     target = _copy_closes(spark, data_dir, work)
-    result = daily_load.load_daily_files(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-1", CLOSE_TABLE)
+    result = daily_load.load_daily_files(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-1", _close_table(work))
     return result, target, work
 
 
@@ -152,7 +166,7 @@ def daily_close_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every file, then load them all again: the second pass appends nothing."""
     _, target, work = _daily_load(spark, data_dir)
     files = _t(spark, data_dir, "daily_files")
-    again = daily_load.load_daily_files(spark, files, target, f"{work}/staged-2", CLOSE_TABLE)
+    again = daily_load.load_daily_files(spark, files, target, f"{work}/staged-2", _close_table(work))
     return again.reports.select("file_name", "status", "records_appended")
 
 
@@ -161,8 +175,8 @@ def partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "append")
     before = _t(spark, data_dir, "price_by_date")
     target = _copy_closes(spark, data_dir, work)
-    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged", CLOSE_TABLE)
-    after = spark.table(CLOSE_TABLE)
+    result = daily_load.load_daily_batch(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged", _close_table(work))
+    after = spark.table(_close_table(work))
     return exports.rows_per_year(before, result.appended, after)
 
 
@@ -268,7 +282,7 @@ def _tick_load(spark: SparkSession, data_dir: str) -> tick_load.TickLoadResult:
         f"{work}/latest_prices",
         f"{work}/staged",
         LOAD_TS,
-        HISTORY_TABLE,
+        _history_table(work),
     )
 
 
@@ -287,7 +301,7 @@ def tick_direct_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "direct-load")
     history = _copy_history(spark, data_dir, work)
     result = tick_load.load_objects_on_landing(
-        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged", HISTORY_TABLE
+        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged", _history_table(work)
     )
     return result.report.drop("landed_at")
 
@@ -318,10 +332,10 @@ def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     _copy_closes(spark, data_dir, work)
     _copy_history(spark, data_dir, work)
     return spark.sql(
-        "SELECT 'price_by_date' AS table_name, p_year, count(*) AS rows FROM stock_market.price_by_date GROUP BY p_year "
+        f"SELECT 'price_by_date' AS table_name, p_year, count(*) AS rows FROM {_close_table(work)} GROUP BY p_year "
         "UNION ALL "
         "SELECT 'stream_prices_history' AS table_name, p_year, count(*) AS rows "
-        "FROM stock_market.stream_prices_history GROUP BY p_year"
+        f"FROM {_history_table(work)} GROUP BY p_year"
     )
 
 
@@ -332,14 +346,17 @@ SELECT coalesce(c.p_year, t.p_year) AS p_year,
        coalesce(c.closes, 0)        AS closes,
        coalesce(t.ticks, 0)         AS ticks,
        coalesce(t.symbols, 0)       AS symbols,
-       t.newest_tick
-FROM (SELECT p_year, count(*) AS closes FROM stock_market.price_by_date GROUP BY p_year) c
+       t.newest_tick,
+       coalesce(l.latest, 0)        AS latest_prices
+FROM (SELECT p_year, count(*) AS closes FROM {database}.price_by_date GROUP BY p_year) c
 FULL OUTER JOIN (
       SELECT p_year, count(*) AS ticks, count(DISTINCT symbol) AS symbols, max(produced_at) AS newest_tick
-      FROM stock_market.stream_prices_history
+      FROM {database}.stream_prices_history
       WHERE p_year = year(produced_at)
       GROUP BY p_year) t
 ON c.p_year = t.p_year
+LEFT JOIN (SELECT year(produced_at) AS p_year, count(*) AS latest FROM {database}.latest_prices GROUP BY ALL) l
+ON l.p_year = coalesce(c.p_year, t.p_year)
 """
 
 
@@ -348,8 +365,8 @@ def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "catalog-sql")
     _copy_closes(spark, data_dir, work)
     _copy_history(spark, data_dir, work)
-    latest.latest_prices(spark.table("stock_market.stream_prices_history"), LOAD_TS).createOrReplaceTempView("latest_prices")
-    return spark.sql(CATALOG_REPORT_SQL)
+    _latest_table(spark, work)
+    return spark.sql(CATALOG_REPORT_SQL.format(database=_database(work)))
 
 
 # --- synthetic stand-in data ------------------------------------------------
@@ -383,3 +400,53 @@ def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "publish")
     batches = synth.synth_tick_batches(spark, _t(spark, data_dir, "base_prices"), SEED, BATCHES, T0, STEP_SECONDS)
     return exports.publish_batches(spark, batches, f"{work}/stream")
+
+
+# --- reports and upkeep -------------------------------------------------------
+
+
+def close_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a stored close, per company."""
+    return reports.close_gaps(_t(spark, data_dir, "price_by_date"))
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both stores hold of each listed symbol."""
+    return reports.symbol_coverage(*(_t(spark, data_dir, t) for t in ("base_prices", "price_by_date", "stream_prices_history")))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's close against its last tick."""
+    return reports.feed_reconciliation(_t(spark, data_dir, "price_by_date"), _t(spark, data_dir, "stream_prices_history"))
+
+
+def close_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes, averages and ranges of the stored closes."""
+    return reports.close_trends(_t(spark, data_dir, "price_by_date"))
+
+
+def corrected_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All closes with later files' corrections applied, written by year and read back."""
+    files = _t(spark, data_dir, "daily_files")
+    path = f"{new_work_dir(spark, 'corrected')}/price_by_date"
+    storage.append_partitioned(reports.corrected_closes(closes.clean_closes(files), files, _t(spark, data_dir, "price_by_date")), path)
+    return spark.read.parquet(path).select("company", "close_date", "close_price", "p_year", "file_name")
+
+
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick history rewritten without copies. The SQL table moves to the new folder
+    once that is complete, so readers see the old rows or the new ones."""
+    work = new_work_dir(spark, "compaction")
+    _copy_history(spark, data_dir, work)
+    storage.append_partitioned(reports.compact_ticks(spark.table(_history_table(work))), f"{work}/compacted")
+    storage.register_partitioned(spark, "stream_prices_history", f"{work}/compacted", storage.HISTORY_SCHEMA, _database(work))
+    return spark.table(_history_table(work)).select("symbol", "price", "produced_at", "etl_loading_ts", "p_year")
+
+
+def price_vs_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest prices against the last close before their day, in SQL over the tables."""
+    work = new_work_dir(spark, "last-close")
+    _copy_closes(spark, data_dir, work)
+    _copy_history(spark, data_dir, work)
+    _latest_table(spark, work)
+    return spark.sql(reports.PRICE_VS_LAST_CLOSE_SQL.format(database=_database(work)))

@@ -31,7 +31,7 @@ def json_string(c: Column | str) -> Column:
     escaped = F.array_join(F.transform(units, _escape_unit), "")
     # Printable ASCII without quote or backslash needs no escaping: skip the
     # per-character path for the common case.
-    plain = col.rlike(r'^[ !#-\[\]-~]*$')
+    plain = col.rlike(r'^[ !#-\[\]-~]*\z')
     body = F.when(plain, col).otherwise(escaped)
     return F.when(col.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
 

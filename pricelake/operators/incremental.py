@@ -73,8 +73,8 @@ def first_write_wins(
     another, without a driver-side loop over files.
     """
     fresh = with_close_key(clean).join(stored_keys(stored, date_filter), on=KEY_COLUMNS, how="left_anti")
-    first_file = F.min(F.struct(*order)).over(Window.partitionBy(*KEY_COLUMNS))
-    winners = fresh.withColumn("__first", first_file).filter(F.col("__first") == F.struct(*order))
+    first = fresh.groupBy(*KEY_COLUMNS).agg(F.min(F.struct(*order)).alias("__first"))
+    winners = fresh.join(first, on=KEY_COLUMNS).filter(F.col("__first") == F.struct(*order))
     return drop_close_key(winners.drop("__first"))
 
 

@@ -44,6 +44,9 @@ def write_closes_csv(closes: DataFrame, folder: str, line_end: str = LF) -> None
         close_csv_columns(closes)
         .write.option("header", True)
         .option("lineSep", line_end)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .csv(folder)
     )

@@ -126,31 +126,20 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
-def publish_snapshot(spark: SparkSession, rows: DataFrame, root: str, version: int, keep: int = 2) -> str:
+def publish_snapshot(spark: SparkSession, rows: DataFrame, root: str, version: int) -> str:
     """Write ``rows`` as snapshot version ``version`` and make it current.
 
     A version is written into its own folder; it becomes visible only when
     Spark's commit leaves ``_SUCCESS`` there, so readers see either the old or
     the new version, never a mix. Publishing a version that is already complete
-    (a retry) changes nothing. Older versions beyond ``keep`` are removed;
-    only folders this function names are touched.
+    (a retry) changes nothing. Older versions stay, for readers that still use them.
     """
     target = f"{root}/{VERSION_PREFIX}{version}"
     if not exists(spark, f"{target}/_SUCCESS"):
         rows.write.mode("overwrite").parquet(target)
-    versions = _versions(spark, root)
-    fs, _ = _fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    for old in versions[:-keep] if keep > 0 else []:
-        if old < version:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{root}/{VERSION_PREFIX}{old}"), True)
     return target
 
 
 def next_version(spark: SparkSession, root: str) -> int:
     v = _versions(spark, root)
     return (v[-1] + 1) if v else 1
-
-
-def scratch(base: str, label: str) -> str:
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:10]}"

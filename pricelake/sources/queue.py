@@ -30,11 +30,14 @@ def notification_paths(messages: DataFrame) -> DataFrame:
     Repeated deliveries of a message count once; test events and unparsable
     bodies give no rows; keys are URL-decoded (``+`` is a space).
     """
-    m = distinct_messages(messages).withColumn("v", F.try_parse_json("body"))
-    m = m.filter(F.col("v").isNotNull())
-    event = F.try_variant_get("v", "$.Event", "string")
-    m = m.filter(~event.eqNullSafe(TEST_EVENT))
-    recs = F.try_variant_get("v", "$.Records", RECORDS_TYPE)
+    # Wrapped in a list and in an object, one JSON value stays one item; text after it,
+    # or a second value, does not.
+    one_item = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    one_field = F.size(F.json_object_keys(F.concat(F.lit('{"b":'), "body", F.lit("}")))) == 1
+    m = distinct_messages(messages).filter(one_item & one_field)
+    m = m.withColumn("v", F.from_json("body", f"Event string, Records {RECORDS_TYPE}"))
+    m = m.filter(~F.col("v.Event").eqNullSafe(TEST_EVENT))
+    recs = F.col("v.Records")
     exploded = m.select("message_id", F.posexplode(recs).alias("pos", "r"))
     key = F.col("r.s3.object.key")
     decoded = F.try_url_decode(key)

@@ -96,7 +96,7 @@ def text_lines(objects: DataFrame) -> DataFrame:
 
 def parse_object_lines(lines: DataFrame) -> DataFrame:
     """Raw tick rows from object lines (see :func:`scan_tick_objects`)."""
-    lines = lines.filter(~F.col("line").rlike(r"^[ \t\r\n]*$"))
+    lines = lines.filter(~F.col("line").rlike(r"^[ \t\r\n]*\z"))
     parsed = add_json_objects(lines, "line", "objs")
     malformed_row = F.array(
         F.struct(

@@ -52,12 +52,13 @@ def read_records(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
-def distinct_record_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """One row per ``(shard_id, seq_no)``. Copies carry the same arrival time,
-    so de-duplicating within an arrival watermark keeps the state bounded."""
-    s = records.withColumn("__arrival", F.col("arrived_at").cast("timestamp"))
-    s = s.withWatermark("__arrival", delay).dropDuplicatesWithinWatermark(["shard_id", "seq_no"])
-    return s.drop("__arrival")
+def distinct_record_stream(records: DataFrame) -> DataFrame:
+    """One row per ``(shard_id, seq_no)``, however late a record or its copy lands.
+
+    There is no watermark, since one would drop late records. The keys seen so far
+    stay in the query's state; keep it on disk with the RocksDB state store, as
+    :func:`pricelake.session.build_session` does."""
+    return records.dropDuplicates(["shard_id", "seq_no"])
 
 
 def counted_history_rows(records: DataFrame) -> DataFrame:

@@ -8,6 +8,12 @@ from pricelake import jobs
 from pricelake.operators.incremental import STORED_CONFLICTS_SQL
 from pricelake.operators.latest import DAILY_TICK_SUMMARY_SQL, LATEST_PRICES_SQL
 from pricelake.operators.quality import DUPLICATE_TICKS_SQL, MISFILED_ROWS_SQL, STREAM_PEEK_SQL
+from pricelake.operators.reports import (
+    CLOSE_GAPS_SQL,
+    COMPACT_TICKS_SQL,
+    FEED_RECONCILIATION_SQL,
+    SYMBOL_COVERAGE_SQL,
+)
 from pricelake.operators.synth import PRICE_BANDS_SQL
 from pricelake.sources.queue import REDELIVERED_MESSAGES_SQL
 
@@ -21,6 +27,10 @@ CASES = [
     (jobs.queue_redelivery, REDELIVERED_MESSAGES_SQL),
     (jobs.price_bands, PRICE_BANDS_SQL),
     (jobs.daily_tick_summary, DAILY_TICK_SUMMARY_SQL),
+    (jobs.close_gaps, CLOSE_GAPS_SQL),
+    (jobs.symbol_coverage, SYMBOL_COVERAGE_SQL),
+    (jobs.feed_reconciliation, FEED_RECONCILIATION_SQL),
+    (jobs.history_compaction, COMPACT_TICKS_SQL),
 ]
 
 
