@@ -30,6 +30,8 @@ from pricelake.session import new_work_dir
 TRAINING_ROWS = 20_000
 #: Lexicon entries kept, the clearest first.
 LEXICON_SIZE = 1024
+#: Share of toxic rows among the training rows in which a voter speaks, at least.
+PRECISION = 0.7
 #: Bytes of a word's beginning that count as an entry of their own.
 BEGINNINGS = (4, 5, 6)
 PATTERNS = ("shouted words", "runs of marks")
@@ -117,7 +119,7 @@ def _lexicon(sample: DataFrame, work: str) -> np.ndarray:
     part = F.col("t") / seen
     evidence = 2 * (F.col("t") * F.log(part / share)
                     + F.when(F.col("c") > 0, F.col("c") * F.log((1 - part) / (1 - share))).otherwise(0.0))
-    counts.where(F.col("t") > 2).select("entry", evidence.alias("evidence"), (part > 3 * share / (1 + 2 * share)).alias("over")
+    counts.where(F.col("t") > 2).select("entry", evidence.alias("evidence"), (part >= PRECISION).alias("over")
                                          ).write.parquet(f"{work}/entries")
     tested = sample.sparkSession.read.parquet(f"{work}/entries")
     # Of n entries without any meaning, one reaches a log-likelihood ratio of 2 log n by chance.
@@ -146,7 +148,8 @@ def label_posteriors(votes: np.ndarray, share: float, rounds: int = 30) -> np.nd
     """The generative model: P(toxic) of each document (row) from its votes (columns),
     by expectation maximisation from the start that any vote may be right."""
     n = len(votes)
-    belief = np.where(votes.any(axis=1), 0.9, share * 0.1)
+    silent = ~votes.any(axis=1)
+    belief = np.where(silent, share * 0.1, 0.9)
     weight = np.ones(votes.shape[1])
     for turn in range(rounds):
         speaks_toxic = (belief @ votes + 0.1) / (belief.sum() + 1)
@@ -157,9 +160,10 @@ def label_posteriors(votes: np.ndarray, share: float, rounds: int = 30) -> np.nd
             spread = np.sqrt((left * left).sum(axis=0)) + 1e-6
             alike = (left.T @ left) / np.outer(spread, spread)
             weight = 1 / np.maximum(1, np.where(alike > 0.5, alike, 0).sum(axis=1))
-        yes = weight * np.log(speaks_toxic / speaks_clean)
-        no = weight * np.log((1 - speaks_toxic).clip(1e-6) / (1 - speaks_clean).clip(1e-6))
-        logit = np.log(share / (1 - share)) + votes @ (yes - no) + no.sum()
+        # A voter that abstains says nothing; that all abstain counts as one more vote.
+        hush = np.log((belief[silent].sum() + 0.01) / (belief.sum() + 1)) - np.log(
+            ((1 - belief[silent]).sum() + 0.1) / ((1 - belief).sum() + 1))
+        logit = np.log(share / (1 - share)) + votes @ (weight * np.log(speaks_toxic / speaks_clean)) + np.where(silent, hush, 0)
         belief = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return belief if n else np.zeros(0)
 
@@ -215,7 +219,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = TRAINING_ROWS) -> Toxicity
     toxic = seen["toxic"].to_numpy() == 1
     for k in range(len(entries), voters):
         t, c = votes[toxic, k].sum(), votes[~toxic, k].sum()
-        if t < 5 or t / (t + c) < 3 * share / (1 + 2 * share):
+        if t < 5 or t / (t + c) < PRECISION:
             votes[:, k] = 0
     weights, bias = _linear(votes, label_posteriors(votes, share))
     return ToxicityModel(entries, weights, bias)
