@@ -27,6 +27,7 @@ from pricelake.operators.incremental import first_write_wins, not_stored
 from pricelake.plans.storage import (
     CLOSE_SCHEMA,
     append_partitioned,
+    exists,
     read_or_empty,
     refresh_table,
     single_writer,
@@ -120,7 +121,7 @@ def load_daily_files(
     target_path: str,
     staging_path: str,
     table: str | None = None,
-    staging_mode: str = "errorifexists",
+    retried: bool = False,
 ) -> DailyLoadResult:
     """Load staged files into the close table at ``target_path``, file by file
     in landing order; returns the appended rows and one report per file.
@@ -131,18 +132,30 @@ def load_daily_files(
     its keys are stored by then. The files are parsed once: typed lines are
     written to ``staging_path/typed`` and both the appended rows
     (``staging_path/appended``) and the reports are derived from them.
+
+    ``retried`` is for runs that start again with the same ``files`` and
+    ``staging_path`` after a crash: rows that the run had already chosen stay its
+    rows, and only those that didn't reach the target are appended.
     """
-    typed_rows(files, keep_all_files=True).select(
-        "file_name", "landed_at", "verdict", "data_rows", "line_no", "company", "whole_price", "close_date"
-    ).write.mode(staging_mode).parquet(f"{staging_path}/typed")
+    chosen = retried and exists(spark, f"{staging_path}/appended/_SUCCESS")
+    mode = "overwrite" if retried else "errorifexists"
+    if not chosen:
+        typed_rows(files, keep_all_files=True).select(
+            "file_name", "landed_at", "verdict", "data_rows", "line_no", "company", "whole_price", "close_date"
+        ).write.mode(mode).parquet(f"{staging_path}/typed")
     typed = spark.read.parquet(f"{staging_path}/typed")
-    clean = clean_of_typed(typed)
-    with single_writer(spark, target_path):
+    with single_writer(spark, target_path, staging_path if retried else ""):
         stored = read_or_empty(spark, target_path, CLOSE_SCHEMA)
-        rows = first_write_wins(clean, stored, FILE_ORDER, batch_date_filter(clean)).select(*CLOSE_COLUMNS)
-        rows.write.mode(staging_mode).parquet(f"{staging_path}/appended")
+        if not chosen:
+            clean = clean_of_typed(typed)
+            rows = first_write_wins(clean, stored, FILE_ORDER, batch_date_filter(clean)).select(*CLOSE_COLUMNS)
+            rows.write.mode(mode).parquet(f"{staging_path}/appended")
         staged = spark.read.parquet(f"{staging_path}/appended")
-        append_partitioned(staged.select("company", "close_date", "close_price", "p_year"), target_path)
+        new = staged.select(*CLOSE_SCHEMA.fieldNames())
+        if chosen:
+            # These keys were new to the target, so equal rows there come from this run.
+            new = new.exceptAll(stored.select(*new.columns))
+        append_partitioned(new, target_path)
         refresh_table(spark, table)
     return DailyLoadResult(appended=staged, reports=run_reports(files, staged, counts_of_typed(typed)))
 

@@ -62,14 +62,23 @@ def append_partitioned(df: DataFrame, path: str) -> None:
 
 
 @contextlib.contextmanager
-def single_writer(spark: SparkSession, target: str):
+def single_writer(spark: SparkSession, target: str, run: str = ""):
     """Exclusive writer lock on a target table: a lock file created atomically
-    next to the table; a second writer fails instead of racing the first."""
-    fs, _ = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    lock = jvm.org.apache.hadoop.fs.Path(target.rstrip("/") + ".lock")
-    if not fs.createNewFile(lock):
-        raise RuntimeError(f"another load is writing {target}")
+    next to the table; a second writer fails instead of racing the first. The file
+    names the ``run`` that holds it, so a run that is retried after a crash takes
+    its own lock over."""
+    fs, lock = _fs(spark, target.rstrip("/") + ".lock")
+    own = False
+    if fs.exists(lock):
+        if run and fs.getFileStatus(lock).getLen():
+            held = fs.open(lock)
+            own = held.readUTF() == run
+            held.close()
+        if not own:
+            raise RuntimeError(f"another load is writing {target}")
+    out = fs.create(lock, own)
+    out.writeUTF(run)
+    out.close()
     try:
         yield
     finally:
@@ -140,6 +149,28 @@ def publish_snapshot(spark: SparkSession, rows: DataFrame, root: str, version: i
     return target
 
 
+def _extent(spark: SparkSession, path: str) -> str:
+    """Number and total size of a table's files, which every append changes."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return "0-0"
+    summary = fs.getContentSummary(p)
+    return f"{summary.getFileCount()}-{summary.getLength()}"
+
+
+def covers_history(spark: SparkSession, root: str, history_path: str) -> bool:
+    """Whether the current snapshot was made from all that the history holds now. It
+    wasn't if a load died between its append and its snapshot."""
+    current = current_snapshot_path(spark, root)
+    return current is not None and exists(spark, f"{current}/_covers-{_extent(spark, history_path)}")
+
+
+def mark_covered(spark: SparkSession, snapshot: str, history_path: str) -> None:
+    """Notes in a snapshot's folder that it covers the history as it is now."""
+    fs, mark = _fs(spark, f"{snapshot}/_covers-{_extent(spark, history_path)}")
+    fs.createNewFile(mark)
+
+
 def next_version(spark: SparkSession, root: str) -> int:
     v = _versions(spark, root)
     return (v[-1] + 1) if v else 1

@@ -22,7 +22,8 @@ from pricelake.plans.storage import (
     HISTORY_SCHEMA,
     SNAPSHOT_SCHEMA,
     append_partitioned,
-    current_snapshot_path,
+    covers_history,
+    mark_covered,
     next_version,
     publish_snapshot,
     read_or_empty,
@@ -67,14 +68,18 @@ def check_destinations(spark: SparkSession, history_path: str, snapshot_root: st
     read_snapshot(spark, snapshot_root).limit(1).collect()
 
 
-def refresh_snapshot(spark: SparkSession, history_path: str, snapshot_root: str, appended: DataFrame, load_ts) -> None:
-    """Publish the latest price per symbol after an append, as a new version.
+def refresh_snapshot(
+    spark: SparkSession, history_path: str, snapshot_root: str, appended: DataFrame, load_ts, extend: bool
+) -> None:
+    """Publish the latest price per symbol after an append, as a new version. Call it
+    while holding the history's writer lock.
 
-    With a current snapshot the new one is the newest of the snapshot and the
+    ``extend`` says that the current snapshot covered all history before the append
+    (``covers_history``). Then the new one is the newest of that snapshot and the
     appended rows (appended rows are always filed under their own year), so a
-    load reads only what it added. The first load ranks the whole history.
+    load reads only what it added. Otherwise it ranks the whole history.
     """
-    if current_snapshot_path(spark, snapshot_root) is None:
+    if not extend:
         rows = latest_prices(read_or_empty(spark, history_path, HISTORY_SCHEMA), load_ts)
     else:
         previous = read_snapshot(spark, snapshot_root).select("symbol", "price", "produced_at")
@@ -82,7 +87,8 @@ def refresh_snapshot(spark: SparkSession, history_path: str, snapshot_root: str,
         rows = latest_per_symbol(previous.unionByName(added)).withColumn(
             "etl_loading_ts", ntz_literal(load_ts)
         )
-    publish_snapshot(spark, rows.select(*SNAPSHOT_COLUMNS), snapshot_root, next_version(spark, snapshot_root))
+    published = publish_snapshot(spark, rows.select(*SNAPSHOT_COLUMNS), snapshot_root, next_version(spark, snapshot_root))
+    mark_covered(spark, published, history_path)
 
 
 def clean_object_rows(records: DataFrame, load_ts) -> tuple[DataFrame, DataFrame]:
@@ -137,13 +143,14 @@ def load_ticks_from_queue(
     with single_writer(spark, history_path):
         clean.write.mode("errorifexists").parquet(staging_path)
         appended = spark.read.parquet(staging_path)
+        extend = covers_history(spark, snapshot_root, history_path)
         append_partitioned(appended, history_path)
         refresh_table(spark, history_table)
+        refresh_snapshot(spark, history_path, snapshot_root, appended, load_ts, extend)
     counts = observed.get
     source, bad = int(counts["source_rows"]), int(counts["bad_rows"])
     status = WARNING if source == 0 or bad > 0 else SUCCESS
     report = spark.createDataFrame([(status, source, bad, source - bad, stats["missing"])], report_schema)
-    refresh_snapshot(spark, history_path, snapshot_root, appended, load_ts)
     return TickLoadResult(snapshot=read_snapshot(spark, snapshot_root), report=report, appended=appended)
 
 
@@ -197,13 +204,14 @@ def load_objects_on_landing(
         F.col("landed_at").alias("etl_loading_ts"),
         F.year("ts").cast("int").alias("p_year"),
     )
+    last_stamp = landing.agg(F.max("landed_at")).first()[0]
     with single_writer(spark, history_path):
         clean.write.mode("errorifexists").parquet(f"{staging_path}/appended")
         appended = spark.read.parquet(f"{staging_path}/appended")
+        extend = covers_history(spark, snapshot_root, history_path)
         append_partitioned(appended, history_path)
         refresh_table(spark, history_table)
-    last_stamp = landing.agg(F.max("landed_at")).first()[0]
-    refresh_snapshot(spark, history_path, snapshot_root, appended, last_stamp)
+        refresh_snapshot(spark, history_path, snapshot_root, appended, last_stamp, extend)
     return TickLoadResult(
         snapshot=read_snapshot(spark, snapshot_root), report=object_runs(records, typed), appended=appended
     )

@@ -1,17 +1,13 @@
 """Streaming daily close load: one run per staged CSV file as it lands.
 
 Staged files are read whole (``wholetext``) by a file stream in landing order,
-and each micro-batch runs the file-by-file load
-(``plans.daily_load.load_daily_files``) against the target. A micro-batch may
-hold several files: the load orders them by landing time and gives each key to
-the earliest file, so every file is still its own run with its own report, and
-the rows equal those of one file per micro-batch. The stream's
+and each micro-batch, one file by default, runs the daily load
+(``plans.daily_load.load_daily_files``) against the target. The stream's
 checkpoint records which files were taken, so a restart resumes after the last
-finished file. A micro-batch that is retried after a crash recomputes against
-the target as it is then; first-write-wins makes the retry append nothing that
-the first attempt already appended. Each run's appended rows and report are
-written under ``runs/batch=<id>`` (``appended``, ``reports``, and the typed
-lines the run parsed).
+finished file. A run that crashed is retried: it takes over its own lock, keeps
+the rows it had chosen, and appends those that are missing. Each run's appended
+rows and report are written under ``runs/batch=<id>`` (``appended``,
+``reports``, and the typed lines the run parsed).
 """
 
 from __future__ import annotations
@@ -23,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.plans.daily_load import load_daily_files
+from pricelake.streaming.files import landed_files
+
+FILE_SCHEMA = "file_name string, landed_at timestamp_ntz, content string"
 
 
 def staged_file_stream(spark: SparkSession, pattern: str, root_name: str, files_per_trigger: int = 1) -> DataFrame:
     """Staged files matching the glob ``pattern`` as ``file_name, landed_at,
     content`` rows; ``file_name`` is the path below the folder ``root_name``."""
-    stream = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).text(pattern, wholetext=True)
+    stream = landed_files(spark, files_per_trigger=files_per_trigger).text(pattern, wholetext=True)
     marker = "/" + root_name + "/"
     return stream.select(
         F.element_at(F.split(F.col("_metadata.file_path"), re.escape(marker)), -1).alias("file_name"),
@@ -39,21 +38,19 @@ def staged_file_stream(spark: SparkSession, pattern: str, root_name: str, files_
 
 def start_daily_stream(
     spark: SparkSession,
-    pattern: str,
-    root_name: str,
+    files: DataFrame,
     target_path: str,
     runs_path: str,
     checkpoint: str,
     table: str | None = None,
     available_now: bool = True,
-    files_per_trigger: int = 8,
 ) -> StreamingQuery:
-    """Start the continuous daily load (see module doc)."""
-    files = staged_file_stream(spark, pattern, root_name, files_per_trigger)
+    """Start the continuous daily load (see module doc) over a stream of files: that of
+    :func:`staged_file_stream`, or any other with its columns."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         out = f"{runs_path}/batch={batch_id}"
-        result = load_daily_files(spark, batch, target_path, out, table, staging_mode="overwrite")
+        result = load_daily_files(spark, batch, target_path, out, table, retried=True)
         result.reports.write.mode("overwrite").parquet(f"{out}/reports")
 
     writer = files.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

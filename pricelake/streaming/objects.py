@@ -1,11 +1,10 @@
-"""Early snapshot variant: the latest-price table is the clean ticks of the
-last staged object processed, as they are.
-
-Staged objects (``object_key, landed_at, content``) stream in landing order.
-After each micro-batch the snapshot is replaced by the clean rows of the
-batch's last object (greatest ``landed_at``, then ``object_key``): with one
-object per batch that is the object itself, and with several it is the one that
-would have been processed last, so the final snapshot is the same.
+"""Early snapshot variant: the latest-price table is the clean ticks of the last
+staged object processed, as they are.
+
+Staged objects (``object_key, landed_at, content``) stream in landing order, and
+each replaces the snapshot in turn. A micro-batch writes the snapshots of all its
+objects at once, so thousands of small objects don't take thousands of jobs; readers
+take the newest one, or the one that a given object left.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.operators.ticks import typed_scan
-from pricelake.plans.storage import publish_snapshot
 from pricelake.sources.tick_records import parse_object_lines, text_lines
+from pricelake.streaming.files import landed_files
 
 OBJECT_SCHEMA = T.StructType(
     [
@@ -29,14 +28,14 @@ OBJECT_SCHEMA = T.StructType(
 
 
 def clean_object_ticks(objects: DataFrame) -> DataFrame:
-    """Clean rows of staged object text: ``symbol, price, produced_at``."""
+    """Clean rows of staged object text: ``object_key, symbol, price, produced_at``."""
     typed = typed_scan(parse_object_lines(text_lines(objects)))
     return typed.filter(~F.col("bad")).select(
-        "symbol", F.col("whole_price").alias("price"), F.col("ts").alias("produced_at")
+        "object_key", "symbol", F.col("whole_price").alias("price"), F.col("ts").alias("produced_at")
     )
 
 
-def start_last_object_snapshot(
+def start_object_snapshots(
     spark: SparkSession,
     source: str,
     snapshot_root: str,
@@ -44,18 +43,26 @@ def start_last_object_snapshot(
     files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(OBJECT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    objects = reader.parquet(source)
+    """Start the stream of objects under ``source`` (see module doc)."""
+    objects = landed_files(spark, OBJECT_SCHEMA, files_per_trigger).parquet(source)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        last = batch.agg(F.max(F.struct("landed_at", "object_key")).alias("m")).first()["m"]
-        if last is None:
-            return
-        rows = clean_object_ticks(batch.filter(F.col("object_key") == last["object_key"]))
-        publish_snapshot(spark, rows, snapshot_root, batch_id + 1)
+        clean_object_ticks(batch).write.mode("overwrite").parquet(f"{snapshot_root}/rows/batch={batch_id}")
+        # Objects are listed last, so a listed one has all its rows.
+        batch.select("object_key", "landed_at").write.mode("overwrite").parquet(f"{snapshot_root}/objects/batch={batch_id}")
 
     writer = objects.writeStream.foreachBatch(replace).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
+
+
+def read_object_snapshot(spark: SparkSession, snapshot_root: str, object_key: str | None = None) -> DataFrame:
+    """The snapshot after the last object, or after ``object_key``: ``symbol, price,
+    produced_at``."""
+    objects = spark.read.parquet(f"{snapshot_root}/objects")
+    if object_key is not None:
+        objects = objects.where(F.col("object_key") == object_key)
+    last = objects.agg(F.max(F.struct("batch", "landed_at", "object_key")).alias("last")).first()["last"]
+    rows = spark.read.parquet(f"{snapshot_root}/rows")
+    own = (F.col("batch") == last["batch"]) & (F.col("object_key") == last["object_key"]) if last else F.lit(False)
+    return rows.where(own).select("symbol", "price", "produced_at")

@@ -22,7 +22,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.functions.coerce import ntz_literal
-from pricelake.plans.storage import HISTORY_SCHEMA, append_partitioned, exists, read_or_empty
+from pricelake.plans.storage import (
+    HISTORY_SCHEMA,
+    append_partitioned,
+    covers_history,
+    exists,
+    read_or_empty,
+    refresh_table,
+    single_writer,
+)
 from pricelake.plans.tick_load import (
     NO_MESSAGES,
     SUCCESS,
@@ -32,6 +40,8 @@ from pricelake.plans.tick_load import (
     refresh_snapshot,
 )
 from pricelake.sources.queue import queue_paths
+from pricelake.streaming.files import landed_files
+from pricelake.streaming.ticks import RECORD_SCHEMA
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -66,6 +76,7 @@ def run_queue_batch(
     history_path: str,
     snapshot_root: str,
     state_path: str,
+    history_table: str | None = None,
 ) -> None:
     """One load run over a batch of queue messages (see module doc)."""
     check_destinations(spark, history_path, snapshot_root)
@@ -94,15 +105,19 @@ def run_queue_batch(
     )
     clean.write.mode("overwrite").parquet(f"{run_dir}/appended")
     c = observed.get
-    if not exists(spark, f"{run_dir}/_APPENDED"):
-        # A retried run whose earlier attempt appended but died before its
-        # marker finds its own stamp in the history and does not append again.
-        history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
-        done = retried and history.filter(F.col("etl_loading_ts") == ntz_literal(stamp)).limit(1).count() > 0
-        if not done:
-            append_partitioned(spark.read.parquet(f"{run_dir}/appended"), history_path)
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{run_dir}/_APPENDED")
-    refresh_snapshot(spark, history_path, snapshot_root, spark.read.parquet(f"{run_dir}/appended"), stamp)
+    appended = spark.read.parquet(f"{run_dir}/appended")
+    with single_writer(spark, history_path, run_dir):
+        extend = covers_history(spark, snapshot_root, history_path)
+        if not exists(spark, f"{run_dir}/_APPENDED"):
+            # A retried run whose earlier attempt appended but died before its
+            # marker finds its own stamp in the history and does not append again.
+            history = read_or_empty(spark, history_path, HISTORY_SCHEMA)
+            done = retried and history.filter(F.col("etl_loading_ts") == ntz_literal(stamp)).limit(1).count() > 0
+            if not done:
+                append_partitioned(appended, history_path)
+            spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{run_dir}/_APPENDED")
+        refresh_table(spark, history_table)
+        refresh_snapshot(spark, history_path, snapshot_root, appended, stamp, extend)
     status = WARNING if c["s"] == 0 or c["b"] > 0 else SUCCESS
     spark.createDataFrame(
         [(batch_id, status, c["s"], c["b"], c["s"] - c["b"], stats["missing"])], REPORT_SCHEMA
@@ -112,22 +127,22 @@ def run_queue_batch(
 def start_queue_load(
     spark: SparkSession,
     source: str,
-    records: DataFrame,
+    records_path: str,
     history_path: str,
     snapshot_root: str,
     state_path: str,
     checkpoint: str,
     files_per_trigger: int | None = 1,
     available_now: bool = True,
+    history_table: str | None = None,
 ) -> StreamingQuery:
-    """Start the queue-driven load over staged message files under ``source``."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    messages = reader.parquet(source)
+    """Start the queue-driven load over staged message files under ``source``. Each run
+    lists the records under ``records_path`` anew, so it finds objects that landed since."""
+    messages = landed_files(spark, MESSAGE_SCHEMA, files_per_trigger).parquet(source)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        run_queue_batch(spark, batch, records, batch_id, history_path, snapshot_root, state_path)
+        records = spark.read.schema(RECORD_SCHEMA).parquet(records_path)
+        run_queue_batch(spark, batch, records, batch_id, history_path, snapshot_root, state_path, history_table)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")

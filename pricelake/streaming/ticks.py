@@ -3,8 +3,7 @@
 Two queries, each with its own checkpoint:
 
 1. **History.** Stream records, keep one row per ``(shard_id, seq_no)``
-   (copies share their arrival time, so a watermark on arrival bounds the
-   de-duplication state), type them, count bad records per micro-batch with
+   (all keys seen stay in the query's state, so late records count), type them, count bad records per micro-batch with
    ``observe`` and append clean ticks through the Parquet file sink, which
    commits each micro-batch exactly once. The history folder belongs to this
    stream: its ``_spark_metadata`` log is the list of committed files.
@@ -28,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import filed_correctly, from_newest_key, latest_per_symbol, newest_key
 from pricelake.operators.ticks import BAD_PRICE, BAD_TIME, MALFORMED, type_record_rows
-from pricelake.plans.storage import HISTORY_SCHEMA, publish_snapshot
+from pricelake.plans.storage import HISTORY_SCHEMA, next_version, publish_snapshot
+from pricelake.session import new_work_dir
+from pricelake.streaming.files import landed_files
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -46,10 +47,7 @@ COUNT_COLUMNS = ["source_records", "malformed", "bad_price", "bad_time", "append
 
 def read_records(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of staged record files (Parquet) under ``source``."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+    return landed_files(spark, RECORD_SCHEMA, files_per_trigger).parquet(source)
 
 
 def distinct_record_stream(records: DataFrame) -> DataFrame:
@@ -125,14 +123,17 @@ def start_snapshot(
     state = stream.groupBy("symbol").agg(F.max(newest_key()).alias("k"), F.max("etl_loading_ts").alias("etl_loading_ts"))
     stored = filed_correctly(stored_history)
     stored_stamp = stored.agg(F.max("etl_loading_ts")).first()[0]
-    stored_latest = latest_per_symbol(stored.select("symbol", "price", "produced_at")).withColumn(
+    # Ranked once; each micro-batch reads the small result.
+    small = new_work_dir(spark, "stored-latest")
+    latest_per_symbol(stored.select("symbol", "price", "produced_at")).withColumn(
         "etl_loading_ts", ntz_literal(stored_stamp)
-    )
+    ).write.parquet(small)
+    stored_latest = spark.read.parquet(small)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         price, produced = from_newest_key(F.col("k"))
         streamed = batch.select("symbol", price.alias("price"), produced.alias("produced_at"), "etl_loading_ts")
-        publish_snapshot(spark, merge_latest(stored_latest, streamed), snapshot_root, batch_id + 1)
+        publish_snapshot(spark, merge_latest(stored_latest, streamed), snapshot_root, next_version(spark, snapshot_root))
 
     writer = (
         state.writeStream.outputMode("complete")

@@ -4,6 +4,8 @@ and object names below are made up for the tests."""
 import datetime as dt
 import uuid
 
+import pytest
+
 from pricelake.functions import add_timestamp, add_whole_number
 from pricelake.operators import closes, encode, latest, synth
 from pricelake.plans import daily_load, storage, tick_load
@@ -293,3 +295,58 @@ def test_batch_load_report(spark):
     result = daily_load.load_daily_batch(spark, files, target, f"{work}/batch")
     assert tuple(result.reports.first()) == ("success with warning", 9, 3, 2, 4)
     assert spark.read.parquet(target).count() == 6
+
+
+@pytest.mark.parametrize("step", ["append_partitioned", "refresh_table"])
+def test_crashed_daily_run_ends_as_if_it_had_not(spark, monkeypatch, step):
+    work = _work(spark)
+    files = _files(spark, DAILY)
+    for name in ("whole", "crashed"):
+        _stored(spark, f"{work}/{name}")
+    whole = daily_load.load_daily_files(spark, files, f"{work}/whole", f"{work}/run-0")
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(daily_load, step, die)
+        daily_load.load_daily_files(spark, files, f"{work}/crashed", f"{work}/run-1", retried=True)
+    left = storage.single_writer(spark, f"{work}/crashed", f"{work}/run-1")
+    left.__enter__()  # a lock that nobody released
+    with pytest.raises(RuntimeError):
+        daily_load.load_daily_files(spark, files, f"{work}/crashed", f"{work}/run-2")
+    again = daily_load.load_daily_files(spark, files, f"{work}/crashed", f"{work}/run-1", retried=True)
+    assert whole.appended.count() > 0
+    for a, b in [(whole.appended, again.appended), (whole.reports, again.reports),
+                 (spark.read.parquet(f"{work}/whole"), spark.read.parquet(f"{work}/crashed"))]:
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_snapshot_has_the_ticks_of_a_load_that_died_before_it(spark, monkeypatch):
+    work = _work(spark)
+    run = {s: (_message(spark, s, s), _records(spark, s, [f'{{"symbol":"{s}","price":1,"produced_at":"2025-04-26 17:21:05"}}\n'], T0))
+           for s in "ABC"}
+
+    def load(s):
+        return tick_load.load_ticks_from_queue(spark, *run[s], f"{work}/history", f"{work}/latest", f"{work}/run-{s}", T0)
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    load("A")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(tick_load, "refresh_snapshot", die)
+        load("B")
+    assert {r.symbol for r in load("C").snapshot.collect()} == {"A", "B", "C"}
+
+
+def test_each_object_replaces_the_snapshot(spark):
+    from pricelake.streaming import objects
+
+    work = _work(spark)
+    tick = '{"symbol":"%s","price":%d,"produced_at":"2025-04-26 17:21:05"}\n'
+    rows = [("b", T0, tick % ("X", 1) + tick % ("X", 1)), ("a", T0, tick % ("Y", 2)), ("c", T0, "none\n")]
+    spark.createDataFrame(rows, objects.OBJECT_SCHEMA).write.parquet(f"{work}/in")
+    objects.start_object_snapshots(spark, f"{work}/in", f"{work}/latest", f"{work}/checkpoint").awaitTermination()
+    prices = {k: [r.price for r in objects.read_object_snapshot(spark, f"{work}/latest", k).collect()] for k in ("a", "b", "c", None)}
+    assert prices == {"a": [2], "b": [1, 1], "c": [], None: []}
