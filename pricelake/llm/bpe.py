@@ -11,7 +11,7 @@ that table, so ids that split a character join back into its bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -266,15 +266,11 @@ def codec(vocabulary: Vocabulary) -> BpeCodec:
     return BpeCodec(vocabulary)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encodes every whole text. Returns ``key``, ``ids array<int>`` and
-    ``char_starts array<int>``: for each id the index of the character in which it
-    starts, so ids that share a character have equal starts.
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Null and empty texts give empty arrays. Strings that look like special tokens
-    are ordinary text. One row per input row; other columns are not read.
-    """
-    kind = docs.schema[key].dataType.simpleString()
+
+def _encoder(vocabulary: Vocabulary, key: str) -> BatchStep:
+    """Turns batches of keys and texts into keys, ids and character starts."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
@@ -288,15 +284,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
                     names=[key, "ids", "char_starts"])
                 row += len(per_text)
 
-    return docs.select(key, text).mapInArrow(encode, f"`{key}` {kind}, ids array<int>, char_starts array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """Adds the bytes that ``ids`` stand for as binary column ``out``, replacing a
-    column of that name. Null ids give null. Cast ``out`` to string for whole texts;
-    a list that ends inside a character gives the first bytes of that character."""
-    rest = [c for c in encoded.columns if c != out]
-    schema = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in rest)
+def _decoder(vocabulary: Vocabulary, rest: list[str], ids: str, out: str) -> BatchStep:
+    """Adds the bytes of column ``ids`` as column ``out`` to batches of columns ``rest``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
@@ -313,7 +305,29 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out
                     pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(flat))])
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*rest, out])
 
-    return encoded.select(*rest).mapInArrow(decode, f"{schema}, `{out}` binary")
+    return decode
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encodes every whole text. Returns ``key``, ``ids array<int>`` and
+    ``char_starts array<int>``: for each id the index of the character in which it
+    starts, so ids that share a character have equal starts.
+
+    Null and empty texts give empty arrays. Strings that look like special tokens
+    are ordinary text. One row per input row; other columns are not read.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(
+        _encoder(vocabulary, key), f"`{key}` {kind}, ids array<int>, char_starts array<int>")
+
+
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """Adds the bytes that ``ids`` stand for as binary column ``out``, replacing a
+    column of that name. Null ids give null. Cast ``out`` to string for whole texts;
+    a list that ends inside a character gives the first bytes of that character."""
+    rest = [c for c in encoded.columns if c != out]
+    schema = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in rest)
+    return encoded.select(*rest).mapInArrow(_decoder(vocabulary, rest, ids, out), f"{schema}, `{out}` binary")
 
 
 def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -321,12 +335,16 @@ def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoder's output can be compared with: ``n_tokens``, ``ids_sha256`` over the
     decimal ids joined by commas, ``decoded_sha256`` over the decoded bytes, and
     ``last_token_start``, the character in which the last id starts."""
-    encoded = encode_texts(docs, vocabulary).select(
-        "doc_id", "ids", F.try_element_at("char_starts", F.lit(-1)).alias("last_token_start"))
-    return decode_ids(encoded, vocabulary).select(
+    encode, decode = _encoder(vocabulary, "doc_id"), _decoder(vocabulary, ["doc_id", "ids", "char_starts"], "ids", "decoded")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Both steps run in one Python worker, which holds one codec and sends the ids once.
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode(encode(batches)),
+        f"doc_id {kind}, ids array<int>, char_starts array<int>, decoded binary",
+    ).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "last_token_start",
+        F.try_element_at("char_starts", F.lit(-1)).alias("last_token_start"),
     )
