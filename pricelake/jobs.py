@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import closes, incremental, latest, quality, reports, synth, ticks
 from pricelake.operators.encode import wire_records
-from pricelake.plans import daily_load, exports, storage, tick_load
+from pricelake.plans import daily_load, exports, load_log, storage, tick_load
 from pricelake.session import new_work_dir
 from pricelake.sources import daily_files as daily_src
 from pricelake.sources import queue as queue_src
@@ -72,8 +72,9 @@ def _history_table(work: str) -> str:
 def _latest_table(spark: SparkSession, work: str) -> str:
     """The latest prices as SQL table ``latest_prices`` beside the other two."""
     name, root = f"{_database(work)}.latest_prices", f"{work}/latest_prices"
-    storage.publish_snapshot(spark, latest.latest_prices(spark.table(_history_table(work)), LOAD_TS), root, 1)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{storage.current_snapshot_path(spark, root)}'")
+    if storage.current_snapshot_path(spark, root) is None:
+        storage.publish_snapshot(spark, latest.latest_prices(spark.table(_history_table(work)), LOAD_TS), root, 1)
+    storage.register_snapshot(spark, name, root)
     return name
 
 
@@ -306,6 +307,50 @@ def tick_direct_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report.drop("landed_at")
 
 
+def missed_object_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged objects that no notification announced, loaded into a copy of the history:
+    the report of each."""
+    work = new_work_dir(spark, "missed-objects")
+    history = _copy_history(spark, data_dir, work)
+    messages, records = _t(spark, data_dir, "queue_messages"), _t(spark, data_dir, "tick_records")
+    return tick_load.load_missed_objects(
+        spark, messages, records, history, f"{work}/latest_prices", f"{work}/staged", _history_table(work)
+    ).report
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a daily load, a direct tick load and a queued tick load, each on its own
+    copy of the stored tables."""
+    log = f"{new_work_dir(spark, 'load-log')}/load_history"
+    load_log.log_load(spark, log, "daily_close_load", lambda: daily_load_reports(spark, data_dir), "file_name")
+    load_log.log_load(spark, log, "tick_direct_load", lambda: tick_direct_load(spark, data_dir), "object_key")
+    load_log.log_load(spark, log, "tick_file_load", lambda: tick_load_reports(spark, data_dir))
+    return spark.read.parquet(log)
+
+
+def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that is staged loaded into copies of the close and tick tables, and the snapshot
+    rebuilt; rows before, added and after as SQL users of the three tables see them."""
+    work = new_work_dir(spark, "refresh")
+    target, history = _copy_closes(spark, data_dir, work), _copy_history(spark, data_dir, work)
+    closes_added = daily_load.load_daily_files(
+        spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-closes", _close_table(work)
+    ).appended
+    ticks_added = tick_load.load_ticks_from_queue(
+        spark, _t(spark, data_dir, "queue_messages"), _t(spark, data_dir, "tick_records"),
+        history, f"{work}/latest_prices", f"{work}/staged-ticks", LOAD_TS, _history_table(work),
+    ).appended
+    before = _t(spark, data_dir, "stream_prices_history")
+    latest_rows = spark.table(_latest_table(spark, work)).withColumn("p_year", F.lit(None).cast("int"))
+    tables = {
+        "price_by_date": (_t(spark, data_dir, "price_by_date"), closes_added, spark.table(_close_table(work))),
+        "stream_prices_history": (before, before.limit(0) if ticks_added is None else ticks_added, spark.table(_history_table(work))),
+        "latest_prices": (latest_rows.limit(0), latest_rows, latest_rows),
+    }
+    counts = [exports.rows_per_year(*t).select(F.lit(name).alias("table_name"), "*") for name, t in tables.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tick destinations checked before a load: history stored, no snapshot yet."""
     work = new_work_dir(spark, "preflight")

@@ -112,13 +112,9 @@ def publish_batches(spark: SparkSession, batches: DataFrame, stream_path: str) -
 
 def rows_per_year(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
     """``p_year, rows_before, rows_added, rows_after`` over every year present."""
-    b = before.groupBy("p_year").agg(F.count("*").alias("rows_before"))
-    a = added.groupBy("p_year").agg(F.count("*").alias("rows_added"))
-    c = after.groupBy("p_year").agg(F.count("*").alias("rows_after"))
-    j = b.join(a, "p_year", "full").join(c, "p_year", "full")
-    return j.select(
-        F.col("p_year").cast("int").alias("p_year"),
-        F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-        F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
-        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
+    tables = {"rows_before": before, "rows_added": added, "rows_after": after}
+    parts = [rows.groupBy("p_year").count().withColumn("part", F.lit(name)) for name, rows in tables.items()]
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(F.col("p_year").cast("int").alias("p_year"))
+    return counts.agg(
+        *(F.coalesce(F.sum(F.when(F.col("part") == name, F.col("count"))), F.lit(0)).alias(name) for name in tables)
     )

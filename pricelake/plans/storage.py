@@ -7,6 +7,7 @@ import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLOSE_SCHEMA = T.StructType(
@@ -61,6 +62,22 @@ def append_partitioned(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "p_year").write.mode("append").partitionBy("p_year").parquet(path)
 
 
+def append_once(spark: SparkSession, rows: DataFrame, path: str, run_dir: str) -> None:
+    """:func:`append_partitioned` for a run that may be retried after a crash. The run
+    leaves a note in ``run_dir`` before it appends; a retry looks for its rows in the
+    files written since, and appends only if there are none."""
+    fs, note = _fs(spark, f"{run_dir}/_appending")
+    if fs.exists(note):
+        since = F.timestamp_millis(F.lit(fs.getFileStatus(note).getModificationTime()))
+        if exists(spark, path):
+            newer = spark.read.schema(rows.schema).parquet(path).where(F.col("_metadata.file_modification_time") >= since)
+            if not newer.select(*rows.columns).intersect(rows).isEmpty():
+                return
+    else:
+        fs.create(note, False).close()
+    append_partitioned(rows, path)
+
+
 @contextlib.contextmanager
 def single_writer(spark: SparkSession, target: str, run: str = ""):
     """Exclusive writer lock on a target table: a lock file created atomically
@@ -107,6 +124,12 @@ def register_partitioned(spark: SparkSession, name: str, path: str, schema: T.St
     return qualified
 
 
+def register_snapshot(spark: SparkSession, name: str, root: str) -> None:
+    """Points SQL table ``name`` at the newest complete snapshot version."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{current_snapshot_path(spark, root)}'")
+
+
 # --- versioned snapshot -------------------------------------------------------
 
 VERSION_PREFIX = "v="

@@ -31,7 +31,7 @@ from pricelake.plans.storage import (
     refresh_table,
     single_writer,
 )
-from pricelake.sources.queue import queue_paths
+from pricelake.sources.queue import queue_paths, unannounced_objects
 from pricelake.sources.tick_records import object_landing, scan_tick_objects
 
 SUCCESS = "success"
@@ -154,15 +154,13 @@ def load_ticks_from_queue(
     return TickLoadResult(snapshot=read_snapshot(spark, snapshot_root), report=report, appended=appended)
 
 
-def object_runs(records: DataFrame, typed: DataFrame | None = None) -> DataFrame:
-    """Per staged object, in landing order: ``object_key, landed_at,
-    source_rows, bad_rows, records_appended, status``."""
-    typed = typed if typed is not None else typed_scan(scan_tick_objects(records))
+def object_runs(landing: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per staged object: ``object_key, landed_at, status, source_rows, bad_rows,
+    records_appended``, from its landing time and typed rows."""
     per = typed.groupBy("object_key").agg(
         F.count("*").alias("source_rows"), F.count_if("bad").alias("bad_rows")
     )
-    land = object_landing(records)
-    j = land.join(per, "object_key", "left").fillna(0, ["source_rows", "bad_rows"])
+    j = landing.join(per, "object_key", "left").fillna(0, ["source_rows", "bad_rows"])
     status = F.when((F.col("bad_rows") == 0) & (F.col("source_rows") > 0), F.lit(SUCCESS)).otherwise(F.lit(WARNING))
     return j.select(
         "object_key",
@@ -174,6 +172,18 @@ def object_runs(records: DataFrame, typed: DataFrame | None = None) -> DataFrame
     )
 
 
+def landed_ticks(typed: DataFrame, landing: DataFrame) -> DataFrame:
+    """Clean history rows of typed objects, each stamped with its object's landing time."""
+    return typed.filter(~F.col("bad")).join(landing, "object_key").select(
+        "object_key",
+        "symbol",
+        F.col("whole_price").alias("price"),
+        F.col("ts").alias("produced_at"),
+        F.col("landed_at").alias("etl_loading_ts"),
+        F.year("ts").cast("int").alias("p_year"),
+    )
+
+
 def load_objects_on_landing(
     spark: SparkSession,
     records: DataFrame,
@@ -197,13 +207,7 @@ def load_objects_on_landing(
     ).parquet(f"{staging_path}/typed")
     typed = spark.read.parquet(f"{staging_path}/typed")
     landing = object_landing(records)
-    clean = typed.filter(~F.col("bad")).join(landing, "object_key").select(
-        "symbol",
-        F.col("whole_price").alias("price"),
-        F.col("ts").alias("produced_at"),
-        F.col("landed_at").alias("etl_loading_ts"),
-        F.year("ts").cast("int").alias("p_year"),
-    )
+    clean = landed_ticks(typed, landing).drop("object_key")
     last_stamp = landing.agg(F.max("landed_at")).first()[0]
     with single_writer(spark, history_path):
         clean.write.mode("errorifexists").parquet(f"{staging_path}/appended")
@@ -213,7 +217,25 @@ def load_objects_on_landing(
         refresh_table(spark, history_table)
         refresh_snapshot(spark, history_path, snapshot_root, appended, last_stamp, extend)
     return TickLoadResult(
-        snapshot=read_snapshot(spark, snapshot_root), report=object_runs(records, typed), appended=appended
+        snapshot=read_snapshot(spark, snapshot_root), report=object_runs(landing, typed), appended=appended
+    )
+
+
+def load_missed_objects(
+    spark: SparkSession,
+    messages: DataFrame,
+    records: DataFrame,
+    history_path: str,
+    snapshot_root: str,
+    staging_path: str,
+    history_table: str | None = None,
+) -> TickLoadResult:
+    """Loads the staged objects that no readable notification announced, each as its own
+    run, by :func:`load_objects_on_landing`. If there are none, history stays as it is."""
+    unannounced_objects(messages, records).write.mode("errorifexists").parquet(f"{staging_path}/missed")
+    missed = spark.read.parquet(f"{staging_path}/missed")
+    return load_objects_on_landing(
+        spark, records.join(missed, "object_key", "left_semi"), history_path, snapshot_root, staging_path, history_table
     )
 
 
@@ -222,6 +244,8 @@ __all__ = [
     "TickLoadResult",
     "load_ticks_from_queue",
     "check_destinations",
+    "landed_ticks",
+    "load_missed_objects",
     "load_objects_on_landing",
     "refresh_snapshot",
     "object_runs",

@@ -70,6 +70,12 @@ def queue_paths(messages: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def unannounced_objects(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """``object_key`` of the staged objects that no readable notification names."""
+    staged = records.filter(F.col("object_key").isNotNull()).select("object_key").distinct()
+    return staged.join(notification_paths(messages).select("object_key").distinct(), "object_key", "left_anti")
+
+
 # Messages delivered more than once, with their highest receive count.
 REDELIVERED_MESSAGES_SQL = """
 SELECT message_id, count(*) AS deliveries, max(receive_count) AS max_receive_count,

@@ -1,11 +1,10 @@
 """Streaming tick load: records → year-partitioned history → latest prices.
 
-Two queries, each with its own checkpoint:
+Three queries, each with its own checkpoint:
 
 1. **History.** Stream records, keep one row per ``(shard_id, seq_no)``
-   (all keys seen stay in the query's state, so late records count), type them, count bad records per micro-batch with
-   ``observe`` and append clean ticks through the Parquet file sink, which
-   commits each micro-batch exactly once. The history folder belongs to this
+   (all keys seen stay in the query's state, so late records count), type them and append clean ticks through the Parquet
+   file sink, which commits each micro-batch exactly once. The history folder belongs to this
    stream: its ``_spark_metadata`` log is the list of committed files.
 2. **Snapshot.** Stream the committed history back, keep the newest
    ``(produced_at, price)`` per symbol as streaming state (one packed ordering
@@ -13,16 +12,16 @@ Two queries, each with its own checkpoint:
    with the latest prices of the stored history as a complete new snapshot
    version. A late tick can never displace a newer price, and the result does
    not depend on arrival order or on micro-batch boundaries.
+3. **Counts.** Stream records and store, per micro-batch, how many were read, were
+   bad and why, and became ticks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import filed_correctly, from_newest_key, latest_per_symbol, newest_key
@@ -41,7 +40,6 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("object_key", T.StringType()),
     ]
 )
-COUNTS_NAME = "tick_counts"
 COUNT_COLUMNS = ["source_records", "malformed", "bad_price", "bad_time", "appended"]
 
 
@@ -59,18 +57,10 @@ def distinct_record_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["shard_id", "seq_no"])
 
 
-def counted_history_rows(records: DataFrame) -> DataFrame:
-    """Typed, counted clean ticks as history rows stamped per micro-batch."""
+def history_rows(records: DataFrame) -> DataFrame:
+    """Typed clean ticks as history rows stamped per micro-batch."""
     typed = type_record_rows(records.select("shard_id", "seq_no", "data"))
-    counted = typed.observe(
-        COUNTS_NAME,
-        F.count(F.lit(1)).alias("source_records"),
-        F.count_if(F.col("reason") == MALFORMED).alias("malformed"),
-        F.count_if(F.col("reason") == BAD_PRICE).alias("bad_price"),
-        F.count_if(F.col("reason") == BAD_TIME).alias("bad_time"),
-        F.count_if(F.col("reason").isNull()).alias("appended"),
-    )
-    return counted.filter(F.col("reason").isNull()).select(
+    return typed.filter(F.col("reason").isNull()).select(
         "symbol",
         "price",
         "produced_at",
@@ -88,7 +78,7 @@ def start_history(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the history query (see module doc)."""
-    rows = counted_history_rows(distinct_record_stream(read_records(spark, source, files_per_trigger)))
+    rows = history_rows(distinct_record_stream(read_records(spark, source, files_per_trigger)))
     writer = (
         rows.writeStream.format("parquet")
         .partitionBy("p_year")
@@ -144,25 +134,34 @@ def start_snapshot(
     return writer.start()
 
 
-@dataclass
-class CountCollector(StreamingQueryListener):
-    """Collects the per-micro-batch bad-record counts reported by ``observe``."""
-
-    batches: list[dict] = field(default_factory=list)
-
-    def onQueryStarted(self, event) -> None:
-        pass
+def start_counts(
+    spark: SparkSession,
+    source: str,
+    counts_path: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the count query: per micro-batch, how many records were new, how many were
+    bad and why, and how many ticks the history takes. Each micro-batch writes its counts
+    under its own number, so a retry replaces them and a restart keeps the earlier ones."""
+    records = distinct_record_stream(read_records(spark, source, files_per_trigger))
+    typed = type_record_rows(records.select("shard_id", "seq_no", "data"))
 
-    def onQueryProgress(self, event) -> None:
-        row = event.progress.observedMetrics.get(COUNTS_NAME)
-        if row is not None:
-            self.batches.append({"batch_id": event.progress.batchId, **row.asDict()})
+    def count(batch: DataFrame, batch_id: int) -> None:
+        reasons = {"malformed": MALFORMED, "bad_price": BAD_PRICE, "bad_time": BAD_TIME}
+        batch.agg(
+            F.count(F.lit(1)).alias("source_records"),
+            *(F.count_if(F.col("reason") == reason).alias(name) for name, reason in reasons.items()),
+            F.count_if(F.col("reason").isNull()).alias("appended"),
+        ).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
 
-    def onQueryIdle(self, event) -> None:
-        pass
+    writer = typed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
-    def onQueryTerminated(self, event) -> None:
-        pass
 
-    def totals(self) -> dict:
-        return {c: sum(int(b[c] or 0) for b in self.batches) for c in COUNT_COLUMNS}
+def total_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts of all micro-batches so far, added up."""
+    counts = spark.read.parquet(counts_path)
+    return counts.agg(*(F.sum(c).alias(c) for c in COUNT_COLUMNS))
