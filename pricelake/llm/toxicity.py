@@ -100,7 +100,7 @@ def _lexicon(sample: DataFrame, work: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_chunks(batch.column(0), 4 << 20):
+            for row, data, offsets in text_chunks(batch.column(0), 1 << 20):
                 pairs = [np.stack([of.astype(np.uint64), h]) for of, h in _entries(data, offsets)]
                 of, h = np.unique(np.concatenate(pairs, axis=1), axis=1) if data.size else np.zeros((2, 0), np.uint64)
                 bad = toxic[row + of.astype(np.int64)] == 1
