@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.llm import minhash
 from pricelake.llm.bytetext import ByteHasher, text_chunks
 from pricelake.session import new_work_dir
 
@@ -150,51 +151,61 @@ def label_posteriors(votes: np.ndarray, share: float, rounds: int = 30) -> np.nd
     n = len(votes)
     silent = ~votes.any(axis=1)
     belief = np.where(silent, share * 0.1, 0.9)
+    votes = votes.astype(np.float32, copy=False)
     weight = np.ones(votes.shape[1])
     for turn in range(rounds):
-        speaks_toxic = (belief @ votes + 0.1) / (belief.sum() + 1)
-        speaks_clean = ((1 - belief) @ votes + 0.01) / ((1 - belief).sum() + 1)
+        classes = np.stack([belief, 1 - belief])
+        spoken = (classes.astype(np.float32) @ votes).astype(float)
+        speaks_toxic = (spoken[0] + 0.1) / (belief.sum() + 1)
+        speaks_clean = (spoken[1] + 0.01) / ((1 - belief).sum() + 1)
         if turn == 5 and votes.shape[1] > 1:
             # What voters share beyond their class: each group of k alike voters counts once, not k times.
-            left = (votes - np.outer(belief, speaks_toxic) - np.outer(1 - belief, speaks_clean)).astype(np.float32)
-            spread = np.sqrt((left * left).sum(axis=0)) + 1e-6
-            alike = (left.T @ left) / np.outer(spread, spread)
+            # The products of what is left over, multiplied out so that no second matrix of all votes is made.
+            expected = np.stack([speaks_toxic, speaks_clean])
+            cross = spoken.T @ expected
+            left = (votes.T @ votes).astype(float) - cross - cross.T + expected.T @ (classes @ classes.T) @ expected
+            spread = np.sqrt(np.maximum(np.diag(left), 0)) + 1e-6
+            alike = left / np.outer(spread, spread)
             weight = 1 / np.maximum(1, np.where(alike > 0.5, alike, 0).sum(axis=1))
         # A voter that abstains says nothing; that all abstain counts as one more vote.
         hush = np.log((belief[silent].sum() + 0.01) / (belief.sum() + 1)) - np.log(
             ((1 - belief[silent]).sum() + 0.1) / ((1 - belief).sum() + 1))
-        logit = np.log(share / (1 - share)) + votes @ (weight * np.log(speaks_toxic / speaks_clean)) + np.where(silent, hush, 0)
+        logit = np.log(share / (1 - share)) + votes @ (weight * np.log(speaks_toxic / speaks_clean)).astype(np.float32) + np.where(silent, hush, 0)
         belief = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return belief if n else np.zeros(0)
 
 
 def _linear(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    w = np.zeros(x.shape[1])
-    penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-3)
+    w = np.zeros(x.shape[1] + 1)
+    penalty = np.append(np.full(x.shape[1], ridge), 1e-3)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-6)
-        w = w - np.linalg.solve(curve, x.T @ (p - y) + penalty * w)
+        curve, slope = np.diag(penalty + 1e-6), penalty * w
+        for row in range(0, len(x), 4096):
+            part = np.column_stack([x[row:row + 4096], np.ones(len(x[row:row + 4096]))])
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            curve += (part * (p * (1 - p))[:, None]).T @ part
+            slope += part.T @ (p - y[row:row + 4096])
+        w = w - np.linalg.solve(curve, slope)
     return w[:-1], float(w[-1])
 
 
 def learn_toxicity(labelled: DataFrame, sample: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learns from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are left out).
+    """Learns from rows with ``doc_id`` (an integer), ``text`` and ``toxic`` (0 or 1; others are left out).
 
-    Takes at most ``sample`` rows, spread by a hash of the id. Near copies count once
-    for the lexicon. Without a toxic and a clean row every score is 0.
+    Takes at most ``sample`` rows, spread by a hash of the id. Of near copies, which share
+    80 % of their runs of five words, the one with the smallest id counts. Without a toxic
+    and a clean row every score is 0.
     """
     rows = labelled.where("toxic IN (0, 1) AND text IS NOT NULL")
     every = max(1, -(-rows.count() // sample))
-    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text", F.col("toxic").cast("int").alias("toxic"))
-    # Copies mostly share their smallest word hash, so one of them stands for all.
-    words = F.split(F.lower("text"), r"\s+")
-    distinct = rows.withColumn("least", F.array_min(F.transform(words, lambda w: F.xxhash64(w)))).dropDuplicates(["least"])
-    work = new_work_dir(labelled.sparkSession, "toxicity")
-    distinct.select("text", "toxic").write.parquet(f"{work}/sample")
-    distinct = labelled.sparkSession.read.parquet(f"{work}/sample")
+    spark, work = labelled.sparkSession, new_work_dir(labelled.sparkSession, "toxicity")
+    (rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+     .select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).write.parquet(f"{work}/rows"))
+    rows = spark.read.parquet(f"{work}/rows")
+    copies = minhash.near_duplicates(spark, rows, words=5, percent=80).where(~F.col("kept")).select("doc_id")
+    rows.join(copies, "doc_id", "left_anti").select("text", "toxic").write.parquet(f"{work}/sample")
+    distinct = spark.read.parquet(f"{work}/sample")
     entries = _lexicon(distinct, work)
     voters = len(entries) + len(PATTERNS)
 
