@@ -1,6 +1,7 @@
 """Document fingerprints: invertible Bloom lookup sketches of a text's passages.
 
-A passage is a line, cut after sentence ends. Its digest is added to one cell in each
+A passage is a line, cut after sentence ends and, where it is long, at places that the
+bytes around them decide, so an edit changes only the passages near it. Its digest is added to one cell in each
 of three tables; a cell keeps a count and the exclusive or of its digests. Two sketches
 subtract cell by cell, which cancels all common passages; cells left with a single
 digest give it away, and removing it frees others, until the differing digests are
@@ -27,6 +28,10 @@ _hasher = ByteHasher(23)
 #: Listing takes some twenty rounds. A mix of digests that passes for one could go in and
 #: out forever; then the sketch counts as stalled.
 _LIST_ROUNDS = 200
+#: Bytes on either side that decide on a cut inside a passage, and from its start to the first such cut.
+REACH, FIRST_CUT = 32, 64
+#: Bytes of a passage at most; only text that repeats itself gets there.
+LONGEST = 1024
 
 
 def _keys(raw: np.ndarray) -> np.ndarray:
@@ -35,6 +40,33 @@ def _keys(raw: np.ndarray) -> np.ndarray:
     return high | (mix64(high) & _CHECK)
 
 
+def _inner_cuts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Cuts inside passages: places whose four bytes before hash lower than at all others in reach."""
+    long = ends - starts > FIRST_CUT
+    starts, ends = starts[long], ends[long]
+    if not len(starts):
+        return starts
+    size = ends - starts
+    first = np.cumsum(size) - size
+    low = data[ragged_index(starts, size)].astype(np.uint32)
+    word = low.copy()
+    for k in (1, 2, 3):
+        word[k:] |= low[:-k] << np.uint32(8 * k)
+    word = (word ^ (word >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    word = (word ^ (word >> np.uint32(12))) * np.uint32(0x297A2D39)
+    word ^= word >> np.uint32(15)
+    least, reach = word, 1  # the least of so many places from each on
+    while reach < REACH:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    at = np.arange(REACH, len(word) - REACH)
+    at = at[(word[at] < least[at - REACH]) & (word[at] < least[at + 1])]
+    of = np.searchsorted(first, at, "right") - 1
+    inside = at - first[of]
+    near = (inside >= FIRST_CUT - 1) & (inside < size[of] - REACH)
+    return starts[of[near]] + inside[near] + 1
+
+
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text number and digest of every passage. A repeated passage gets a new digest
     each time, so repeats count. Empty lines are no passages."""
@@ -45,6 +77,12 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         sentence = np.isin(data[:-1], [0x2E, 0x21, 0x3F]) & (data[1:] == 0x20)
         last[:-1] |= sentence
     ends = np.unique(np.concatenate([np.flatnonzero(last) + 1, offsets[1:]]))
+    ends = ends[ends > 0]
+    if n:
+        ends = np.union1d(ends, _inner_cuts(data, np.concatenate([[0], ends[:-1]]), ends))
+        starts = np.concatenate([[0], ends[:-1]])
+        more = (ends - starts - 1) // LONGEST
+        ends = np.union1d(ends, np.repeat(starts, more) + LONGEST * ragged_index(np.ones(len(more), np.int64), more))
     starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
     keep = (ends > starts) & ~((ends - starts == 1) & (data[starts.clip(max=max(n - 1, 0))] == 0x0A)) if n else np.zeros(len(ends), bool)
     starts, ends = starts[keep], ends[keep]

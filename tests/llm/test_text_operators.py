@@ -154,6 +154,16 @@ def test_fingerprints_compare_exactly(spark):
     assert len({r.x for r in got}) == len({r.a or "" for r in got})
 
 
+def test_an_edit_changes_only_the_passages_near_it():
+    rng = random.Random(4)
+    words = [f"w{rng.randint(0, 9999)}" for _ in range(3000)]
+    for text in (" ".join(words), "".join(words), "日本語" * 3000, "x" * 9000):
+        cut = len(text) * 2 // 3
+        texts = [text.encode(), (text[:cut] + text[:cut - 1:-1]).encode(), b"new " + text.encode()]
+        made = [sketches.sketch(*sketches.passages(np.frombuffer(t, np.uint8), np.array([0, len(t)])), 1) for t in texts]
+        assert sketches.likenesses(made[0], made[1])[0] > 0.5 and sketches.likenesses(made[0], made[2])[0] > 0.5
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(3)
     want = {}
