@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import bpe, embeddings, minhash, packing, pii, sharding, toxicity
+from pricelake.llm import bpe, embeddings, filter_audit, lines, minhash, packing, pii, sharding, toxicity
 
 SHARDS = 24
 
@@ -77,3 +77,16 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds personal data in all documents."""
     docs = _table(spark, data_dir, "documents")
     return pii.span_digests(pii.find_personal_data(docs, pii.learn_personal_data(docs)))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drops lines that five or more documents share from all but one of them, and returns a
+    digest of what is left of each document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    clean = lines.drop_lines(docs, lines.repeated_lines(docs))
+    return clean.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def audit_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_audit.audit_filters(filter_audit.text_failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
