@@ -21,16 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from pricelake.llm.bytetext import ByteHasher, list_array, ragged_take, text_chunks
+from pricelake.llm.bytetext import byte_hasher, list_array, ragged_take, text_chunks
 
 #: Splits off English contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACE, _LETTER, _NUMBER, _OTHER = 0, 1, 2, 3
-#: Longer matches are rare and skip the cache.
-_LONG_WORD = 64
 #: A worker forgets its cache beyond this many distinct matches.
-_CACHE_WORDS = 1_500_000
+_CACHE_WORDS = 250_000
 
 
 @lru_cache(1)
@@ -170,7 +168,6 @@ class BpeCodec:
         self.tokenizer.encode_special_tokens = True
         starts = np.frombuffer(vocabulary.class_starts, np.int32)
         self.classes = np.repeat(np.frombuffer(vocabulary.class_kinds, np.uint8), np.diff(starts, append=0x110000))
-        self.hasher = ByteHasher()
         self.words = _Words()
         back = {c: b for b, c in byte_characters().items()}
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -193,7 +190,7 @@ class BpeCodec:
         for _, data, offsets in text_chunks(column):
             start, _ = split_starts(data, offsets, self.classes)
             end = np.append(start[1:], len(data))
-            keys = self.hasher.ranges(self.hasher.running(data), start, end)
+            [keys] = byte_hasher().hash_ranges(data, (start, end))
             slot = self.words.find(keys)
             new = np.flatnonzero(slot < 0)
             if len(new):

@@ -3,17 +3,18 @@
 An Arrow string column is one byte buffer plus offsets, so numpy can look at
 all texts of a batch at once. :func:`text_chunks` cuts a column into chunks of
 bounded size, :class:`ByteHasher` gives 64-bit hashes of any byte ranges of a
-chunk from one running sum, and :func:`ragged_take` gathers many short slices.
+chunk from running sums, and :func:`ragged_take` gathers many short slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _U64 = np.uint64
 
 
@@ -47,37 +48,71 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
+_PRIME = _U64(2**31 - 1)
+
+
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Replaces ``x`` by a smaller number of the same residue modulo 2**31 - 1: below 2**33, or
+    below 2**32 when ``x`` was below 2**62."""
+    high = x >> _U64(31)
+    x &= _PRIME
+    x += high
+    return x
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo 2**31 - 1 for i below ``n``."""
+    out = np.ones(n, np.uint64)
+    k = 1
+    while k < n:
+        out[k:2 * k] = out[:min(k, n - k)] * _U64(pow(base, k, int(_PRIME))) % _PRIME
+        k *= 2
+    return out
+
+
 class ByteHasher:
-    """Hashes of byte ranges that depend on the bytes alone, not on their place."""
+    """Hashes of byte ranges that depend on the bytes alone, not on their place.
+
+    A range's bytes are the digits of two numbers with different secret bases, taken modulo a
+    prime. Two different ranges of ``n`` bytes share both with a chance of ``(n / 2**31) ** 2``."""
 
     def __init__(self, seed: int = 7):
         rng = np.random.Generator(np.random.PCG64(seed))
-        self._byte = rng.integers(1, 1 << 63, 256, dtype=np.uint64)
-        self._base = int(rng.integers(1 << 40, 1 << 62)) * 8 + 5
-        self._powers = self._inverse = np.ones(1, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        if len(self._powers) < n:
-            size = max(n, CHUNK_BYTES + (1 << 16))
-            tables = []
-            for base in (self._base, pow(self._base, -1, 1 << 64)):
-                powers = np.full(size, base, np.uint64)
-                powers[0] = 1
-                tables.append(np.multiply.accumulate(powers))
-            self._powers, self._inverse = tables
-
-    def running(self, data: np.ndarray) -> np.ndarray:
-        """The running sum that :meth:`ranges` reads; one entry more than bytes."""
-        self._grow(len(data) + 1)
-        out = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self._byte[data] * self._powers[:len(data)], out=out[1:])
+        self._byte = rng.integers(1, int(_PRIME), (2, 256), dtype=np.uint64)
+        self._bases = [int(b) for b in rng.integers(1 << 20, int(_PRIME) - 1, 2)]
+        self._kept = self._make(CHUNK_BYTES + (1 << 12))
+
+    def _make(self, n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        inverse = [pow(b, -1, int(_PRIME)) for b in self._bases]
+        return [_powers(b, n) for b in self._bases], [_powers(b, n) for b in inverse]
+
+    def _tables(self, n: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Powers and inverse powers. Those for a very long text aren't kept."""
+        return self._kept if n <= len(self._kept[0][0]) else self._make(n)
+
+    def hash_ranges(self, data: np.ndarray, *ranges: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """A 64-bit hash, never 0, of each range ``[start, end)`` of ``data``, for each pair of
+        arrays ``start, end``."""
+        powers, inverse = self._tables(len(data) + 1)
+        residues: list[list[np.ndarray]] = [[] for _ in ranges]
+        running = np.zeros(len(data) + 1, np.uint64)
+        for byte, power, back in zip(self._byte, powers, inverse):
+            digits = byte[data]
+            digits *= power[:len(data)]
+            np.cumsum(_fold(digits), out=running[1:])
+            for (start, end), found in zip(ranges, residues):
+                found.append(_fold(_fold(running[end] - running[start])) * back[start] % _PRIME)
+        out = []
+        for (start, end), (one, two) in zip(ranges, residues):
+            h = mix64(mix64(one << _U64(31) | two) + (end - start).astype(np.uint64) * _U64(0x9E3779B97F4A7C15))
+            out.append(np.where(h == 0, _U64(1), h))
         return out
 
-    def ranges(self, running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A 64-bit hash, never 0, of each range ``[start, end)``."""
-        raw = (running[end] - running[start]) * self._inverse[start]
-        h = mix64(raw + (end - start).astype(np.uint64) * _U64(0x9E3779B97F4A7C15))
-        return np.where(h == 0, _U64(1), h)
+
+@lru_cache(1)
+def byte_hasher() -> ByteHasher:
+    """The hasher that all steps in a Python worker share."""
+    return ByteHasher()
 
 
 def ragged_index(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

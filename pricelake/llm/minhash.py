@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.bytetext import ByteHasher, list_array, mix64, ragged_take, text_chunks
+from pricelake.llm.bytetext import byte_hasher, list_array, mix64, ragged_take, text_chunks
 from pricelake.llm.components import connected_components, whole_groups
 from pricelake.session import new_work_dir
 
@@ -37,7 +37,7 @@ _EMPTY = _U64(2**64 - 1)
 
 
 @lru_cache(1)
-def _tables() -> tuple[ByteHasher, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     rng = np.random.Generator(np.random.PCG64(11))
     orders = np.argsort(rng.random((4096, SLOTS)), axis=1).astype(np.uint8)  # the order of visits, by shingle hash
     odd = rng.integers(1, 1 << 63, 64, dtype=np.uint64) * _U64(2) + _U64(1)
@@ -45,7 +45,7 @@ def _tables() -> tuple[ByteHasher, np.ndarray, np.ndarray, np.ndarray, np.ndarra
     lower[65:91] += 32
     space = np.zeros(256, bool)
     space[[0x20, *range(0x09, 0x0E)]] = True
-    return ByteHasher(), np.ascontiguousarray(orders.T), odd, lower, space
+    return np.ascontiguousarray(orders.T), odd, lower, space
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +53,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
 
     Words end at ASCII white space; A-Z count as a-z. A text with fewer words than a
     shingle has one shingle, all its words; one without words has none."""
-    hasher, _, odd, lower, space = _tables()
+    _, odd, lower, space = _tables()
     data = lower[data]
     gap = np.ones(len(data) + 1, bool)
     gap[1:] = space[data]  # gap[i]: byte i-1 ends a word
@@ -66,7 +66,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     stop[starts_at] = True
     ends = np.flatnonzero(stop)
     end = ends[np.searchsorted(ends, start, "right")]
-    h = hasher.ranges(hasher.running(data), start, end)
+    [h] = byte_hasher().hash_ranges(data, (start, end))
     per_text = np.diff(np.searchsorted(start, offsets))
     first = np.cumsum(per_text) - per_text
     shingle = np.zeros(len(h), np.uint64)
@@ -87,7 +87,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
 
 def super_minhash(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The signature, one row of :data:`SLOTS` ranks, of each set."""
-    _, orders, _, _, _ = _tables()
+    orders = _tables()[0]
     flat = np.full(len(count) * SLOTS, _EMPTY)
     signature = flat.reshape(-1, SLOTS)
     of = np.repeat(np.arange(len(count)), count)
@@ -110,9 +110,9 @@ def sign_documents(docs: DataFrame, words: int) -> DataFrame:
     set) and ``bands``, hashes of the signature's bands; no bands for an empty set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odd = _tables()[2]
+        odd = _tables()[1]
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1), 2 << 20):
+            for row, data, offsets in text_chunks(batch.column(1), 1 << 20):
                 shingles, count = shingle_sets(data, offsets, words)
                 before = np.concatenate([[0], np.cumsum(count)])
 

@@ -107,34 +107,32 @@ def _exchange(source: list[int], target: list[int], lengths: list[int], room: in
 
 
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empties bins by exchanges that each raise the sum of squared fills. Stops at
-    the least possible number of bins, or when the emptiest bin can't shrink further."""
+    """Empties bins by exchanges that each raise the sum of squared fills. Every underfull bin
+    gives to the fuller ones in turn, the emptiest first. Stops at the least possible number of
+    bins, or when no exchange is left."""
     fewest = -(-sum(lengths) // capacity)
     fill = [sum(lengths[i] for i in b) for b in bins]
-    underfull = sorted((k for k in range(len(bins)) if fill[k] < capacity), key=lambda k: fill[k])
-    n = len(bins)
-    while n > fewest and len(underfull) > 1:
-        source, moved = underfull[0], False
-        for target in reversed(underfull[1:]):
-            room = capacity - fill[target]
-            # Moving t tokens raises the squares when the target ends up fuller than the source was.
-            while room and bins[source] and (
-                    step := _exchange(bins[source], bins[target], lengths, room, max(0, fill[source] - fill[target]))):
-                out, back = step
-                tokens = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
-                bins[source] = [i for i in bins[source] if i not in out] + back
-                bins[target] = [i for i in bins[target] if i not in back] + out
-                fill[source] -= tokens
-                fill[target] += tokens
-                room -= tokens
-                moved = True
-            if not bins[source]:
+    n, moved = len(bins), True
+    while n > fewest and moved:
+        moved = False
+        for source in sorted((k for k in range(len(bins)) if 0 < fill[k] < capacity), key=fill.__getitem__):
+            targets = sorted((k for k in range(len(bins)) if fill[source] <= fill[k] < capacity and k != source), key=lambda k: -fill[k])
+            for target in targets:
+                # Moving t tokens raises the squares when the target ends up fuller than the source was.
+                while bins[source] and (step := _exchange(
+                        bins[source], bins[target], lengths, capacity - fill[target], max(0, fill[source] - fill[target]))):
+                    out, back = step
+                    tokens = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
+                    bins[source] = [i for i in bins[source] if i not in out] + back
+                    bins[target] = [i for i in bins[target] if i not in back] + out
+                    fill[source] -= tokens
+                    fill[target] += tokens
+                    moved = True
+                if not bins[source]:
+                    n -= 1
+                    break
+            if n <= fewest:
                 break
-        if not bins[source]:
-            n -= 1
-        elif not moved:
-            break
-        underfull = sorted((k for k in underfull if bins[k] and fill[k] < capacity), key=lambda k: fill[k])
     return [b for b in bins if b]
 
 

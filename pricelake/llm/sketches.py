@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelake.llm.bytetext import ByteHasher, mix64, ragged_index, text_chunks
+from pricelake.llm.bytetext import byte_hasher, mix64, ragged_index, text_chunks
 
 _U64 = np.uint64
 _CHECK = _U64(0xFFFF)
-_hasher = ByteHasher(23)
 #: Listing takes some twenty rounds. A mix of digests that passes for one could go in and
 #: out forever; then the sketch counts as stalled.
 _LIST_ROUNDS = 200
@@ -88,7 +87,7 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts, ends = starts[keep], ends[keep]
     text = np.searchsorted(offsets, starts, "right") - 1
     # The line break isn't part of a passage, so a last line is the same with and without one.
-    h = _hasher.ranges(_hasher.running(data), starts, ends - (data[ends - 1] == 0x0A))
+    [h] = byte_hasher().hash_ranges(data, (starts, ends - (data[ends - 1] == 0x0A)))
     order = np.lexsort([h, text])
     text, h = text[order], h[order]
     new = np.ones(len(h), bool)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm import minhash
-from pricelake.llm.bytetext import ByteHasher, text_chunks
+from pricelake.llm.bytetext import byte_hasher, text_chunks
 from pricelake.session import new_work_dir
 
 #: Labelled rows used for learning, at most.
@@ -48,17 +48,17 @@ class ToxicityModel:
 
 
 @lru_cache(1)
-def _tables() -> tuple[ByteHasher, np.ndarray, np.ndarray]:
+def _tables() -> tuple[np.ndarray, np.ndarray]:
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
     letter = np.zeros(256, bool)
     letter[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True  # bytes of other alphabets too
-    return ByteHasher(), lower, letter
+    return lower, letter
 
 
 def _entries(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Text number and hash of every word, then of every word beginning, A-Z as a-z."""
-    hasher, lower, letter = _tables()
+    lower, letter = _tables()
     low = lower[data]
     inside = np.zeros(len(low) + 1, bool)
     inside[:-1] = letter[low]
@@ -72,11 +72,11 @@ def _entries(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
     ends = np.flatnonzero(stop)
     end = ends[np.searchsorted(ends, start, "right")] if len(start) else start
     of = np.searchsorted(offsets, start, "right") - 1
-    running = hasher.running(low)
-    yield of, hasher.ranges(running, start, end)
-    for k in BEGINNINGS:
-        longer = end - start > k
-        yield of[longer], hasher.ranges(running, start[longer], start[longer] + k) ^ np.uint64(k)
+    longer = [end - start > k for k in BEGINNINGS]
+    whole, *beginnings = byte_hasher().hash_ranges(low, (start, end), *((start[m], start[m] + k) for k, m in zip(BEGINNINGS, longer)))
+    yield of, whole
+    for k, m, h in zip(BEGINNINGS, longer, beginnings):
+        yield of[m], h ^ np.uint64(k)
 
 
 def _patterns(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -101,7 +101,7 @@ def _lexicon(sample: DataFrame, work: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_chunks(batch.column(0), 1 << 20):
+            for row, data, offsets in text_chunks(batch.column(0)):
                 pairs = [np.stack([of.astype(np.uint64), h]) for of, h in _entries(data, offsets)]
                 of, h = np.unique(np.concatenate(pairs, axis=1), axis=1) if data.size else np.zeros((2, 0), np.uint64)
                 bad = toxic[row + of.astype(np.int64)] == 1

@@ -61,6 +61,16 @@ def test_random_texts_split_like_the_pattern():
         assert flat[a:b].tolist() == plain.encode(t, add_special_tokens=False).ids
 
 
+def test_long_words_that_only_differ_in_order_get_their_own_ids():
+    # The Thue-Morse sequence and its opposite: equal sums of powers modulo any power of two.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    two = one.translate(str.maketrans("ab", "ba"))
+    own = bpe.codec(vocabulary("byte_bpe_50k.json"))
+    for ids, count, _, _ in own.encode(bpe.pa.array([one, two])):
+        data, lengths = own.decode(ids, count)
+        assert data.tobytes().decode() == one + two and lengths.tolist() == [2048, 2048]
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     plain.encode_special_tokens = True
@@ -93,6 +103,19 @@ def test_local_search_empties_a_bin():
     assert all(sum(lengths[i] for i in b) <= 10 for b in bins)
 
 
+def test_local_search_beats_best_fit():
+    won = 0
+    for seed in range(30):
+        rng = random.Random(seed)
+        lengths = [rng.randint(20, 600) for _ in range(400)]
+        start = packing.best_fit(lengths, 1024)
+        bins = packing.local_search([list(b) for b in start], lengths, 1024)
+        assert sorted(i for b in bins for i in b) == list(range(400)) and all(sum(lengths[i] for i in b) <= 1024 for b in bins)
+        assert -(-sum(lengths) // 1024) <= len(bins) <= len(start)
+        won += len(bins) < len(start)
+    assert won
+
+
 def jump(key, shards):
     """The published algorithm, one key at a time."""
     key, at, following = key % 2**64, -1, 0
