@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Rows of a few short columns that every task may hold: some tens of megabytes.
+BROADCAST_ROWS = 200_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -13,3 +17,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def broadcast_small(rows: DataFrame) -> DataFrame:
+    """``rows`` (a stored table of short keys) to be broadcast in a join, if they are few enough.
+    With more rows the join shuffles both sides."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows

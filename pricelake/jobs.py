@@ -10,13 +10,15 @@ session's ``spark.checkpoint.dir`` and never touch the input folder.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.coerce import ntz_literal
 from pricelake.operators import closes, incremental, latest, quality, reports, synth, ticks
 from pricelake.operators.encode import wire_records
-from pricelake.plans import daily_load, exports, load_log, storage, tick_load
+from pricelake.plans import committed, daily_load, exports, load_log, storage, tick_load
 from pricelake.session import new_work_dir
 from pricelake.sources import daily_files as daily_src
 from pricelake.sources import queue as queue_src
@@ -53,7 +55,7 @@ def _copy_closes(spark: SparkSession, data_dir: str, work: str) -> str:
 
 
 def _copy_history(spark: SparkSession, data_dir: str, work: str) -> str:
-    """A writable copy of the stored tick history, registered as
+    """A year-partitioned copy of the stored tick history, registered as
     ``stream_prices_history``."""
     target = f"{work}/stream_prices_history"
     storage.append_partitioned(_t(spark, data_dir, "stream_prices_history").select(*tick_load.HISTORY_COLUMNS), target)
@@ -61,6 +63,16 @@ def _copy_history(spark: SparkSession, data_dir: str, work: str) -> str:
     return target
 
 
+def _history(spark: SparkSession, data_dir: str, work: str) -> str:
+    """A tick history that begins with the stored one, which is read where it lies; SQL table
+    ``stream_prices_history`` follows it."""
+    root = f"{work}/stream_prices_history"
+    committed.adopt_table(spark, root, f"{data_dir.rstrip('/')}/stream_prices_history.parquet")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database(work)}")
+    committed.show_committed(spark, _history_table(work), root, storage.HISTORY_SCHEMA)
+    return root
+
+
 def _close_table(work: str) -> str:
     return f"{_database(work)}.price_by_date"
 
@@ -69,13 +81,14 @@ def _history_table(work: str) -> str:
     return f"{_database(work)}.stream_prices_history"
 
 
-def _latest_table(spark: SparkSession, work: str) -> str:
-    """The latest prices as SQL table ``latest_prices`` beside the other two."""
-    name, root = f"{_database(work)}.latest_prices", f"{work}/latest_prices"
-    if storage.current_snapshot_path(spark, root) is None:
-        storage.publish_snapshot(spark, latest.latest_prices(spark.table(_history_table(work)), LOAD_TS), root, 1)
-    storage.register_snapshot(spark, name, root)
-    return name
+def _latest_table(work: str) -> str:
+    return f"{_database(work)}.latest_prices"
+
+
+def _publish_latest(spark: SparkSession, history: str, work: str) -> None:
+    """The latest prices of a tick history, as SQL table ``latest_prices`` beside the other two."""
+    tick_load.refresh_snapshot(spark, history, f"{work}/latest_prices", "", LOAD_TS)
+    committed.show_snapshot(spark, _latest_table(work), storage.current_snapshot_path(spark, f"{work}/latest_prices"))
 
 
 # --- daily closes ---------------------------------------------------------------
@@ -274,16 +287,22 @@ def queue_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tick_load(spark: SparkSession, data_dir: str) -> tick_load.TickLoadResult:
     work = new_work_dir(spark, "tick-load")
-    history = _copy_history(spark, data_dir, work)
+    return load_announced_ticks(spark, data_dir, _history(spark, data_dir, work), work)
+
+
+def load_announced_ticks(spark: SparkSession, data_dir: str, history: str, work: str, load_ts: datetime = LOAD_TS) -> tick_load.TickLoadResult:
+    """One tick load over all queued notifications into ``history``; snapshots and scratch files
+    go below ``work``, whose SQL tables follow."""
     return tick_load.load_ticks_from_queue(
         spark,
         _t(spark, data_dir, "queue_messages"),
         _t(spark, data_dir, "tick_records"),
         history,
         f"{work}/latest_prices",
-        f"{work}/staged",
-        LOAD_TS,
+        new_work_dir(spark, "announced"),
+        load_ts,
         _history_table(work),
+        _latest_table(work),
     )
 
 
@@ -297,24 +316,24 @@ def tick_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_direct_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run per staged object in landing order, loaded into a copy of the
+    """One run per staged object in landing order, loaded on top of the stored
     history: the run reports."""
     work = new_work_dir(spark, "direct-load")
-    history = _copy_history(spark, data_dir, work)
+    history = _history(spark, data_dir, work)
     result = tick_load.load_objects_on_landing(
-        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged", _history_table(work)
+        spark, _t(spark, data_dir, "tick_records"), history, f"{work}/latest_prices", f"{work}/staged", _history_table(work), _latest_table(work)
     )
     return result.report.drop("landed_at")
 
 
 def missed_object_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged objects that no notification announced, loaded into a copy of the history:
+    """Staged objects that no notification announced, loaded on top of the stored history:
     the report of each."""
     work = new_work_dir(spark, "missed-objects")
-    history = _copy_history(spark, data_dir, work)
+    history = _history(spark, data_dir, work)
     messages, records = _t(spark, data_dir, "queue_messages"), _t(spark, data_dir, "tick_records")
     return tick_load.load_missed_objects(
-        spark, messages, records, history, f"{work}/latest_prices", f"{work}/staged", _history_table(work)
+        spark, messages, records, history, f"{work}/latest_prices", f"{work}/staged", _history_table(work), _latest_table(work)
     ).report
 
 
@@ -329,32 +348,40 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that is staged loaded into copies of the close and tick tables, and the snapshot
-    rebuilt; rows before, added and after as SQL users of the three tables see them."""
+    """All that is staged loaded into the close and tick tables, and the snapshot rebuilt; rows
+    before, added and after as SQL users of the three tables see them. The run's reports are kept
+    in a load log."""
     work = new_work_dir(spark, "refresh")
-    target, history = _copy_closes(spark, data_dir, work), _copy_history(spark, data_dir, work)
-    closes_added = daily_load.load_daily_files(
-        spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-closes", _close_table(work)
-    ).appended
-    ticks_added = tick_load.load_ticks_from_queue(
-        spark, _t(spark, data_dir, "queue_messages"), _t(spark, data_dir, "tick_records"),
-        history, f"{work}/latest_prices", f"{work}/staged-ticks", LOAD_TS, _history_table(work),
-    ).appended
-    before = _t(spark, data_dir, "stream_prices_history")
-    latest_rows = spark.table(_latest_table(spark, work)).withColumn("p_year", F.lit(None).cast("int"))
-    tables = {
-        "price_by_date": (_t(spark, data_dir, "price_by_date"), closes_added, spark.table(_close_table(work))),
-        "stream_prices_history": (before, before.limit(0) if ticks_added is None else ticks_added, spark.table(_history_table(work))),
-        "latest_prices": (latest_rows.limit(0), latest_rows, latest_rows),
-    }
-    counts = [exports.rows_per_year(*t).select(F.lit(name).alias("table_name"), "*") for name, t in tables.items()]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    target, history = _copy_closes(spark, data_dir, work), _history(spark, data_dir, work)
+    added = {}
+
+    def load_closes() -> DataFrame:
+        result = daily_load.load_daily_files(spark, _t(spark, data_dir, "daily_files"), target, f"{work}/staged-closes", _close_table(work))
+        added["price_by_date"] = result.appended
+        return result.reports
+
+    def load_ticks() -> DataFrame:
+        result = load_announced_ticks(spark, data_dir, history, work)
+        added["stream_prices_history"] = result.appended
+        return result.report
+
+    load_log.log_load(spark, f"{work}/load_history", "daily_close_load", load_closes, "file_name")
+    load_log.log_load(spark, f"{work}/load_history", "tick_file_load", load_ticks)
+    if storage.current_snapshot_path(spark, f"{work}/latest_prices") is None:
+        _publish_latest(spark, history, work)
+    latest_rows = spark.table(_latest_table(work)).withColumn("p_year", F.lit(None).cast("int"))
+    counts = []
+    for name, rows in added.items():
+        before = _t(spark, data_dir, name)
+        counts.append((name, before, before.limit(0) if rows is None else rows, spark.table(f"{_database(work)}.{name}")))
+    counts.append(("latest_prices", latest_rows.limit(0), latest_rows, latest_rows))
+    return reduce(DataFrame.unionByName, (exports.rows_per_year(*t).select(F.lit(name).alias("table_name"), "*") for name, *t in counts))
 
 
 def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tick destinations checked before a load: history stored, no snapshot yet."""
     work = new_work_dir(spark, "preflight")
-    history = _copy_history(spark, data_dir, work)
+    history = _history(spark, data_dir, work)
     return tick_load.preflight(spark, history, f"{work}/latest_prices")
 
 
@@ -409,8 +436,7 @@ def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' SQL over the registered close, history and snapshot tables."""
     work = new_work_dir(spark, "catalog-sql")
     _copy_closes(spark, data_dir, work)
-    _copy_history(spark, data_dir, work)
-    _latest_table(spark, work)
+    _publish_latest(spark, _history(spark, data_dir, work), work)
     return spark.sql(CATALOG_REPORT_SQL.format(database=_database(work)))
 
 
@@ -479,19 +505,60 @@ def corrected_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tick history rewritten without copies. The SQL table moves to the new folder
-    once that is complete, so readers see the old rows or the new ones."""
+    """The tick history rewritten without copies. Its readers, by path or by SQL name, find the
+    old rows until the new ones are complete."""
     work = new_work_dir(spark, "compaction")
-    _copy_history(spark, data_dir, work)
-    storage.append_partitioned(reports.compact_ticks(spark.table(_history_table(work))), f"{work}/compacted")
-    storage.register_partitioned(spark, "stream_prices_history", f"{work}/compacted", storage.HISTORY_SCHEMA, _database(work))
+    history = _history(spark, data_dir, work)
+    with storage.single_writer(spark, history):
+        rows = reports.compact_ticks(committed.read_committed(spark, history, storage.HISTORY_SCHEMA))
+        committed.replace_loads(spark, history, rows, "compacted")
+        committed.show_committed(spark, _history_table(work), history, storage.HISTORY_SCHEMA)
     return spark.table(_history_table(work)).select("symbol", "price", "produced_at", "etl_loading_ts", "p_year")
 
 
+#: The load runs that the rollback withdraws.
+FAULTY_FROM, FAULTY_TO = datetime(2023, 12, 1), datetime(2024, 1, 1)
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows that the runs of December 2023 stored, taken out of the tick history; per symbol,
+    the rows removed and kept, and the latest price before and after."""
+    work = new_work_dir(spark, "rollback")
+    history, snapshots = _history(spark, data_dir, work), f"{work}/latest_prices"
+    _publish_latest(spark, history, work)
+    before = storage.read_snapshot(spark, snapshots)
+    stored = committed.read_committed(spark, history, storage.HISTORY_SCHEMA)
+    stamp = F.col("etl_loading_ts")
+    faulty = (stamp >= ntz_literal(FAULTY_FROM)) & (stamp < ntz_literal(FAULTY_TO))
+    tick_load.withdraw_loads(spark, history, snapshots, faulty, "without December 2023", LOAD_TS, _history_table(work), _latest_table(work))
+    return reports.rollback_report(stored, spark.table(_history_table(work)), before, spark.table(_latest_table(work)))
+
+
+def snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of the latest prices, stored as SQL table ``snapshot_versions``."""
+    work = new_work_dir(spark, "versions")
+    latest.snapshot_versions(_t(spark, data_dir, "stream_prices_history")).write.parquet(f"{work}/snapshot_versions")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_database(work)}")
+    committed.show_snapshot(spark, f"{_database(work)}.snapshot_versions", f"{work}/snapshot_versions")
+    return spark.table(f"{_database(work)}.snapshot_versions")
+
+
+def tick_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's records were delivered, announced, rejected or doubled."""
+    return quality.tick_delivery_audit(_t(spark, data_dir, "tick_records"), _t(spark, data_dir, "queue_messages"))
+
+
+def unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that no listed symbol has, in the stored tables and in what is staged."""
+    files, records = _t(spark, data_dir, "daily_files"), _t(spark, data_dir, "tick_records")
+    return quality.unlisted_names(
+        _t(spark, data_dir, "base_prices"), [_t(spark, data_dir, "price_by_date"), closes.clean_closes(files)],
+        [_t(spark, data_dir, "stream_prices_history"), ticks.clean_ticks(records)])
+
+
 def price_vs_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest prices against the last close before their day, in SQL over the tables."""
     work = new_work_dir(spark, "last-close")
     _copy_closes(spark, data_dir, work)
-    _copy_history(spark, data_dir, work)
-    _latest_table(spark, work)
+    _publish_latest(spark, _history(spark, data_dir, work), work)
     return spark.sql(reports.PRICE_VS_LAST_CLOSE_SQL.format(database=_database(work)))

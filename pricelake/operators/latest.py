@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.coerce import ntz_literal
@@ -93,6 +93,35 @@ def rank_ticks(history: DataFrame) -> DataFrame:
     return ranked.select("symbol", "price", "produced_at", "etl_loading_ts", "ranking")
 
 
+# Each symbol's price after every load that changed it, with the stamps of that load and of the next.
+SNAPSHOT_VERSIONS_SQL = """
+WITH loads AS (
+    SELECT symbol, etl_loading_ts AS valid_from, max((produced_at, price)) AS newest
+    FROM stream_prices_history WHERE p_year = year(produced_at) GROUP BY ALL),
+states AS (
+    SELECT *, max(newest) OVER (PARTITION BY symbol ORDER BY valid_from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM loads)
+SELECT symbol, newest[2] AS price, newest[1] AS produced_at, valid_from,
+       lead(valid_from) OVER (PARTITION BY symbol ORDER BY valid_from) AS valid_to
+FROM states WHERE earlier IS NULL OR newest > earlier
+"""
+
+
+def snapshot_versions(history: DataFrame) -> DataFrame:
+    """Every past state of the latest prices: ``symbol, price, produced_at, valid_from,
+    valid_to``. The rows valid at a time are the snapshot as it stood then.
+
+    A load's newest tick per symbol is found first, so the windows see one row per symbol and
+    load, however many ticks a symbol has."""
+    loads = filed_correctly(history).groupBy("symbol", F.col("etl_loading_ts").alias("valid_from")).agg(F.max(newest_key()).alias("k"))
+    own = Window.partitionBy("symbol").orderBy("valid_from")
+    earlier = F.max("k").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    states = loads.withColumn("earlier", earlier).where("earlier IS NULL OR k > earlier")
+    price, produced_at = from_newest_key(F.col("k"))
+    return states.select(
+        "symbol", price.alias("price"), produced_at.alias("produced_at"), "valid_from", F.lead("valid_from").over(own).alias("valid_to"))
+
+
 # Per symbol and day of correctly filed history: tick count, first, highest,
 # lowest and last price (first and last by time, then price).
 DAILY_TICK_SUMMARY_SQL = """

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.latest import filed_correctly
 from pricelake.operators.ordering import _null_safe_keys
+from pricelake.operators.ticks import typed_records
+from pricelake.sources.queue import notification_paths
 from pricelake.sources.tick_records import RECORD_KEY
 
-
 # Rows filed under another year than their own date, counted per table and year pair.
 MISFILED_ROWS_SQL = """
 SELECT 'price_by_date' AS table_name, p_year, CAST(year(close_date) AS INTEGER) AS actual_year, count(*) AS rows
@@ -115,3 +118,43 @@ def stream_peek(records: DataFrame, n: int = 10) -> DataFrame:
     top = top.filter(F.col("__r") <= n)
     g = top.groupBy(*RECORD_KEY).agg(F.first("partition_key").alias("partition_key"), F.first("data").alias("data"))
     return g.select("shard_id", "seq_no", "partition_key", F.decode("data", "UTF-8").alias("text"))
+
+
+def tick_delivery_audit(records: DataFrame, messages: DataFrame) -> DataFrame:
+    """What became of the records that arrived on each day: ``day, records, undelivered,
+    unannounced, rejected, loadable, doubled``.
+
+    A record falls under the first that fits: no object holds it, no readable notification names
+    one of its objects, it isn't a clean tick, or it can be loaded. ``doubled`` are the loadable
+    ones in two announced objects or more, which a load stores more than once."""
+    announced = notification_paths(messages).where("object_key IS NOT NULL").select("object_key").distinct().withColumn("announced", F.lit(True))
+    places = records.select(*RECORD_KEY, "object_key").distinct().join(announced, "object_key", "left")
+    places = places.groupBy(*RECORD_KEY).agg(F.count("object_key").alias("objects"), F.count("announced").alias("announced"))
+    typed = typed_records(records, ("arrived_at",)).select(*RECORD_KEY, F.to_date("arrived_at").alias("day"), F.isnull("reason").alias("clean"))
+    fate = (F.when(F.col("objects") == 0, "undelivered").when(F.col("announced") == 0, "unannounced")
+            .when(~F.col("clean"), "rejected").otherwise("loadable"))
+    judged = typed.join(places, RECORD_KEY).withColumn("fate", fate)
+    return judged.groupBy("day").agg(
+        F.count("*").alias("records"), *(F.count_if(F.col("fate") == f).alias(f) for f in ("undelivered", "unannounced", "rejected", "loadable")),
+        F.count_if((F.col("fate") == "loadable") & (F.col("announced") > 1)).alias("doubled"))
+
+
+def unlisted_names(listed: DataFrame, closes: list[DataFrame], ticks: list[DataFrame]) -> DataFrame:
+    """Names in stores and feeds that no listed symbol has: ``name, listed_symbol, closes, ticks``.
+
+    ``closes`` and ``ticks`` hold the names as ``company`` and ``symbol``. ``listed_symbol`` is the
+    one symbol that is the same but for white space at the ends and the case of a to z."""
+    def counted(tables: list[DataFrame], column: str, as_closes: bool) -> list[DataFrame]:
+        per = (t.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("name")).count() for t in tables)
+        return [t.select("name", *(F.when(F.lit(as_closes == c), F.col("count")).otherwise(0).alias(n)
+                                   for n, c in (("closes", True), ("ticks", False)))) for t in per]
+
+    def folded(name: str) -> Column:
+        return F.translate(F.btrim(name, F.lit(" \t\r\n")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+    counts = counted(closes, "company", True) + counted(ticks, "symbol", False)
+    names = reduce(DataFrame.unionByName, counts).groupBy("name").agg(F.sum("closes").alias("closes"), F.sum("ticks").alias("ticks"))
+    alike = listed.where("symbol IS NOT NULL").groupBy(folded("symbol").alias("folded")).agg(
+        F.when(F.count_distinct("symbol") == 1, F.min("symbol")).alias("listed_symbol"))
+    return (names.join(listed.select(F.col("symbol").alias("name")), "name", "left_anti").withColumn("folded", folded("name"))
+            .join(alike, "folded", "left").select("name", "listed_symbol", "closes", "ticks"))

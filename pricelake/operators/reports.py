@@ -3,7 +3,9 @@ feeds disagree. Names compare exactly; a null name is one name of its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -138,3 +140,26 @@ SELECT l.symbol, l.price, l.produced_at, b.last.close_date, b.last.close_price,
        100 * (cast(l.price AS double) - b.last.close_price) / nullif(b.last.close_price, 0) AS change_pct
 FROM {database}.latest_prices l LEFT JOIN before b ON b.symbol = l.symbol
 """
+
+
+def rollback_report(before: DataFrame, after: DataFrame, latest_before: DataFrame, latest_after: DataFrame) -> DataFrame:
+    """What a removal of loads did to each symbol: ``symbol, removed_rows, kept_rows``, and its
+    latest price before (``previous_``) and after. All four tables go through one aggregation,
+    which treats null as a symbol like any other."""
+    price = "struct<price:bigint,produced_at:timestamp_ntz>"
+    sides = []
+    for side, (rows, latest) in enumerate(((before, latest_before), (after, latest_after))):
+        counts = rows.groupBy("symbol").count().select("symbol", F.lit(side).alias("side"), "count", F.lit(None).cast(price).alias("latest"))
+        prices = latest.select("symbol", F.lit(side).alias("side"), F.lit(0).cast("bigint").alias("count"), F.struct("price", "produced_at").alias("latest"))
+        sides += [counts, prices]
+    both = reduce(DataFrame.unionByName, sides)
+
+    def of(side: int, column: str) -> Column:
+        return F.when(F.col("side") == side, F.col(column))
+
+    both = both.groupBy("symbol").agg(
+        F.coalesce(F.sum(of(0, "count")), F.lit(0)).alias("rows"), F.coalesce(F.sum(of(1, "count")), F.lit(0)).alias("kept_rows"),
+        F.max(of(0, "latest")).alias("previous"), F.max(of(1, "latest")).alias("now"))
+    return both.select(
+        "symbol", (F.col("rows") - F.col("kept_rows")).alias("removed_rows"), "kept_rows", F.col("previous.price").alias("previous_price"),
+        F.col("previous.produced_at").alias("previous_produced_at"), F.col("now.price").alias("price"), F.col("now.produced_at").alias("produced_at"))

@@ -4,10 +4,8 @@ and catalog registration."""
 from __future__ import annotations
 
 import contextlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLOSE_SCHEMA = T.StructType(
@@ -30,19 +28,19 @@ HISTORY_SCHEMA = T.StructType(
 SNAPSHOT_SCHEMA = T.StructType([f for f in HISTORY_SCHEMA.fields if f.name != "p_year"])
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -62,29 +60,13 @@ def append_partitioned(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "p_year").write.mode("append").partitionBy("p_year").parquet(path)
 
 
-def append_once(spark: SparkSession, rows: DataFrame, path: str, run_dir: str) -> None:
-    """:func:`append_partitioned` for a run that may be retried after a crash. The run
-    leaves a note in ``run_dir`` before it appends; a retry looks for its rows in the
-    files written since, and appends only if there are none."""
-    fs, note = _fs(spark, f"{run_dir}/_appending")
-    if fs.exists(note):
-        since = F.timestamp_millis(F.lit(fs.getFileStatus(note).getModificationTime()))
-        if exists(spark, path):
-            newer = spark.read.schema(rows.schema).parquet(path).where(F.col("_metadata.file_modification_time") >= since)
-            if not newer.select(*rows.columns).intersect(rows).isEmpty():
-                return
-    else:
-        fs.create(note, False).close()
-    append_partitioned(rows, path)
-
-
 @contextlib.contextmanager
 def single_writer(spark: SparkSession, target: str, run: str = ""):
     """Exclusive writer lock on a target table: a lock file created atomically
     next to the table; a second writer fails instead of racing the first. The file
     names the ``run`` that holds it, so a run that is retried after a crash takes
     its own lock over."""
-    fs, lock = _fs(spark, target.rstrip("/") + ".lock")
+    fs, lock = file_system(spark, target.rstrip("/") + ".lock")
     own = False
     if fs.exists(lock):
         if run and fs.getFileStatus(lock).getLen():
@@ -111,12 +93,23 @@ def refresh_table(spark: SparkSession, table: str | None) -> None:
 
 def register_partitioned(spark: SparkSession, name: str, path: str, schema: T.StructType, database: str | None = None) -> str:
     """Register an external Parquet table over ``path`` partitioned by
-    ``p_year`` and discover its partitions. Returns the qualified name."""
+    ``p_year`` and discover its partitions. Returns the qualified name.
+
+    A table that is registered there already is brought up to date. One at another path is an
+    error, since a table can't move while readers use it; let ``committed.point_table`` name
+    what is to be switched."""
     qualified = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if spark.catalog.tableExists(qualified):
+        fs, wanted = file_system(spark, path)
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+        _, held = file_system(spark, details.get("Location", ""))
+        if fs.makeQualified(wanted) != fs.makeQualified(held):
+            raise ValueError(f"{qualified} is registered at {held.toString()}")
+        refresh_table(spark, qualified)
+        return qualified
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(
         f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY (p_year) LOCATION '{path}'"
     )
@@ -124,15 +117,10 @@ def register_partitioned(spark: SparkSession, name: str, path: str, schema: T.St
     return qualified
 
 
-def register_snapshot(spark: SparkSession, name: str, root: str) -> None:
-    """Points SQL table ``name`` at the newest complete snapshot version."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{current_snapshot_path(spark, root)}'")
-
-
 # --- versioned snapshot -------------------------------------------------------
 
 VERSION_PREFIX = "v="
+COVERS = "_covers-"
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -172,25 +160,16 @@ def publish_snapshot(spark: SparkSession, rows: DataFrame, root: str, version: i
     return target
 
 
-def _extent(spark: SparkSession, path: str) -> str:
-    """Number and total size of a table's files, which every append changes."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return "0-0"
-    summary = fs.getContentSummary(p)
-    return f"{summary.getFileCount()}-{summary.getLength()}"
-
-
-def covers_history(spark: SparkSession, root: str, history_path: str) -> bool:
-    """Whether the current snapshot was made from all that the history holds now. It
-    wasn't if a load died between its append and its snapshot."""
+def covered_commit(spark: SparkSession, root: str) -> int | None:
+    """The commit of the history that the current snapshot was made from."""
     current = current_snapshot_path(spark, root)
-    return current is not None and exists(spark, f"{current}/_covers-{_extent(spark, history_path)}")
+    marks = [name for name in children(spark, current) if name.startswith(COVERS)] if current else []
+    return max((int(name[len(COVERS):]) for name in marks), default=None)
 
 
-def mark_covered(spark: SparkSession, snapshot: str, history_path: str) -> None:
-    """Notes in a snapshot's folder that it covers the history as it is now."""
-    fs, mark = _fs(spark, f"{snapshot}/_covers-{_extent(spark, history_path)}")
+def mark_covered(spark: SparkSession, snapshot: str, commit: int) -> None:
+    """Notes in a snapshot's folder which commit of the history it was made from."""
+    fs, mark = file_system(spark, f"{snapshot}/{COVERS}{commit}")
     fs.createNewFile(mark)
 
 

@@ -3,8 +3,8 @@
 Each micro-batch of records (one per ``(shard_id, seq_no)``) is written as
 text files under ``batch=<id>``: one line per record, its text with one final
 line feed removed and exactly one written back, so records sent without a line
-end no longer run together. Records are grouped by shard and sorted by
-``seq_no`` inside each file. Writing a batch overwrites its own folder, so a
+end no longer run together. Files follow each other by shard and ``seq_no``, and so do
+the records inside each; a busy shard takes as many files as its records need. Writing a batch overwrites its own folder, so a
 batch retried after a crash lands nothing twice.
 """
 
@@ -31,7 +31,7 @@ def start_landing(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.repartition("shard_id")
+            batch.repartitionByRange("shard_id", "seq_no")
             .sortWithinPartitions("shard_id", "seq_no")
             .select("line")
             .write.mode("overwrite")

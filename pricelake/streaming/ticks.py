@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.functions.coerce import ntz_literal
@@ -28,18 +27,9 @@ from pricelake.operators.latest import filed_correctly, from_newest_key, latest_
 from pricelake.operators.ticks import BAD_PRICE, BAD_TIME, MALFORMED, type_record_rows
 from pricelake.plans.storage import HISTORY_SCHEMA, next_version, publish_snapshot
 from pricelake.session import new_work_dir
+from pricelake.sources.tick_records import RECORD_SCHEMA
 from pricelake.streaming.files import landed_files
 
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("seq_no", T.LongType()),
-        T.StructField("shard_id", T.IntegerType()),
-        T.StructField("partition_key", T.StringType()),
-        T.StructField("data", T.BinaryType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-        T.StructField("object_key", T.StringType()),
-    ]
-)
 COUNT_COLUMNS = ["source_records", "malformed", "bad_price", "bad_time", "appended"]
 
 

@@ -9,7 +9,7 @@ import pytest
 from helpers import as_sorted, collected, rows_of
 
 from pricelake import jobs
-from pricelake.plans import storage
+from pricelake.plans import committed, storage, tick_load
 from pricelake.plans.load_log import log_load
 from pricelake.session import new_work_dir
 from pricelake.streaming import direct
@@ -88,15 +88,17 @@ def test_direct_load_logs_changes_and_survives_crashes(spark, monkeypatch):
     assert _changes(spark, runs) == first
 
     _objects(spark, (3, [("A", 1, 12), ("A", 1, 12)]), (4, [("C", 2, 1)])).write.mode("append").parquet(source)
-    for step in ("append_once", "refresh_snapshot"):    # before the ticks are stored, and after
+    for step in ("append_load", "refresh_snapshot"):    # before the ticks are stored, and after
         def crash(*_):
             raise OSError("executor lost")
 
         with monkeypatch.context() as patch:
-            patch.setattr(direct, step, crash)
+            patch.setattr(tick_load, step, crash)
             with pytest.raises(Exception, match="executor lost"):
                 run()
     run()
     assert _changes(spark, runs) == sorted(first + [("o3", "A", 1, 6), ("o4", "C", 2, None)])
-    assert spark.read.parquet(history).count() == 7
+    assert committed.read_committed(spark, history, storage.HISTORY_SCHEMA).count() == 7
+    after = {o: collected(direct.read_run_snapshot(spark, runs, o), ["symbol", "price"]) for o in ("o1", "o2", "o3", "o4")}
+    assert after == {"o1": [("A", 5), ("B", 7)], "o2": [("A", 6), ("B", 7)], "o3": [("A", 1), ("B", 7)], "o4": [("A", 1), ("B", 7), ("C", 2)]}
     assert collected(storage.read_snapshot(spark, f"{work}/latest"), ["symbol", "price"]) == [("A", 1), ("B", 7), ("C", 2)]

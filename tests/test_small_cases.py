@@ -8,7 +8,7 @@ import pytest
 
 from pricelake.functions import add_timestamp, add_whole_number
 from pricelake.operators import closes, encode, latest, synth
-from pricelake.plans import daily_load, storage, tick_load
+from pricelake.plans import committed, daily_load, storage, tick_load
 from pricelake.sources import daily_files, queue, tick_records
 
 T0 = dt.datetime(2024, 3, 2, 8, 0, 0)
@@ -25,13 +25,13 @@ def _work(spark):
 
 DAILY = (
     "company,date,close_price\n"
-    "NVDA,2024-03-01,143\nAAPL,2024-03-01,999\nMSFT,2023-12-29,444.9\nAMZN,2024-03-01,abc\n"
-    "META,2023-02-29,647\nTSLA,nope,\nWMT,2024-03-01,95\nWMT,2024-03-01,96\n,2024-03-01,51\n"
+    "QRX,2024-03-01,143\nZIB,2024-03-01,812\nKOMA,2023-12-29,71.9\nLUTE,2024-03-01,abc\n"
+    "VEY,2023-02-29,518\nDRUM,nope,\nHAZ,2024-03-01,36\nHAZ,2024-03-01,37\n,2024-03-01,51\n"
 )
 
 
 def _stored(spark, path):
-    rows = [("AAPL", dt.date(2024, 3, 1), 220, 2024), (None, dt.date(2024, 3, 1), 50, 2024)]
+    rows = [("ZIB", dt.date(2024, 3, 1), 220, 2024), (None, dt.date(2024, 3, 1), 50, 2024)]
     storage.append_partitioned(spark.createDataFrame(rows, storage.CLOSE_SCHEMA), path)
 
 
@@ -43,10 +43,10 @@ def test_daily_load_rules(spark):
     result = daily_load.load_daily_files(spark, files, target, f"{work}/s1")
     got = sorted((r.company, str(r.close_date), r.close_price, r.p_year) for r in result.appended.collect())
     assert got == [
-        ("MSFT", "2023-12-29", 444, 2023),
-        ("NVDA", "2024-03-01", 143, 2024),
-        ("WMT", "2024-03-01", 95, 2024),
-        ("WMT", "2024-03-01", 96, 2024),
+        ("HAZ", "2024-03-01", 36, 2024),
+        ("HAZ", "2024-03-01", 37, 2024),
+        ("KOMA", "2023-12-29", 71, 2023),
+        ("QRX", "2024-03-01", 143, 2024),
     ]
     report = result.reports.first()
     assert (report.status, report.source_rows, report.bad_rows, report.stored_rows, report.records_appended) == (
@@ -63,10 +63,10 @@ def test_daily_file_shapes(spark):
         spark,
         "",
         "company,date,close_price\r",
-        "date,company,close_price\r2024-03-01,NVDA,143\r",
-        "company,date,close_price,volume\r\nNVDA,2024-03-01,\"1,043.50\",7\r\n",
-        "company,close_price\nNVDA,143\n",
-        "company,date,close_price\nNVDA,2024-03-01,143",
+        "date,company,close_price\r2024-03-01,QRX,143\r",
+        "company,date,close_price,volume\r\nQRX,2024-03-01,\"1,043.50\",7\r\n",
+        "company,close_price\nQRX,143\n",
+        "company,date,close_price\nQRX,2024-03-01,143",
     )
     v = {r.file_name: (r.verdict, r.data_rows, list(r.extra_columns)) for r in daily_files.validate_daily_files(files).collect()}
     assert [v[f"daily/2024/f{i}.csv"] for i in range(6)] == [
@@ -78,11 +78,11 @@ def test_daily_file_shapes(spark):
         ("accepted", 1, []),
     ]
     rows = {r.file_name: (r.company, str(r.close_date), r.close_price) for r in closes.clean_closes(files).collect()}
-    assert rows["daily/2024/f2.csv"] == ("NVDA", "2024-03-01", 143)
+    assert rows["daily/2024/f2.csv"] == ("QRX", "2024-03-01", 143)
     assert "daily/2024/f3.csv" not in rows
     scanned = {r.file_name: r.close_price for r in daily_files.scan_daily_files(files).collect()}
     assert scanned["daily/2024/f3.csv"] == "1,043.50"
-    assert rows["daily/2024/f5.csv"] == ("NVDA", "2024-03-01", 143)
+    assert rows["daily/2024/f5.csv"] == ("QRX", "2024-03-01", 143)
     strict = {r.file_name: r.failed for r in closes.strict_close_casts(files).collect()}
     assert strict == {"daily/2024/f2.csv": False, "daily/2024/f3.csv": True, "daily/2024/f5.csv": False}
 
@@ -91,7 +91,7 @@ def test_single_clean_file_is_success(spark):
     work = _work(spark)
     target = f"{work}/price_by_date"
     _stored(spark, target)
-    result = daily_load.load_daily_files(spark, _files(spark, "company,date,close_price\nNVDA,2024-03-01,143\n"), target, f"{work}/s")
+    result = daily_load.load_daily_files(spark, _files(spark, "company,date,close_price\nQRX,2024-03-01,143\n"), target, f"{work}/s")
     assert result.reports.first().status == "success"
 
 
@@ -133,25 +133,25 @@ def _message(spark, mid, key):
 def test_tick_load_runs(spark):
     work = _work(spark)
     first = [
-        '{"symbol":"NVDA","price":143,"produced_at":"2025-04-26 17:21:05"}\n',
-        '{"symbol":"AAPL","price":"223.7","produced_at":"2025-04-26 17:21:05"}\n',
-        '{"symbol":"MSFT","price":"n/a","produced_at":"2025-04-26 17:21:05"}\n',
-        '{"symbol":"AMZN","price":234}\n',
+        '{"symbol":"QRX","price":143,"produced_at":"2025-04-26 17:21:05"}\n',
+        '{"symbol":"ZIB","price":"223.7","produced_at":"2025-04-26 17:21:05"}\n',
+        '{"symbol":"KOMA","price":"n/a","produced_at":"2025-04-26 17:21:05"}\n',
+        '{"symbol":"LUTE","price":234}\n',
     ]
     second = [
-        '{"symbol":"NVDA","price":150,"produced_at":"2024-12-31 23:59:59"}\n',
-        '{"symbol":"AAPL","price":225,"produced_at":"2025-04-26 17:21:05"}\n',
+        '{"symbol":"QRX","price":150,"produced_at":"2024-12-31 23:59:59"}\n',
+        '{"symbol":"ZIB","price":225,"produced_at":"2025-04-26 17:21:05"}\n',
         '{"symbol":"V","price":330,"produced_at":"2025-04-26 17:22:00"}\n',
     ]
     records = _records(spark, "f1", first, T0).unionByName(_records(spark, "f2", second, T0 + dt.timedelta(hours=1)))
     history, snap = f"{work}/history", f"{work}/latest"
     r1 = tick_load.load_ticks_from_queue(spark, _message(spark, "m1", "f1"), records, history, snap, f"{work}/s1", T0)
     assert tuple(r1.report.first())[:4] == ("success with warning", 4, 2, 2)
-    assert {r.symbol: r.price for r in r1.snapshot.collect()} == {"AAPL": 223, "NVDA": 143}
+    assert {r.symbol: r.price for r in r1.snapshot.collect()} == {"ZIB": 223, "QRX": 143}
     r2 = tick_load.load_ticks_from_queue(spark, _message(spark, "m2", "f2"), records, history, snap, f"{work}/s2", T0)
     assert tuple(r2.report.first())[:4] == ("success", 3, 0, 3)
-    assert {r.symbol: r.price for r in r2.snapshot.collect()} == {"AAPL": 225, "NVDA": 143, "V": 330}
-    years = sorted(r.p_year for r in spark.read.parquet(history).collect())
+    assert {r.symbol: r.price for r in r2.snapshot.collect()} == {"ZIB": 225, "QRX": 143, "V": 330}
+    years = sorted(r.p_year for r in committed.read_committed(spark, history, storage.HISTORY_SCHEMA).collect())
     assert years == [2024, 2025, 2025, 2025, 2025]
 
 
@@ -173,9 +173,9 @@ def test_queue_bodies(spark):
 
 
 def test_bands_and_draws(spark):
-    base = spark.createDataFrame([("NVDA", 143), ("NFLX", 978), ("WMT", 95), ("ZERO", 0)], "symbol string, base_price bigint")
+    base = spark.createDataFrame([("QRX", 143), ("NFLX", 978), ("HAZ", 95), ("ZERO", 0)], "symbol string, base_price bigint")
     bands = {r.symbol: (r.min_price, r.max_price) for r in synth.price_bands(base).collect()}
-    assert bands == {"NVDA": (128, 157), "NFLX": (880, 1075), "WMT": (85, 104), "ZERO": (0, 0)}
+    assert bands == {"QRX": (128, 157), "NFLX": (880, 1075), "HAZ": (85, 104), "ZERO": (0, 0)}
     draws = synth.jitter_prices(spark, base, 7, 50).collect()
     assert all(bands[r.symbol][0] <= r.price < max(bands[r.symbol][1], bands[r.symbol][0] + 1) for r in draws)
     again = synth.jitter_prices(spark, base.repartition(3), 7, 50).collect()
@@ -208,9 +208,9 @@ def test_strict_close_typing_fails_the_job(spark):
     import pytest
     from pyspark.errors import PySparkException
 
-    good = _files(spark, "company,date,close_price\nNVDA,2024-03-01,143\n")
-    assert [tuple(r)[2:] for r in closes.require_clean(good).collect()] == [("NVDA", dt.date(2024, 3, 1), 143, 2024)]
-    bad = _files(spark, "company,date,close_price\nNVDA,2024-03-01,143\nAMZN,2024-03-01,abc\n")
+    good = _files(spark, "company,date,close_price\nQRX,2024-03-01,143\n")
+    assert [tuple(r)[2:] for r in closes.require_clean(good).collect()] == [("QRX", dt.date(2024, 3, 1), 143, 2024)]
+    bad = _files(spark, "company,date,close_price\nQRX,2024-03-01,143\nLUTE,2024-03-01,abc\n")
     with pytest.raises(PySparkException, match="bad close row"):
         closes.require_clean(bad).collect()
 
@@ -219,13 +219,13 @@ def test_csv_export_with_cr_line_ends(spark):
     from pricelake.plans import exports
 
     closes_df = spark.createDataFrame(
-        [("NVDA", dt.date(2024, 3, 1), 143, 2024), (None, dt.date(2023, 1, 2), -5, 2023), ("A,B", dt.date(2022, 5, 6), 0, 2022)],
+        [("QRX", dt.date(2024, 3, 1), 143, 2024), (None, dt.date(2023, 1, 2), -5, 2023), ("A,B", dt.date(2022, 5, 6), 0, 2022)],
         storage.CLOSE_SCHEMA,
     )
     work = _work(spark)
     got = exports.export_closes_csv(spark, closes_df, work, stamp=T0, line_end=exports.CR)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
-        [("NVDA", "2024-03-01", "143"), (None, "2023-01-02", "-5"), ("A,B", "2022-05-06", "0")], key=repr
+        [("QRX", "2024-03-01", "143"), (None, "2023-01-02", "-5"), ("A,B", "2022-05-06", "0")], key=repr
     )
     texts = exports.read_staged_texts(spark, f"{work}/daily").collect()
     assert all("\n" not in t.content and t.content.startswith("company,date,close_price\r") for t in texts)
@@ -249,10 +249,10 @@ def test_staged_csv_folder_as_sql_table(spark):
     from pricelake.plans import exports
 
     work = _work(spark)
-    closes_df = spark.createDataFrame([("NVDA", dt.date(2024, 3, 1), 143, 2024)], storage.CLOSE_SCHEMA)
+    closes_df = spark.createDataFrame([("QRX", dt.date(2024, 3, 1), 143, 2024)], storage.CLOSE_SCHEMA)
     exports.write_closes_csv(closes_df, f"{work}/daily")
     daily_files.register_staged_csv_folder(spark, f"{work}/daily/*.csv", "staged_case_csv")
-    assert spark.sql("select company, date, close_price from staged_case_csv").collect()[0][:] == ("NVDA", "2024-03-01", "143")
+    assert spark.sql("select company, date, close_price from staged_case_csv").collect()[0][:] == ("QRX", "2024-03-01", "143")
 
 
 def test_stamps_keep_their_wall_clock_in_any_session_zone(spark):
@@ -267,31 +267,34 @@ def test_stamps_keep_their_wall_clock_in_any_session_zone(spark):
     assert (row.price, row.produced_at, row.etl_loading_ts) == (10, t, dt.datetime(2025, 7, 1))
 
 
-def test_retried_queue_run_appends_once(spark):
-    import shutil
-
-    from pricelake.session import local_path
+@pytest.mark.parametrize("step", ["append_load", "refresh_snapshot", "_show"])
+def test_retried_queue_run_appends_once(spark, monkeypatch, step):
     from pricelake.streaming.queue import run_queue_batch
 
     work = _work(spark)
-    lines = ['{"symbol":"NVDA","price":143,"produced_at":"2025-04-26 17:21:05"}\n']
-    records = _records(spark, "f1", lines, T0)
-    args = (records, 0, f"{work}/history", f"{work}/latest", f"{work}/state")
-    run_queue_batch(spark, _message(spark, "m1", "f1"), *args)
-    assert spark.read.parquet(f"{work}/history").count() == 1
-    # the first attempt appended and then died before writing its marker
-    shutil.rmtree(local_path(f"{work}/state/runs/batch=0/_APPENDED"))
-    run_queue_batch(spark, _message(spark, "m1", "f1"), *args)
-    assert spark.read.parquet(f"{work}/history").count() == 1
-    report = spark.read.parquet(f"{work}/state/runs/batch=0/report").first()
-    assert (report.status, report.source_rows, report.records_appended) == ("success", 1, 1)
+    lines = ['{"symbol":"QRX","price":143,"produced_at":"2025-04-26 17:21:05"}\n']
+    _records(spark, "f1", lines, T0).write.parquet(f"{work}/records")
+    args = (f"{work}/records", 0, f"{work}/history", f"{work}/latest", f"{work}/state")
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(tick_load, step, die)
+        run_queue_batch(spark, _message(spark, "m1", "f1"), *args)
+    for _ in range(2):
+        run_queue_batch(spark, _message(spark, "m1", "f1"), *args)
+        assert committed.read_committed(spark, f"{work}/history", storage.HISTORY_SCHEMA).count() == 1
+        report = spark.read.parquet(f"{work}/state/runs/batch=0/report").first()
+        assert (report.status, report.source_rows, report.records_appended) == ("success", 1, 1)
+        assert [r.price for r in storage.read_snapshot(spark, f"{work}/latest").collect()] == [143]
 
 
 def test_batch_load_report(spark):
     work = _work(spark)
     target = f"{work}/price_by_date"
     _stored(spark, target)
-    files = _files(spark, DAILY, "company,close_price\nNVDA,1\n", "")
+    files = _files(spark, DAILY, "company,close_price\nQRX,1\n", "")
     result = daily_load.load_daily_batch(spark, files, target, f"{work}/batch")
     assert tuple(result.reports.first()) == ("success with warning", 9, 3, 2, 4)
     assert spark.read.parquet(target).count() == 6
@@ -346,7 +349,7 @@ def test_each_object_replaces_the_snapshot(spark):
     work = _work(spark)
     tick = '{"symbol":"%s","price":%d,"produced_at":"2025-04-26 17:21:05"}\n'
     rows = [("b", T0, tick % ("X", 1) + tick % ("X", 1)), ("a", T0, tick % ("Y", 2)), ("c", T0, "none\n")]
-    spark.createDataFrame(rows, objects.OBJECT_SCHEMA).write.parquet(f"{work}/in")
+    spark.createDataFrame(rows, objects.OBJECT_SCHEMA).coalesce(1).write.parquet(f"{work}/in")
     objects.start_object_snapshots(spark, f"{work}/in", f"{work}/latest", f"{work}/checkpoint").awaitTermination()
     prices = {k: [r.price for r in objects.read_object_snapshot(spark, f"{work}/latest", k).collect()] for k in ("a", "b", "c", None)}
     assert prices == {"a": [2], "b": [1, 1], "c": [], None: []}
