@@ -267,7 +267,9 @@ def jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wire_records(_t(spark, data_dir, "stream_prices_history"))
+    """Stored ticks as records of a keyed stream, written to the partition of their key."""
+    stream = f"{new_work_dir(spark, 'wire')}/stream"
+    return exports.route_records(spark, wire_records(_t(spark, data_dir, "stream_prices_history")), stream).select("key", "value")
 
 
 # --- queue ------------------------------------------------------------------

@@ -62,6 +62,16 @@ def wire_records(ticks: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> Da
     )
 
 
+#: Partitions of a keyed stream.
+STREAM_PARTITIONS = 64
+
+
+def stream_partition(key: Column | str = "key", partitions: int = STREAM_PARTITIONS) -> Column:
+    """The stream partition of a routing key: the same one in every run, since the key alone
+    decides. Null is a key."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
 def jsonl_lines(ticks: DataFrame) -> DataFrame:
     """``line``: compact JSON tick per row (the JSON-lines export layout)."""
     return ticks.select(tick_json(spaced=False).alias("line"))

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators.encode import close_csv_columns, jsonl_lines, wire_records
+from pricelake.operators.encode import close_csv_columns, jsonl_lines, wire_records, stream_partition
 from pricelake.sources.daily_files import read_staged_texts, scan_daily_files
 
 LF = "\n"
@@ -92,9 +92,18 @@ def write_batch_csv_files(spark: SparkSession, rows: DataFrame, work: str, stamp
     return scanned.join(batch_of, "file_name").select("batch_id", "company", "date", "close_price")
 
 
+def route_records(spark: SparkSession, records: DataFrame, stream_path: str) -> DataFrame:
+    """Appends keyed records to the stream at ``stream_path``, one folder per stream partition,
+    and returns the stream. All runs send a key to the same partition; one with very many records
+    is written as several files by several tasks."""
+    routed = records.withColumn("stream_partition", stream_partition())
+    routed.hint("rebalance", "stream_partition").write.mode("append").partitionBy("stream_partition").parquet(stream_path)
+    return spark.read.parquet(stream_path)
+
+
 def publish_batches(spark: SparkSession, batches: DataFrame, stream_path: str) -> DataFrame:
     """Encode tick batches as keyed wire records and write them to a keyed
-    stream folder, records of one key in one partition. A failed write raises;
+    stream folder (:func:`route_records`). A failed write raises;
     the report counts the records actually written per batch."""
     typed = batches.select(
         "batch_id",
@@ -103,8 +112,7 @@ def publish_batches(spark: SparkSession, batches: DataFrame, stream_path: str) -
         F.to_timestamp_ntz("produced_at").alias("produced_at"),
     )
     records = wire_records(typed, keep=["batch_id"])
-    records.repartition("key").write.mode("errorifexists").parquet(stream_path)
-    written = spark.read.parquet(stream_path)
+    written = route_records(spark, records, stream_path)
     return written.groupBy("batch_id").agg(
         F.count("*").alias("success_count"), F.lit(0).cast("bigint").alias("failed_count")
     )

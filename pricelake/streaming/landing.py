@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.sources.tick_records import record_text
-from pricelake.streaming.ticks import distinct_record_stream, read_records
+from pricelake.streaming.seen import remember_records, unseen_records
+from pricelake.streaming.ticks import read_records
 
 
 def start_landing(
@@ -26,20 +27,23 @@ def start_landing(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    records = distinct_record_stream(read_records(spark, source, files_per_trigger))
-    lines = records.select("shard_id", "seq_no", record_text().alias("line"))
+    seen = f"{checkpoint}/seen"
 
     def land(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.repartitionByRange("shard_id", "seq_no")
+            unseen_records(spark, batch, seen, batch_id)
+            .select("shard_id", "seq_no", record_text().alias("line"))
+            .repartitionByRange("shard_id", "seq_no")
             .sortWithinPartitions("shard_id", "seq_no")
             .select("line")
             .write.mode("overwrite")
             .option("lineSep", "\n")
             .text(f"{staging_path}/batch={batch_id}")
         )
+        remember_records(batch, seen, batch_id)
 
-    writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    records = read_records(spark, source, files_per_trigger)
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
 

@@ -2,16 +2,16 @@
 
 Three queries, each with its own checkpoint:
 
-1. **History.** Stream records, keep one row per ``(shard_id, seq_no)``
-   (all keys seen stay in the query's state, so late records count), type them and append clean ticks through the Parquet
-   file sink, which commits each micro-batch exactly once. The history folder belongs to this
-   stream: its ``_spark_metadata`` log is the list of committed files.
-2. **Snapshot.** Stream the committed history back, keep the newest
-   ``(produced_at, price)`` per symbol as streaming state (one packed ordering
-   key per symbol, never expired), and after each micro-batch publish the merge of that state
-   with the latest prices of the stored history as a complete new snapshot
-   version. A late tick can never displace a newer price, and the result does
-   not depend on arrival order or on micro-batch boundaries.
+1. **History.** Stream records, keep one row per ``(shard_id, seq_no)``, however late
+   it or its copy lands (``streaming.seen``), type them and add each micro-batch's clean
+   ticks to the history as one load (``plans.committed``), which counts once, wherever an
+   earlier attempt died.
+2. **Snapshot.** Stream the history's files, keep the newest ``(produced_at, price)`` per
+   symbol as streaming state (one packed ordering key per symbol, never expired), and after
+   each micro-batch publish the merge of that state with the latest prices of the stored
+   history as a complete new snapshot version. A late tick can never displace a newer price,
+   and the result does not depend on arrival order or on micro-batch boundaries. Files of a
+   load that died hold the same ticks as those of its repetition, so they change nothing.
 3. **Counts.** Stream records and store, per micro-batch, how many were read, were
    bad and why, and became ticks.
 """
@@ -25,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import filed_correctly, from_newest_key, latest_per_symbol, newest_key
 from pricelake.operators.ticks import BAD_PRICE, BAD_TIME, MALFORMED, type_record_rows
-from pricelake.plans.storage import HISTORY_SCHEMA, next_version, publish_snapshot
+from pricelake.plans.committed import append_load
+from pricelake.plans.storage import HISTORY_SCHEMA, next_version, publish_snapshot, single_writer
 from pricelake.session import new_work_dir
 from pricelake.sources.tick_records import RECORD_SCHEMA
 from pricelake.streaming.files import landed_files
+from pricelake.streaming.seen import remember_records, unseen_records
 
 COUNT_COLUMNS = ["source_records", "malformed", "bad_price", "bad_time", "appended"]
 
@@ -38,15 +40,6 @@ def read_records(spark: SparkSession, source: str, files_per_trigger: int | None
     return landed_files(spark, RECORD_SCHEMA, files_per_trigger).parquet(source)
 
 
-def distinct_record_stream(records: DataFrame) -> DataFrame:
-    """One row per ``(shard_id, seq_no)``, however late a record or its copy lands.
-
-    There is no watermark, since one would drop late records. The keys seen so far
-    stay in the query's state; keep it on disk with the RocksDB state store, as
-    :func:`pricelake.session.build_session` does."""
-    return records.dropDuplicates(["shard_id", "seq_no"])
-
-
 def history_rows(records: DataFrame) -> DataFrame:
     """Typed clean ticks as history rows stamped per micro-batch."""
     typed = type_record_rows(records.select("shard_id", "seq_no", "data"))
@@ -68,15 +61,17 @@ def start_history(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the history query (see module doc)."""
-    rows = history_rows(distinct_record_stream(read_records(spark, source, files_per_trigger)))
-    writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy("p_year")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+    seen = f"{checkpoint}/seen"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        load = f"{checkpoint} {batch_id}"
+        with single_writer(spark, history_path, load):
+            append_load(spark, history_path, history_rows(unseen_records(spark, batch, seen, batch_id)), load)
+        remember_records(batch, seen, batch_id)
+
+    writer = read_records(spark, source, files_per_trigger).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(history_path)
+    return writer.start()
 
 
 def merge_latest(stored_latest: DataFrame, streamed: DataFrame) -> DataFrame:
@@ -99,7 +94,7 @@ def start_snapshot(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the snapshot query over the history written by :func:`start_history`."""
-    stream = spark.readStream.schema(HISTORY_SCHEMA).parquet(history_path)
+    stream = spark.readStream.schema(HISTORY_SCHEMA).parquet(f"{history_path}/data")
     state = stream.groupBy("symbol").agg(F.max(newest_key()).alias("k"), F.max("etl_loading_ts").alias("etl_loading_ts"))
     stored = filed_correctly(stored_history)
     stored_stamp = stored.agg(F.max("etl_loading_ts")).first()[0]
@@ -135,18 +130,19 @@ def start_counts(
     """Start the count query: per micro-batch, how many records were new, how many were
     bad and why, and how many ticks the history takes. Each micro-batch writes its counts
     under its own number, so a retry replaces them and a restart keeps the earlier ones."""
-    records = distinct_record_stream(read_records(spark, source, files_per_trigger))
-    typed = type_record_rows(records.select("shard_id", "seq_no", "data"))
+    seen = f"{checkpoint}/seen"
 
     def count(batch: DataFrame, batch_id: int) -> None:
         reasons = {"malformed": MALFORMED, "bad_price": BAD_PRICE, "bad_time": BAD_TIME}
-        batch.agg(
+        typed = type_record_rows(unseen_records(spark, batch, seen, batch_id).select("shard_id", "seq_no", "data"))
+        typed.agg(
             F.count(F.lit(1)).alias("source_records"),
             *(F.count_if(F.col("reason") == reason).alias(name) for name, reason in reasons.items()),
             F.count_if(F.col("reason").isNull()).alias("appended"),
         ).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        remember_records(batch, seen, batch_id)
 
-    writer = typed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    writer = read_records(spark, source, files_per_trigger).writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -8,7 +8,7 @@ from helpers import collected
 
 from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import snapshot_versions
-from pricelake.plans import committed, storage, tick_load
+from pricelake.plans import committed, exports, storage, tick_load
 from pricelake.session import new_work_dir
 from pricelake.sources.object_index import read_objects, update_object_index
 from pricelake.sources.tick_records import RECORD_SCHEMA
@@ -128,3 +128,13 @@ def test_snapshot_versions_are_the_snapshots_after_each_load(spark):
     history = spark.createDataFrame([(s, p, dt.datetime(y, 1, 1), dt.datetime(2025, 1, n), y) for s, p, y, n in rows], storage.HISTORY_SCHEMA)
     got = sorted(((r.symbol or "", r.price, r.valid_from.day, r.valid_to and r.valid_to.day) for r in snapshot_versions(history).collect()))
     assert got == [("", 1, 2, None), ("A", 5, 1, 3), ("A", 6, 3, None), ("B", 3, 4, None)]
+
+
+def test_a_key_keeps_its_stream_partition(spark):
+    stream = f"{new_work_dir(spark, 'stream')}/records"
+    for run in range(2):
+        records = spark.createDataFrame([(k, b"x") for k in ("A", "B", None, "A", "")], "key string, value binary")
+        written = exports.route_records(spark, records.repartition(3 + run), stream)
+    rows = written.groupBy("key").agg({"stream_partition": "min", "value": "count"}).join(
+        written.groupBy("key").agg({"stream_partition": "max"}), "key").collect()
+    assert written.count() == 10 and all(r["min(stream_partition)"] == r["max(stream_partition)"] for r in rows)
