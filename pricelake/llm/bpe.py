@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SPACE, _LETTER, _NUMBER, _OTHER = 0, 1, 2, 3
 #: A worker forgets its cache beyond this many distinct matches.
-_CACHE_WORDS = 250_000
+_CACHE_WORDS = 1_000_000
 
 
 @lru_cache(1)
