@@ -564,3 +564,13 @@ def price_vs_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
     _copy_closes(spark, data_dir, work)
     _publish_latest(spark, _history(spark, data_dir, work), work)
     return spark.sql(reports.PRICE_VS_LAST_CLOSE_SQL.format(database=_database(work)))
+
+
+def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and deepest fall per company and year."""
+    return reports.yearly_performance(_t(spark, data_dir, "price_by_date"))
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index over all companies' closes."""
+    return reports.market_index(_t(spark, data_dir, "price_by_date"))

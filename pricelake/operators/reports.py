@@ -163,3 +163,72 @@ def rollback_report(before: DataFrame, after: DataFrame, latest_before: DataFram
     return both.select(
         "symbol", (F.col("rows") - F.col("kept_rows")).alias("removed_rows"), "kept_rows", F.col("previous.price").alias("previous_price"),
         F.col("previous.produced_at").alias("previous_produced_at"), F.col("now.price").alias("price"), F.col("now.produced_at").alias("produced_at"))
+
+
+def _daily_moves(closes: DataFrame) -> DataFrame:
+    """``company, close_date, close, previous``: each company's close per day (the highest, if
+    above 0) and its nearest earlier one. A company's window holds one row per day at most."""
+    daily = closes.groupBy("company", "close_date").agg(F.max("close_price").alias("close")).where("close > 0")
+    return daily.withColumn("previous", F.lag("close").over(Window.partitionBy("company").orderBy("close_date")))
+
+
+def yearly_performance(closes: DataFrame) -> DataFrame:
+    """Return, volatility and deepest fall of each company's closes per year."""
+    moves = _daily_moves(closes).withColumn("year", F.year("close_date"))
+    so_far = Window.partitionBy("company", "year").orderBy("close_date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max("close").over(so_far)
+    per = moves.withColumn("fall", 100 * (peak - F.col("close")) / peak).groupBy("company", "year").agg(
+        F.count("*").alias("closes"),
+        F.coalesce(F.min_by("previous", "close_date"), F.min_by("close", "close_date")).alias("start_close"),
+        F.max_by("close", "close_date").alias("last_close"),
+        F.stddev_samp(100 * (F.col("close") - F.col("previous")) / F.col("previous")).alias("volatility_pct"),
+        F.max("fall").alias("max_fall_pct"))
+    return per.select("company", "year", "closes", "start_close", "last_close",
+                      (100 * (F.col("last_close") - F.col("start_close")) / F.col("start_close")).alias("return_pct"),
+                      "volatility_pct", "max_fall_pct")
+
+
+YEARLY_PERFORMANCE_SQL = """
+WITH d AS (SELECT company, close_date, max(close_price) AS close FROM price_by_date GROUP BY ALL HAVING max(close_price) > 0),
+     m AS (SELECT *, year(close_date)::INTEGER AS year, lag(close) OVER (PARTITION BY company ORDER BY close_date) AS previous FROM d),
+     y AS (SELECT company, year, count(*) AS closes, min(close_date) AS first_date, arg_max(close, close_date) AS last_close,
+                  stddev_samp(100.0 * (close - previous) / previous) AS volatility_pct FROM m GROUP BY ALL),
+     s AS (SELECT y.*, coalesce(m.previous, m.close) AS start_close FROM y JOIN m
+           ON m.company IS NOT DISTINCT FROM y.company AND m.close_date = y.first_date)
+SELECT company, year, closes, start_close, last_close, 100.0 * (last_close - start_close) / start_close AS return_pct, volatility_pct,
+       (SELECT max(greatest(100.0 * (a.close - b.close) / a.close, 0)) FROM m a JOIN m b
+        ON a.company IS NOT DISTINCT FROM b.company AND a.year = b.year AND a.close_date <= b.close_date
+        WHERE a.company IS NOT DISTINCT FROM s.company AND a.year = s.year) AS max_fall_pct
+FROM s
+"""
+
+
+def market_index(closes: DataFrame) -> DataFrame:
+    """One index over all companies' closes: 100 on the first day, then moved by the geometric
+    mean of the day's moves, each company weighing the same."""
+    close, previous = F.col("close"), F.col("previous")
+    days = _daily_moves(closes).groupBy("close_date").agg(
+        F.count("*").alias("companies"), F.count_if(close > previous).alias("risen"), F.count_if(close < previous).alias("fallen"),
+        F.count_if(close == previous).alias("unchanged"), F.coalesce(F.avg(F.log(close / previous)), F.lit(0.0)).alias("move"))
+    # One row per calendar day, so a single ordered pass is small.
+    level = 100 * F.exp(F.sum("move").over(Window.orderBy("close_date").rowsBetween(Window.unboundedPreceding, 0)))
+    return days.select("close_date", "companies", "risen", "fallen", "unchanged", level.alias("index_level"))
+
+
+MARKET_INDEX_SQL = """
+WITH d AS (SELECT company, close_date, max(close_price) AS close FROM price_by_date GROUP BY ALL HAVING max(close_price) > 0),
+     m AS (SELECT *, lag(close) OVER (PARTITION BY company ORDER BY close_date) AS previous FROM d)
+SELECT close_date, count(*) AS companies, count(*) FILTER (close > previous) AS risen, count(*) FILTER (close < previous) AS fallen,
+       count(*) FILTER (close = previous) AS unchanged,
+       100 * exp(sum(coalesce(avg(ln(close / previous)), 0)) OVER (ORDER BY close_date)) AS index_level
+FROM m GROUP BY close_date
+"""
+
+# What the removal of the runs of December 2023 does to each symbol.
+ROLLBACK_SQL = """
+WITH h AS (SELECT *, etl_loading_ts >= TIMESTAMP '2023-12-01' AND etl_loading_ts < TIMESTAMP '2024-01-01' AS faulty,
+                  p_year = year(produced_at) AS filed, (produced_at, price) AS tick FROM stream_prices_history),
+     s AS (SELECT symbol, count(*) FILTER (faulty) AS removed_rows, count(*) FILTER (NOT faulty) AS kept_rows,
+                  max(tick) FILTER (filed) AS old, max(tick) FILTER (filed AND NOT faulty) AS new FROM h GROUP BY symbol)
+SELECT symbol, removed_rows, kept_rows, old[2], old[1], new[2], new[1] FROM s
+"""

@@ -2,7 +2,9 @@
 parsers must judge exactly (all made up for these tests)."""
 
 import datetime as dt
+from collections import Counter
 
+import brute_force as bf
 import pytest
 from helpers import rows_of
 
@@ -85,3 +87,40 @@ def test_names_survive_csv(spark):
     closes = spark.createDataFrame([(n, dt.date(2024, 1, 2), 5) for n in names], "company string, close_date date, close_price bigint")
     got = export_closes_csv(spark, closes, new_work_dir(spark, "csv"), dt.datetime(2024, 1, 3))
     assert sorted(r.company for r in got.collect()) == sorted(names)
+
+
+SPACE, LOWER, UPPER = " \t\r\n", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def test_unlisted_names(spark, data_dir):
+    def folded(name):
+        return name.strip(SPACE).translate(str.maketrans(LOWER, UPPER))
+
+    listed = {r["symbol"] for r in rows_of(data_dir, "base_prices")}
+    closes = Counter(r["company"] for r in rows_of(data_dir, "price_by_date")) + Counter(r.company for r in jobs.clean_closes(spark, data_dir).collect())
+    ticks = Counter(r["symbol"] for r in rows_of(data_dir, "stream_prices_history")) + Counter(r.symbol for r in jobs.clean_ticks(spark, data_dir).collect())
+    want = set()
+    for name in (closes | ticks).keys() - listed - {None}:
+        alike = [s for s in listed if s is not None and folded(s) == folded(name)]
+        want.add((name, alike[0] if len(alike) == 1 else None, closes[name], ticks[name]))
+    got = [tuple(r) for r in jobs.unlisted_names(spark, data_dir).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_tick_delivery_audit(spark, data_dir):
+    announced = {key for *_, key, _ in bf.notification_paths(rows_of(data_dir, "queue_messages"))}
+    clean = {(r.shard_id, r.seq_no) for r in jobs.clean_ticks(spark, data_dir).collect()}
+    places, arrived = {}, {}
+    for r in rows_of(data_dir, "tick_records"):
+        k = (r["shard_id"], r["seq_no"])
+        places.setdefault(k, set()).add(r["object_key"])
+        arrived[k] = min(arrived.get(k, r["arrived_at"]), r["arrived_at"])
+    want = {}
+    for k, objects in places.items():
+        named = len((objects - {None}) & announced)
+        fate = 0 if objects == {None} else 1 if not named else 2 if k not in clean else 3
+        row = want.setdefault(arrived[k].date(), [0] * 6)
+        row[0] += 1
+        row[1 + fate] += 1
+        row[5] += fate == 3 and named > 1
+    assert {r[0]: list(r[1:]) for r in jobs.tick_delivery_audit(spark, data_dir).collect()} == want
