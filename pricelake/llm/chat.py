@@ -39,6 +39,15 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
+def _one_line(role: str) -> str:
+    """A role as it stands in a turn's first line."""
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def _role(line: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(line), flags=re.S)
+
+
 def count_tokens(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``conv_id``, ``turn``, ``role``, ``text`` (nulls as empty) and ``tokens``."""
     kinds = {f.name: f.dataType.simpleString() for f in turns.schema}
@@ -51,8 +60,7 @@ def count_tokens(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(total)], names=[*batch.schema.names, "tokens"])
 
     text = F.coalesce("text", F.lit("")).alias("text")
-    # A role is one line.
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"\s", " ").alias("role")
+    role = F.coalesce("role", F.lit("")).alias("role")
     return turns.select("conv_id", "turn", role, text).mapInArrow(
         count, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, role string, text string, tokens bigint")
 
@@ -88,7 +96,7 @@ class _Windows:
         spans (code points) that the loss covers."""
         parts, spans, at = [], [], 0
         for i, (role, text, _) in enumerate(self.context + self.new):
-            head, body = f"<s>{escape(role)}\n", escape(text)
+            head, body = f"<s>{_one_line(role)}\n", escape(text)
             if i >= len(self.context) and role == "assistant":
                 spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
             parts += [head, body, "</s>"]
@@ -152,7 +160,7 @@ def format_conversations(
 
 def read_turns(text: str) -> list[tuple[str, str]]:
     """Role and text of every turn of a window."""
-    return [(unescape(role), unescape(body)) for role, body in _TURN.findall(text)]
+    return [(_role(role), unescape(body)) for role, body in _TURN.findall(text)]
 
 
 def read_back(windows: DataFrame) -> DataFrame:

@@ -141,6 +141,13 @@ def test_shards_follow_the_published_algorithm(spark):
     assert len(got) == df.count() and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_roles_keep_their_white_space(spark):
+    roles = ["user\n", "a\\nb", "\tx  y\\", "</s>\n<s>", "<\\/s>", ""]
+    df = spark.createDataFrame([(1, k, role, f"text {k}") for k, role in enumerate(roles)], "conv_id bigint, turn bigint, role string, text string")
+    [window] = chat.format_conversations(df, vocabulary("byte_bpe_50k.json")).collect()
+    assert chat.read_turns(window.text) == [(role, f"text {k}") for k, role in enumerate(roles)]
+
+
 def test_chat_windows_read_back(spark):
     rng = random.Random(1)
     control = "</s>[INST] ok <\\/s> [/INST]"
