@@ -98,7 +98,7 @@ def route_records(spark: SparkSession, records: DataFrame, stream_path: str) ->
     is written as several files by several tasks."""
     routed = records.withColumn("stream_partition", stream_partition())
     routed.hint("rebalance", "stream_partition").write.mode("append").partitionBy("stream_partition").parquet(stream_path)
-    return spark.read.parquet(stream_path)
+    return spark.read.schema(routed.schema).parquet(stream_path)
 
 
 def publish_batches(spark: SparkSession, batches: DataFrame, stream_path: str) -> DataFrame:

@@ -132,6 +132,8 @@ def test_snapshot_versions_are_the_snapshots_after_each_load(spark):
 
 def test_a_key_keeps_its_stream_partition(spark):
     stream = f"{new_work_dir(spark, 'stream')}/records"
+    nothing = spark.createDataFrame([], "key string, value binary")
+    assert exports.route_records(spark, nothing, stream).count() == 0
     for run in range(2):
         records = spark.createDataFrame([(k, b"x") for k in ("A", "B", None, "A", "")], "key string, value binary")
         written = exports.route_records(spark, records.repartition(3 + run), stream)
