@@ -3,8 +3,10 @@
 Two unit vectors with cosine ``c`` lie ``2 - 2c`` apart, squared. After a rotation
 that spreads the distance evenly, the coordinates are split into blocks; a linked
 pair stays within its share of the squared distance in at least one block. Each
-block is joined by range on its own: vectors are dealt into grid cells over the
-block's leading coordinates, with copies where a cell border is near. A pair is
+block is joined by range on its own. Vectors are dealt into grid cells over the
+block's leading coordinates, with copies where a cell border is near; labels with
+more vectors get a grid over more coordinates. Inside a cell, halving along one
+coordinate after another leaves out pairs that a border keeps too far apart. A pair is
 handled in the first block that admits it, where its exact cosine decides, so no
 pair is counted twice and no list of pairs is ever written.
 """
@@ -19,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.partitions import broadcast_small
 from pricelake.llm.components import connected_components, whole_groups
 from pricelake.session import new_work_dir
 
-BLOCK_DIMS = 8
-#: Coordinates of each block that make its grid.
+BLOCK_DIMS = 16
+#: Coordinates of each block that make its grid, at least.
 GRID_DIMS = 2
 #: Vectors of a cell that one task holds from each of two parts.
 PART_VECTORS = 8192
+#: Pairs that are compared at once.
+LEAF_PAIRS = 1 << 15
 #: More than the rounding of rotated coordinates.
 _SLACK = 1e-9
 
@@ -38,6 +43,12 @@ def _rotation(dims: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def _turned(units: np.ndarray) -> np.ndarray:
+    """Rotated rows. Unlike a matrix product, this rounds a row alike whatever rows are beside it,
+    so that all tasks agree on the block that handles a pair."""
+    return np.einsum("ij,jk->ik", units, _rotation(units.shape[1]), optimize=False)
+
+
 def _shares(dims: int, distance: float) -> tuple[np.ndarray, np.ndarray]:
     """First coordinates of the blocks, and each block's share of the squared distance."""
     first = np.arange(0, dims, BLOCK_DIMS)
@@ -50,6 +61,55 @@ def _unit_rows(column: pa.Array, dims: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def _apart(x: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Squared distances between rows."""
+    gap = x[i] - x[j]
+    return (gap * gap).sum(axis=1)
+
+
+def close_pairs(
+    x: np.ndarray, most: float, a: np.ndarray, b: np.ndarray | None = None,
+    lost_a: np.ndarray | None = None, lost_b: np.ndarray | None = None, axis: int = 0,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row of ``a`` and one of ``b`` (None: pairs within ``a``) that lie at most
+    ``most`` apart, squared; each pair once, in lots of :data:`LEAF_PAIRS` or fewer.
+
+    ``a`` and ``b`` are row numbers of ``x``. Both are halved along one coordinate after another.
+    Rows from different sides of a border meet only if they are near it: ``lost_a`` and ``lost_b``
+    are the squared distances that rows already lie away from such borders."""
+    within, b = b is None, a if b is None else b
+    if not len(a) or not len(b):
+        return
+    if len(a) * len(b) <= LEAF_PAIRS or axis == x.shape[1]:
+        step = max(1, LEAF_PAIRS // len(b))
+        for k in range(0, len(a), step):
+            rows = a[k:k + step]
+            square = (x[rows] * x[rows]).sum(axis=1)[:, None] + (x[b] * x[b]).sum(axis=1)
+            i, j = np.nonzero(square - 2 * (x[rows] @ x[b].T) <= most + _SLACK)
+            i, j = rows[i], b[j]
+            if within:
+                i, j = i[i < j], j[i < j]
+            near = _apart(x, i, j) <= most
+            if near.any():
+                yield i[near], j[near]
+        return
+    lost_a = np.zeros(len(a)) if lost_a is None else lost_a
+    lost_b = lost_a if within else np.zeros(len(b)) if lost_b is None else lost_b
+    at_a, at_b = x[a, axis], x[b, axis]
+    border = np.median(at_a if within else np.concatenate([at_a, at_b]))
+    up_a, up_b = at_a > border, at_b > border
+    for side_a, side_b in ((up_a, up_b), (~up_a, ~up_b)):
+        if within:
+            yield from close_pairs(x, most, a[side_a], axis=axis + 1)
+        else:
+            yield from close_pairs(x, most, a[side_a], b[side_b], lost_a[side_a], lost_b[side_b], axis + 1)
+    far_a, far_b = lost_a + (at_a - border) ** 2, lost_b + (at_b - border) ** 2
+    for side_a, side_b in ((up_a, ~up_b), (~up_a, up_b))[:1 if within else 2]:
+        side_a = side_a & (far_a <= most + _SLACK - far_b.min(where=side_b, initial=most))
+        side_b = side_b & (far_b <= most + _SLACK - far_a.min(where=side_a, initial=most))
+        yield from close_pairs(x, most, a[side_a], b[side_b], far_a[side_a], far_b[side_b], axis + 1)
+
+
 def _count_links(group: pa.Table, distance: float, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links per vector of one cell (or pair of parts of a cell), and links that join
     the same vectors into components."""
@@ -58,38 +118,28 @@ def _count_links(group: pa.Table, distance: float, cosine: float) -> tuple[np.nd
     home = np.stack(group.column("home").to_pylist())
     part = group.column("part").to_numpy()
     units = _unit_rows(group.column("vector").combine_chunks(), dims)
-    turned = units @ _rotation(dims)
     first, share = _shares(dims, distance)
+    turned = np.split(_turned(units), first[1:], axis=1)
     copies = group.column("copies").to_numpy()
-    n, degree = len(units), np.zeros(len(units), np.int64)
-    root = np.arange(n)
-    for a in range(0, n, 256):
-        rows = slice(a, min(a + 256, n))
-        near = np.ones((rows.stop - a, n), bool)
-        for b in range(block + 1):
-            x = turned[:, first[b]:first[b] + BLOCK_DIMS]
-            square = (x * x).sum(axis=1)
-            apart = square[rows, None] + square - 2 * (x[rows] @ x.T)
-            near &= apart <= share[b] if b == block else apart > share[b]
-        near &= np.arange(a, rows.stop)[:, None] < np.arange(n)
-        i, j = np.nonzero(near)
-        i += a
-        ok = (np.maximum(home[i], home[j]) == cell).all(axis=1)
-        ok &= (np.minimum(part[i], part[j]) == parts[0]) & (np.maximum(part[i], part[j]) == parts[1])
-        i, j = i[ok], j[ok]
-        for k in range(0, len(i), 65536):
-            p, q = i[k:k + 65536], j[k:k + 65536]
-            ok = (units[p] * units[q]).sum(axis=1) >= cosine
+    degree, root = np.zeros(len(units), np.int64), np.arange(len(units))
+    ends = [np.flatnonzero(part == p) for p in dict.fromkeys(parts)]
+    for p, q in close_pairs(turned[block], share[block], *ends):
+        ok = (np.maximum(home[p], home[q]) == cell).all(axis=1)
+        for b in range(block):  # an earlier block that admits a pair has handled it
             p, q = p[ok], q[ok]
-            np.add.at(degree, p, copies[q])
-            np.add.at(degree, q, copies[p])
-            while len(p):  # hang the larger root below the smaller one until both ends agree
-                low, high = np.minimum(root[p], root[q]), np.maximum(root[p], root[q])
-                np.minimum.at(root, high, low)
-                while (root[root] != root).any():
-                    root = root[root]
-                apart = root[p] != root[q]
-                p, q = p[apart], q[apart]
+            ok = _apart(turned[b], p, q) > share[b]
+        p, q = p[ok], q[ok]
+        ok = (units[p] * units[q]).sum(axis=1) >= cosine
+        p, q = p[ok], q[ok]
+        np.add.at(degree, p, copies[q])
+        np.add.at(degree, q, copies[p])
+        while len(p):  # hang the larger root below the smaller one until both ends agree
+            low, high = np.minimum(root[p], root[q]), np.maximum(root[p], root[q])
+            np.minimum.at(root, high, low)
+            while (root[root] != root).any():
+                root = root[root]
+            apart = root[p] != root[q]
+            p, q = p[apart], q[apart]
     return degree, root
 
 
@@ -119,6 +169,12 @@ def near_vectors(
     classes.write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
 
+    # Twice the vectors need a grid over one more coordinate for cells of the same size.
+    (classes.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > PART_VECTORS)
+     .select("label", (F.ceil(F.log2(F.col("n") / PART_VECTORS)) + GRID_DIMS).cast("int").alias("grid"))
+     .write.parquet(f"{work}/large"))
+    large = broadcast_small(spark.read.parquet(f"{work}/large"))
+
     distance = 2 - 2 * cosine
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema}
     schema = (f"label {kinds['label']}, id bigint, copies bigint, vector {kinds['vector']}, dims int, block int, "
@@ -126,33 +182,36 @@ def near_vectors(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch.column(3).value_lengths().to_numpy(zero_copy_only=False)
-            for dims in np.unique(lengths).tolist():
-                own = batch.filter(pa.array(lengths == dims))
-                turned = _unit_rows(own.column(3), dims) @ _rotation(dims)
+            kind = np.stack([batch.column(3).value_lengths().to_numpy(zero_copy_only=False), batch.column(4).to_numpy()])
+            for dims, grid in np.unique(kind, axis=1).T.tolist():
+                own = batch.filter(pa.array((kind == [[dims], [grid]]).all(axis=0)))
+                turned = _turned(_unit_rows(own.column(3), dims))
                 first, share = _shares(dims, distance)
                 for block, (a, most) in enumerate(zip(first.tolist(), share.tolist())):
-                    reach = np.sqrt(most)
-                    place = turned[:, a:min(a + GRID_DIMS, dims)]
-                    home = np.floor(place / (2 * reach)).astype(np.int32)
-                    # A copy goes to the next cell of each coordinate whose border is within reach.
-                    near = np.floor((place + reach) / (2 * reach)).astype(np.int32) > home
-                    width = home.shape[1]
-                    for corner in range(1 << width):
-                        up = np.array([corner >> d & 1 for d in range(width)], bool)
-                        there = np.flatnonzero((near | ~up).all(axis=1))
-                        if len(there):
-                            n = len(there)
-                            ends = pa.array(np.arange(n + 1, dtype=np.int32) * width)
-                            cell, from_cell = home[there] + up.astype(np.int32), home[there]
-                            yield pa.RecordBatch.from_arrays(
-                                [*own.take(pa.array(there)).columns, pa.array(np.full(n, dims, np.int32)),
-                                 pa.array(np.full(n, block, np.int32)),
-                                 pa.ListArray.from_arrays(ends, pa.array(cell.ravel())),
-                                 pa.ListArray.from_arrays(ends, pa.array(from_cell.ravel()))],
-                                names=["label", "id", "copies", "vector", "dims", "block", "cell", "home"])
-
-    (classes.where("leader IS NOT NULL").select("label", F.col("leader").alias("id"), "copies", "vector")
+                    place = turned[:, a:min(a + grid, a + BLOCK_DIMS, dims)]
+                    width = 4 * np.sqrt(most)
+                    home = np.floor(place / width).astype(np.int32)
+                    gap = ((home + 1) * width - place) ** 2
+                    # A copy goes to each following cell that lies within reach.
+                    row, cell, lost = np.arange(len(home)), home, np.zeros(len(home))
+                    for d in range(home.shape[1]):
+                        far = lost + gap[row, d]
+                        near = far <= most + _SLACK
+                        up = cell[near]
+                        up[:, d] += 1
+                        row, cell, lost = (np.concatenate(c) for c in ((row, row[near]), (cell, up), (lost, far[near])))
+                    for k in range(0, len(row), 8192):
+                        some = row[k:k + 8192]
+                        ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * home.shape[1])
+                        yield pa.RecordBatch.from_arrays(
+                            [*own.take(pa.array(some)).columns[:4], pa.array(np.full(len(some), dims, np.int32)),
+                             pa.array(np.full(len(some), block, np.int32)),
+                             pa.ListArray.from_arrays(ends, pa.array(cell[k:k + 8192].ravel())),
+                             pa.ListArray.from_arrays(ends, pa.array(home[some].ravel()))],
+                            names=["label", "id", "copies", "vector", "dims", "block", "cell", "home"])
+
+    (classes.where("leader IS NOT NULL").join(large, "label", "left")
+     .select("label", F.col("leader").alias("id"), "copies", "vector", F.coalesce("grid", F.lit(GRID_DIMS)).alias("grid"))
      .mapInArrow(deal, schema).withColumn("place", F.xxhash64("label", "dims", "block", "cell"))
      .write.parquet(f"{work}/cells"))
     cells = spark.read.parquet(f"{work}/cells")
