@@ -3,7 +3,8 @@
 A file is a run of fixed-width token ids; a separator id ends each document. Files are
 cut into blocks that tasks read and search on their own. A document that crosses a block
 border is put together afterwards: a running maximum over the blocks of a file carries
-the last separator forward, and a running sum numbers the documents.
+the last separator forward, and a running sum numbers the documents. Only two numbers a
+block take part in that, so files of any length are counted by many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.session import new_work_dir
+
 BLOCK_BYTES = 4 << 20
 
 
@@ -58,13 +61,17 @@ def count_document_tokens(files: DataFrame, end_id: int, width: int = 2, block_b
                     [pa.array([path]), pa.array([at]), pa.array([ends.tolist()], pa.list_(pa.int64()))],
                     names=["path", "at", "ends"])
 
+    work = new_work_dir(files.sparkSession, "separators")
+    blocks.mapInArrow(search, "path string, at bigint, ends array<bigint>").write.parquet(f"{work}/blocks")
+    found = files.sparkSession.read.parquet(f"{work}/blocks").where(F.size("ends") > 0)
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    found = (blocks.mapInArrow(search, "path string, at bigint, ends array<bigint>")
-             .withColumn("carried", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)))
-             .withColumn("number", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0))))
+    borders = (found.select("path", "at", F.element_at("ends", -1).alias("last"), F.size("ends").cast("bigint").alias("n"))
+               .select("path", "at", F.coalesce(F.max("last").over(before), F.lit(-1)).alias("carried"),
+                       F.coalesce(F.sum("n").over(before), F.lit(0)).alias("number")))
+    found = found.join(borders, ["path", "at"])
     starts = F.concat(F.array("carried"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
     # A last document without tokens of its own isn't one.
-    return (found.where(F.size("ends") > 0)
+    return (found
             .select("path", "number", F.posexplode(F.arrays_zip(starts.alias("last"), F.col("ends").alias("end"))).alias("i", "d"))
             .select("path", (F.col("number") + F.col("i")).alias("document"), (F.col("d.last") + 1).alias("start"),
                     (F.col("d.end") - F.col("d.last") - 1).alias("n_tokens")))
