@@ -1,13 +1,15 @@
 """Streaming daily close load: one run per staged CSV file as it lands.
 
-Staged files are read whole (``wholetext``) by a file stream in landing order,
-and each micro-batch, one file by default, runs the daily load
-(``plans.daily_load.load_daily_files``) against the target. The stream's
+Staged files are read whole (``wholetext``) by a file stream in landing order.
+A micro-batch takes the files that landed since the last one and computes their
+runs in one pass (``plans.daily_load.load_daily_files``): each file still loads
+only what neither the target nor an earlier file holds, and has its own report.
+So many small files don't take as many rounds of jobs. The stream's
 checkpoint records which files were taken, so a restart resumes after the last
-finished file. A run that crashed is retried: it takes over its own lock, keeps
-the rows it had chosen, and appends those that are missing. Each run's appended
-rows and report are written under ``runs/batch=<id>`` (``appended``,
-``reports``, and the typed lines the run parsed).
+finished micro-batch. One that crashed is retried: it takes over its own lock, keeps
+the rows it had chosen, and appends those that are missing. Its appended
+rows and reports are written under ``runs/batch=<id>`` (``appended``,
+``reports``, and the typed lines that it parsed).
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from pricelake.plans.daily_load import load_daily_files
 from pricelake.streaming.files import landed_files
 
 FILE_SCHEMA = "file_name string, landed_at timestamp_ntz, content string"
+#: Files that a micro-batch takes at most.
+FILES_PER_TRIGGER = 1_000
 
 
-def staged_file_stream(spark: SparkSession, pattern: str, root_name: str, files_per_trigger: int = 1) -> DataFrame:
+def staged_file_stream(spark: SparkSession, pattern: str, root_name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Staged files matching the glob ``pattern`` as ``file_name, landed_at,
     content`` rows; ``file_name`` is the path below the folder ``root_name``."""
     stream = landed_files(spark, files_per_trigger=files_per_trigger).text(pattern, wholetext=True)

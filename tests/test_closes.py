@@ -1,11 +1,13 @@
 """Daily close jobs against plain-Python versions over the stored tables."""
 
+import os
 from collections import Counter, defaultdict
 
 import brute_force as bf
 from helpers import as_sorted, collected, rows_of
 
 from pricelake import jobs
+from pricelake.streaming.daily import staged_file_stream, start_daily_stream
 
 
 def test_validation_and_scan(spark, data_dir):
@@ -131,3 +133,26 @@ def test_csv_export_round_trip(spark, data_dir):
     got = collected(jobs.csv_export(spark, data_dir))
     expect = [(s["company"], s["close_date"].isoformat(), str(s["close_price"])) for s in stored]
     assert got == as_sorted(expect)
+
+
+def test_stream_loads_landed_files_together(spark, tmp_path):
+    """Files that landed together take one micro-batch, and each is still a run of its own."""
+    (tmp_path / "daily").mkdir()
+    for i in range(5):
+        file = tmp_path / "daily" / f"{i}.csv"
+        file.write_text(f"company,date,close_price\nA,2024-01-0{1 + i // 2},{i}\nB{i},2024-01-01,{i}\nC,never,1\n")
+        os.utime(file, (1_700_000_000 + i,) * 2)
+
+    def run():
+        files = staged_file_stream(spark, f"{tmp_path}/daily/*.csv", "daily")
+        start_daily_stream(spark, files, f"{tmp_path}/closes", f"{tmp_path}/runs", f"{tmp_path}/ckpt").awaitTermination()
+
+    run()
+    assert len(list((tmp_path / "runs").glob("batch=*"))) == 1
+    reports = collected(spark.read.parquet(f"{tmp_path}/runs/*/reports"))
+    assert reports == [(f"{i}.csv", "success with warning", 3, 1, i % 2, 2 - i % 2) for i in range(5)]
+    late = tmp_path / "daily" / "late.csv"
+    late.write_text("company,date,close_price\nA,2024-01-01,9\nD,2024-01-01,9\n")
+    run()
+    stored = collected(spark.read.parquet(f"{tmp_path}/closes").select("company", "close_price"))
+    assert stored == as_sorted([("A", 0), ("A", 2), ("A", 4), ("D", 9), *((f"B{i}", i) for i in range(5))])
