@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.functions.jsontext import add_json_objects
-from pricelake.functions.partitions import spread
+from pricelake.functions.partitions import spread, task_count
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -49,13 +49,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def object_lines(records: DataFrame) -> DataFrame:
     """Lines of every staged object: ``object_key, line_no, line``.
 
-    One shuffle, by object: inside each object the records are sorted by
-    arrival; copies (same shard and sequence number, hence same arrival) are
-    adjacent and dropped with ``lag``; a running count of line feeds numbers
-    the pieces of each record; pieces of one line are joined in order. The
-    window and the grouping reuse the object partitioning, so there is no
-    further exchange. An object is one delivered file, bounded by the delivery
-    buffer, so a per-object window never holds more than one file.
+    One shuffle, by object, to as many tasks as can sort their records in
+    memory: inside each object the records are sorted by arrival; copies (same
+    shard and sequence number, hence same arrival) are adjacent and dropped
+    with ``lag``; a running count of line feeds numbers the pieces of each
+    record; pieces of one line are joined in order. The window and the grouping
+    reuse the object partitioning, so there is no further exchange. An object is
+    one delivered file, bounded by the delivery buffer, so a per-object window
+    never holds more than one file.
     """
     staged = records.filter(F.col("object_key").isNotNull()).select(
         "object_key", "shard_id", "seq_no", "arrived_at", F.decode("data", "UTF-8").alias("raw")
@@ -64,7 +65,7 @@ def object_lines(records: DataFrame) -> DataFrame:
     first_copy = ~(
         F.coalesce((F.lag("shard_id").over(w) == F.col("shard_id")) & (F.lag("seq_no").over(w) == F.col("seq_no")), F.lit(False))
     )
-    dedup = staged.repartition("object_key").withColumn("__first", first_copy).filter("__first").drop("__first")
+    dedup = staged.repartition(task_count(records), "object_key").withColumn("__first", first_copy).filter("__first").drop("__first")
     pieces = dedup.withColumn("pieces", F.split("raw", "\n", -1)).withColumn(
         "line_feeds", (F.size("pieces") - 1).cast("bigint")
     )

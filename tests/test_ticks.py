@@ -4,8 +4,11 @@ from collections import Counter, defaultdict
 
 import brute_force as bf
 from helpers import as_sorted, collected, rows_of
+from pyspark.sql import functions as F
 
 from pricelake import jobs
+from pricelake.functions import partitions
+from pricelake.sources.tick_records import object_lines
 
 
 def test_record_typing(spark, data_dir):
@@ -180,3 +183,14 @@ def test_synthetic_batches(spark, data_dir):
     daily = jobs.synth_daily_files(spark, data_dir).collect()
     assert Counter(r.batch_id for r in daily) == Counter({b: n_symbols for b in range(1, jobs.BATCHES + 1)})
     assert all(bf.whole(r.close_price) is not None and bf.ts(r.date) is not None for r in daily)
+
+
+def test_object_records_are_dealt_by_their_number(spark, monkeypatch):
+    """However well records compress, no task sorts many more of them than it was meant to."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 50)
+    rows = spark.range(2000).select(
+        F.col("id").alias("seq_no"), F.lit(1).alias("shard_id"), F.lit(b"{}\n").alias("data"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("arrived_at"), F.concat(F.lit("o"), F.col("id") % 500).alias("object_key"))
+    per_task = object_lines(rows).groupBy(F.spark_partition_id()).count().collect()
+    # Each object has four lines and, after its last line feed, an empty one.
+    assert sum(r["count"] for r in per_task) == 2500 and max(r["count"] for r in per_task) < 200
