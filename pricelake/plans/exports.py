@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.partitions import task_count
 from pricelake.operators.encode import close_csv_columns, jsonl_lines, wire_records, stream_partition
 from pricelake.sources.daily_files import read_staged_texts, scan_daily_files
 
@@ -22,6 +23,8 @@ CR = "\r"
 # (the CSV round trip reads each file as one text value) never gets an
 # unbounded one.
 MAX_ROWS_PER_FILE = 200_000
+#: A stream partition is written in one piece for this many tasks.
+PIECES_SHARE = 8
 
 
 def _rename_parts(spark: SparkSession, folder: str, suffix: str, stamp: datetime) -> list[str]:
@@ -94,10 +97,12 @@ def write_batch_csv_files(spark: SparkSession, rows: DataFrame, work: str, stamp
 
 def route_records(spark: SparkSession, records: DataFrame, stream_path: str) -> DataFrame:
     """Appends keyed records to the stream at ``stream_path``, one folder per stream partition,
-    and returns the stream. All runs send a key to the same partition; one with very many records
-    is written as several files by several tasks."""
+    and returns the stream. All runs send a key to the same partition; with many records, each
+    partition is written in pieces by several tasks, none of which sorts more than fits in memory."""
     routed = records.withColumn("stream_partition", stream_partition())
-    routed.hint("rebalance", "stream_partition").write.mode("append").partitionBy("stream_partition").parquet(stream_path)
+    tasks = task_count(records)
+    piece = F.pmod(F.xxhash64("value"), F.lit(-(-tasks // PIECES_SHARE)))
+    routed.repartition(tasks, "stream_partition", piece).write.mode("append").partitionBy("stream_partition").parquet(stream_path)
     return spark.read.schema(routed.schema).parquet(stream_path)
 
 

@@ -4,8 +4,11 @@ import json
 from collections import Counter
 
 from helpers import as_sorted, collected, rows_of
+from pyspark.sql import functions as F
 
 from pricelake import jobs
+from pricelake.functions import partitions
+from pricelake.plans.exports import route_records
 
 
 def test_catalog_registration_counts(spark, data_dir):
@@ -36,3 +39,12 @@ def test_text_layouts(spark, data_dir):
     assert lines == Counter(_wire(r, True) for r in history)
     wire = Counter((r["key"], bytes(r["value"])) for r in jobs.encode_wire_records(spark, data_dir).collect())
     assert wire == Counter((r["symbol"], (_wire(r, False) + "\n").encode("utf-8")) for r in history)
+
+
+def test_stream_of_one_key_is_written_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 50)
+    records = spark.range(4000).select(F.lit("A").alias("key"), F.col("id").cast("string").cast("binary").alias("value"))
+    stream = route_records(spark, records, f"{tmp_path}/stream")
+    per_file = [r["count"] for r in stream.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 4000 and max(per_file) < 1600
+    assert stream.select("stream_partition").distinct().count() == 1
