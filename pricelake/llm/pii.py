@@ -29,9 +29,9 @@ from pricelake.llm.boosting import BoostedTrees, fit_boosted_trees
 from pricelake.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, at most.
-TRAINING_DOCUMENTS = 4_000
 PRECISION = 0.98
+#: Held-out scores are counted in steps of this fineness.
+SCORE_STEPS = 10_000
 #: Held-out positives that it takes to set a kind's threshold by precision; with fewer it is EVEN_CHANCE.
 LEAST_HELD_OUT = 20
 EVEN_CHANCE = 0.5
@@ -219,62 +219,53 @@ def _examples(text: str, held_out: bool) -> list[tuple[bool, bool, list[float]]]
     return rows
 
 
-def _telling_texts(docs: DataFrame, sample: int) -> DataFrame:
-    """Distinct texts to learn from: an equal share of ``sample`` for each kind, from those that
-    hold a standard find of it, and one for those with other proposals."""
+def learn_personal_data(docs: DataFrame) -> PersonalDataModel:
+    """Learns from all documents, equal texts once; a third of them, chosen by a hash of the
+    text, set the thresholds."""
+    spark = docs.sparkSession
+    work = new_work_dir(spark, "personal-data")
+    schema = "held_out boolean, positive boolean, features array<double>"
 
-    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for text in batch.column(0):
                 text = text.as_py()
-                found, runs = standard_spans(text)
-                kinds = {kind for kind, _, _ in found} | ({len(KINDS)} if any(True for _ in proposals(text, found, runs)) else set())
-                rows += [(key, kind) for kind in kinds]
-            if rows:
-                keys, kinds = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(kinds, pa.int32())], names=["key", "kind"])
-
-    likely = docs.where(F.col("text").rlike(r"@|[0-9][ ().0-9-]{5}")).select(F.xxhash64("text").alias("key"), "text")
-    work = new_work_dir(docs.sparkSession, "personal-data")
-    likely.mapInArrow(held, "key bigint, kind int").distinct().write.parquet(f"{work}/kinds")
-    kinds = docs.sparkSession.read.parquet(f"{work}/kinds")
-    share, chosen = max(1, sample // (len(KINDS) + 1)), F.lit(False)
-    for kind, n in kinds.groupBy("kind").count().collect():
-        chosen |= (F.col("kind") == kind) & (F.pmod("key", F.lit(-(-n // share))) == 0)
-    return likely.join(F.broadcast(kinds.where(chosen).select("key").distinct()), "key", "left_semi").select("text").distinct()
-
-
-def learn_personal_data(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> PersonalDataModel:
-    """Learns from about ``sample`` documents at most, spread by a hash of the text and
-    shared out among the kinds; a third of them set the thresholds."""
+                if rows := _examples(text, zlib.crc32(text.encode()) % 3 == 0):
+                    a, b, c = zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(a), pa.array(b), pa.array(c, pa.list_(pa.float64()))], names=["held_out", "positive", "features"])
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    telling = docs.where(F.col("text").rlike(r"@|[0-9][ ().0-9-]{5}")).select("text").distinct()
+    known = [(a, b, [float(v) for v in c]) for text in _KNOWN for a, b, c in _examples(text, False)] * 10
+    telling.mapInArrow(examples, schema).unionByName(spark.createDataFrame(known, schema)).write.parquet(f"{work}/examples")
+    rows = spark.read.parquet(f"{work}/examples")
+    trees = fit_boosted_trees(rows.where("NOT held_out"), f"{work}/fit")
+    return PersonalDataModel(trees, _thresholds(rows.where("held_out"), trees))
+
+
+def _thresholds(held: DataFrame, trees: BoostedTrees) -> tuple[float, ...]:
+    """Each kind's threshold, from the number of held-out examples at every score."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for text in batch.column(0).to_pylist() for row in _examples(text, zlib.crc32(text.encode()) % 3 == 0)]
-            if rows:
-                a, b, c = zip(*rows)
+            if batch.num_rows:
+                x = np.array(batch.column(0).to_pylist())
+                steps = np.floor(trees.probability(x) * SCORE_STEPS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a), pa.array(b), pa.array(c, pa.list_(pa.float64()))], names=["held_out", "positive", "features"])
+                    [pa.array(x[:, :len(KINDS)].argmax(axis=1).astype(np.int32)), pa.array(steps), batch.column(1)], names=["kind", "step", "positive"])
 
-    rows = _telling_texts(docs, sample).mapInArrow(examples, "held_out boolean, positive boolean, features array<double>").toPandas()
-    known = [row for text in _KNOWN for row in _examples(text, False)] * 10
-    held, y = (np.array([row[k] for row in known] + rows[name].tolist(), bool) for k, name in enumerate(("held_out", "positive")))
-    x = np.array([row[2] for row in known] + rows["features"].tolist())
-    trees = fit_boosted_trees(x[~held], y[~held].astype(float))
+    judged = held.select("features", "positive").mapInArrow(judge, "kind int, step int, positive boolean")
+    counts = judged.groupBy("kind", "step").agg(F.count("*").alias("n"), F.count_if("positive").alias("right")).toPandas()
     thresholds = []
     for kind in range(len(KINDS)):
-        own = held & (x[:, kind] == 1)
-        score, right = trees.probability(x[own]), y[own]
-        order = np.argsort(-score, kind="stable")
-        precision = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(precision >= PRECISION)
-        if right.sum() >= LEAST_HELD_OUT and len(good):  # halfway to the next lower score, and never below an even chance
-            ranked = np.append(score[order], 0.0)
+        own = counts[counts["kind"] == kind].sort_values("step", ascending=False)
+        good = np.flatnonzero(own["right"].cumsum() >= PRECISION * own["n"].cumsum())
+        if own["right"].sum() >= LEAST_HELD_OUT and len(good):  # halfway to the next lower score, and never below an even chance
+            ranked = np.append(own["step"] / SCORE_STEPS, 0.0)
             thresholds.append(max(EVEN_CHANCE, float(ranked[good[-1]:good[-1] + 2].mean())))
         else:
             thresholds.append(EVEN_CHANCE)
-    return PersonalDataModel(trees, tuple(thresholds))
+    return tuple(thresholds)
 
 
 def personal_spans(text: str, model: PersonalDataModel) -> tuple[list[Span], list[Span]]:

@@ -2,10 +2,12 @@
 
 import random
 import re
+import zlib
 
 import numpy as np
 
-from pricelake.llm import embeddings, minhash, pii, toxicity
+from pricelake.llm import boosting, embeddings, minhash, pii, toxicity
+from pricelake.session import new_work_dir
 
 
 def components(links, ids):
@@ -195,3 +197,25 @@ def test_personal_data_in_odd_and_long_texts():
     numbers = " ".join(str(1234567 + i) for i in range(100_000))
     found, runs = pii.standard_spans(numbers)
     assert sum(1 for _ in pii.proposals(numbers, found, runs)) >= 100_000
+
+
+def test_personal_data_is_learned_from_every_document(spark, monkeypatch):
+    # The addresses are made up for the test.
+    df = spark.range(6000).selectExpr("id AS doc_id", "concat('write to user', id, '@example.org today') AS text")
+    seen = []
+
+    def fit(rows, path):
+        seen.append(rows.where("positive AND features[0] = 1").count())
+        return boosting.fit_boosted_trees(rows, path, trees=1)
+
+    monkeypatch.setattr(pii, "fit_boosted_trees", fit)
+    pii.learn_personal_data(df)
+    learned = sum(zlib.crc32(f"write to user{i}@example.org today".encode()) % 3 != 0 for i in range(6000))
+    assert seen[0] >= 2 * learned  # as written, and spelled loosely
+
+
+def test_boosted_trees_learn_a_rule(spark):
+    rows = spark.range(3000).selectExpr("array(double(id % 7), double(id % 11), double(id % 2)) AS features", "id % 7 > 3 AND id % 11 < 5 AS positive")
+    trees = boosting.fit_boosted_trees(rows, new_work_dir(spark, "trees"), trees=10)
+    x = np.array([r.features for r in rows.collect()])
+    assert ((trees.probability(x) > 0.5) == ((x[:, 0] > 3) & (x[:, 1] < 5))).all()
