@@ -8,7 +8,8 @@ judged on its own and nothing leaves the JVM.
 
 The value is built in a few small projections, each naming the columns of the
 one before, so no sub-expression is copied into another and every generated
-method stays small. A final ``fence`` keeps later filters on the result from
+method stays small: the JVM never compiles one of more than 8000 bytes of
+bytecode, but interprets it, many times slower. A final ``fence`` keeps later filters on the result from
 being pushed below the parse (which would inline and re-run it).
 """
 
@@ -31,6 +32,13 @@ TIMESTAMP_PATTERN = (
     r"(?:[ T]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
+# The usual texts, which need no parts: a short row of digits, and a date or a date with a full
+# time in fixed places. Everything else takes the general way.
+PLAIN_NUMBER_PATTERN = r"^[0-9]{1,18}\z"
+PLAIN_TIMESTAMP_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+)
+
 _TRIM = r"^\s+|\s+\z"
 _BIG_EXPONENT = 10**12
 _SEP = "\u0001"
@@ -85,18 +93,23 @@ def add_whole_number(df: DataFrame, src: str, out: str) -> DataFrame:
 
     parts = c("parts")
     stages = [
-        {n("t"): strip_spaces(src)},
+        {n("plain"): F.coalesce(F.col(src).rlike(PLAIN_NUMBER_PATTERN), F.lit(False))},
+        # Null for plain text, so that the next stages cost it nothing.
+        {n("t"): strip_spaces(F.when(~c("plain"), F.col(src)))},
         {n("ok"): F.coalesce(c("t").rlike(NUMBER_PATTERN), F.lit(False)), n("parts"): _groups(c("t"), _NUMBER_GROUPS, 4)},
         {
             n("neg"): F.get(parts, 0) == "-",
             n("ip"): F.get(parts, 1),
             n("digits"): F.concat(F.get(parts, 1), F.get(parts, 2)),
-            n("exp"): F.when(F.get(parts, 3) == "", F.lit(0).cast("bigint"))
-            .when(F.get(parts, 3).try_cast("bigint").isNotNull(), F.greatest(F.lit(-_BIG_EXPONENT), F.least(F.lit(_BIG_EXPONENT), F.get(parts, 3).try_cast("bigint"))))
-            .when(F.get(parts, 3).startswith("-"), F.lit(-_BIG_EXPONENT).cast("bigint"))
-            .otherwise(F.lit(_BIG_EXPONENT).cast("bigint")),
+            # An exponent too long for a bigint counts as a big one of its sign.
+            n("power"): F.when(F.get(parts, 3) == "", F.lit(0).cast("bigint")).otherwise(
+                F.coalesce(F.get(parts, 3).try_cast("bigint"), F.when(F.get(parts, 3).startswith("-"), F.lit(-_BIG_EXPONENT)).otherwise(F.lit(_BIG_EXPONENT)))
+            ),
+        },
+        {
+            n("exp"): F.greatest(F.lit(-_BIG_EXPONENT), F.least(F.lit(_BIG_EXPONENT), c("power"))),
+            n("sig"): F.regexp_replace(c("digits"), r"^0+", ""),
         },
-        {n("sig"): F.regexp_replace(c("digits"), r"^0+", "")},
         # digits left of the decimal point once leading zeros are gone
         {n("len"): F.length(c("ip")).cast("bigint") + c("exp") - (F.length(c("digits")) - F.length(c("sig")))},
         {n("keep"): F.least(F.greatest(c("len"), F.lit(0)), F.lit(20)).cast("int")},
@@ -108,7 +121,8 @@ def add_whole_number(df: DataFrame, src: str, out: str) -> DataFrame:
             ).try_cast("bigint")
         },
         {
-            n("result"): F.when(~c("ok"), F.lit(None).cast("bigint"))
+            n("result"): F.when(c("plain"), F.col(src).try_cast("bigint"))
+            .when(~c("ok"), F.lit(None).cast("bigint"))
             .when((c("sig") == "") | (c("len") <= 0), F.lit(0).cast("bigint"))
             .when(c("len") > 19, F.lit(None).cast("bigint"))
             .otherwise(c("value"))
@@ -141,11 +155,12 @@ def add_timestamp(
     parts = c("parts")
 
     def num(i: int) -> Column:
-        part = F.get(parts, i)
-        return F.when(part == "", F.lit("0")).otherwise(part).try_cast("int")
+        return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
 
+    other = F.coalesce(c("t"), F.col(src))
     stages = [
-        {n("t"): strip_spaces(src)},
+        {n("plain"): F.coalesce(F.col(src).rlike(PLAIN_TIMESTAMP_PATTERN), F.lit(False))},
+        {n("t"): strip_spaces(F.when(~c("plain"), F.col(src)))},
         {n("ok"): F.coalesce(c("t").rlike(TIMESTAMP_PATTERN), F.lit(False)), n("parts"): _groups(c("t"), TIMESTAMP_PATTERN, 7)},
         {
             n("y"): num(0),
@@ -163,11 +178,12 @@ def add_timestamp(
             )
         },
         {
-            n("iso"): F.when(c("ok") & (c("h") < 24) & (c("mi") < 60) & (c("s") < 60), c("ts")),
+            n("iso"): F.when(c("plain"), F.substring(src, 1, 19).try_cast("timestamp_ntz"))
+            .when(c("ok") & (c("h") < 24) & (c("mi") < 60) & (c("s") < 60), c("ts")),
         },
         {
             n("result"): (
-                F.coalesce(c("iso"), *[F.try_to_timestamp(c("t"), F.lit(f)).cast("timestamp_ntz") for f in extra_formats])
+                F.coalesce(c("iso"), *[F.try_to_timestamp(other, F.lit(f)).cast("timestamp_ntz") for f in extra_formats])
                 if extra_formats
                 else c("iso")
             ).cast("date" if as_date else "timestamp_ntz")

@@ -119,20 +119,19 @@ def add_json_objects(df: DataFrame, src: str, out: str) -> DataFrame:
     ``price`` is a number's literal text or a string's value; any other JSON
     type gives null for that field.
 
-    Text in the producer's usual flat shape is decoded on the JVM: the match
-    flag and the captured groups are computed once in their own projection
-    (sub-expressions inside a CASE branch are not shared, so building them in
-    place would repeat the regex per field). The Python helper receives only
-    the rest; rows already decoded reach it as nulls.
+    Text in the producer's usual flat shape is decoded on the JVM: one pass of
+    the regex, in a projection of its own, puts a mark and the captured groups
+    in place of text that matches and leaves other text as it is. The Python
+    helper receives only the rest; rows already decoded reach it as nulls.
     """
     k = uuid.uuid4().hex[:8]
-    flag, groups = f"__flat_{k}", f"__groups_{k}"
-    template = "\u0001".join(f"${i}" for i in range(1, 7))
-    df = df.withColumn(flag, F.coalesce(F.col(src).rlike(FLAT_TICK_PATTERN), F.lit(False)))
-    df = df.withColumn(
-        groups,
-        F.when(F.col(flag), F.split(F.regexp_replace(F.col(src), FLAT_TICK_PATTERN, template), "\u0001", -1)),
-    )
+    flat, flag, groups = f"__text_{k}", f"__flat_{k}", f"__groups_{k}"
+    mark = "\u0001"
+    template = mark + mark.join(f"${i}" for i in range(1, 7))
+    df = df.withColumn(flat, F.regexp_replace(F.col(src), FLAT_TICK_PATTERN, template))
+    # Text that matches begins with white space or a brace, never with the mark.
+    df = df.withColumn(flag, F.coalesce(F.col(flat).startswith(mark) & ~F.col(src).startswith(mark), F.lit(False)))
+    df = df.withColumn(groups, F.when(F.col(flag), F.split(F.substring(flat, 2, 2**31 - 1), mark, -1)))
     g = F.col(groups)
 
     def unquoted(i: int) -> Column:
@@ -142,4 +141,4 @@ def add_json_objects(df: DataFrame, src: str, out: str) -> DataFrame:
     price = F.when(F.get(g, 2) != "", unquoted(2)).when(F.get(g, 3) != "", F.get(g, 3))
     decoded = F.array(F.struct(unquoted(0).alias("symbol"), price.alias("price"), unquoted(4).alias("produced_at")))
     slow = _json_objects_udf(F.when(~F.col(flag), F.col(src)))
-    return df.withColumn(out, F.when(F.col(flag), decoded).otherwise(slow)).drop(flag, groups)
+    return df.withColumn(out, F.when(F.col(flag), decoded).otherwise(slow)).drop(flat, flag, groups)

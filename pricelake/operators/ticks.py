@@ -51,7 +51,7 @@ def type_record_rows(recs: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), F.lit(BAD_PRICE))
         .when(F.col("produced_at").isNull(), F.lit(BAD_TIME))
     )
-    return fence(p.withColumn("reason", reason))
+    return fence(p.withColumn("reason", reason).drop("one_object"))
 
 
 def clean_ticks(records: DataFrame) -> DataFrame:

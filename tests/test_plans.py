@@ -1,9 +1,13 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
 import os
+import re
 
 from pricelake import jobs
+from pricelake.operators import ticks
 from pricelake.plans import daily_load
+from pricelake.sources.tick_records import scan_tick_objects
+from pricelake.streaming.ticks import history_rows
 
 
 def _plan(df):
@@ -40,3 +44,17 @@ def test_tick_typing_sends_only_unusual_text_to_python(spark, data_root):
     plan = _plan(jobs.clean_ticks(spark, os.path.join(data_root, "sf0.001")))
     assert "ArrowEvalPython" in plan
     assert "CASE WHEN NOT __flat_" in plan
+
+
+def test_tick_typing_is_compiled(spark, data_root, capsys):
+    """The JVM interprets methods of more than 8000 bytes of bytecode."""
+    records = spark.read.parquet(os.path.join(data_root, "sf0.001", "tick_records.parquet"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for typed in (history_rows(records), ticks.clean_ticks_arrival(records), ticks.typed_scan(scan_tick_objects(records))):
+            typed.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -353,3 +353,15 @@ def test_each_object_replaces_the_snapshot(spark):
     objects.start_object_snapshots(spark, f"{work}/in", f"{work}/latest", f"{work}/checkpoint").awaitTermination()
     prices = {k: [r.price for r in objects.read_object_snapshot(spark, f"{work}/latest", k).collect()] for k in ("a", "b", "c", None)}
     assert prices == {"a": [2], "b": [1, 1], "c": [], None: []}
+
+
+def test_plain_texts_are_typed_like_all_others(spark):
+    """A space before the text changes nothing but the way it is read."""
+    times = ["2024-03-01", "2024-03-01 10:11:12", "2024-03-01T10:11:12Z", "2024-03-01 10:11:12+02:00", "2024-02-30 10:00:00",
+             "2023-02-29", "2024-03-01 24:00:00", "2024-03-01 10:60:00", "2024-03-01 10:00:60", "2024-13-01", "9999-12-31 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in times], "s string").selectExpr("s", "' ' || s AS spaced")
+    rows = add_timestamp(add_timestamp(df, "s", "t"), "spaced", "u").collect()
+    assert all(r.t == r.u for r in rows) and sum(r.t is not None for r in rows) >= 5
+    df = spark.createDataFrame([(n,) for n in ["0", "007", "143", "9" * 18, "9" * 19]], "s string").selectExpr("s", "' ' || s AS spaced")
+    rows = add_whole_number(add_whole_number(df, "s", "n"), "spaced", "m").collect()
+    assert all(r.n == r.m for r in rows) and [r.n for r in rows[:3]] == [0, 7, 143]
