@@ -32,6 +32,7 @@ def unseen_records(spark: SparkSession, batch: DataFrame, seen_path: str, batch_
 
 
 def remember_records(batch: DataFrame, seen_path: str, batch_id: int) -> None:
-    """Keeps the keys of a micro-batch. Call it once the batch's own work is stored."""
+    """Keeps the keys of a micro-batch, each day's in as few files as they fill. Call it once the
+    batch's own work is stored."""
     keys = batch.select(*RECORD_KEY, _day().alias("arrived_on"), F.lit(batch_id).cast("bigint").alias("batch")).distinct()
-    (keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrived_on", "batch").parquet(seen_path))
+    (keys.hint("rebalance", "arrived_on").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrived_on", "batch").parquet(seen_path))

@@ -38,3 +38,14 @@ def test_a_batch_looks_only_at_its_own_days(spark):
     assert seen.unseen_records(spark, again, work, 0).count() == 3  # a repeated batch doesn't hide its own records
     seen.remember_records(again, work, 1)
     assert seen.unseen_records(spark, again, work, 2).count() == 0
+
+
+def test_keys_of_a_day_lie_in_one_file(spark):
+    work = new_work_dir(spark, "seen-files")
+    rows = [(seq, 0, None, b"", dt.datetime(2024, 5, 1 + seq % 2, 12), None) for seq in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        seen.remember_records(spark.createDataFrame(rows, RECORD_SCHEMA), work, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spark.read.parquet(work).inputFiles()) == 2 and spark.read.parquet(work).count() == 200
