@@ -8,12 +8,13 @@ sent without a final line feed run together with the next one on one line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelake.functions.jsontext import add_json_objects
 from pricelake.functions.partitions import spread, task_count
+from pricelake.functions.recordtext import join_record_texts
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -46,44 +47,24 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return spread(records).groupBy(*RECORD_KEY).agg(*aggs)
 
 
-def object_lines(records: DataFrame) -> DataFrame:
-    """Lines of every staged object: ``object_key, line_no, line``.
-
-    One shuffle, by object, to as many tasks as can sort their records in
-    memory: inside each object the records are sorted by arrival; copies (same
-    shard and sequence number, hence same arrival) are adjacent and dropped
-    with ``lag``; a running count of line feeds numbers the pieces of each
-    record; pieces of one line are joined in order. The window and the grouping
-    reuse the object partitioning, so there is no further exchange. An object is
-    one delivered file, bounded by the delivery buffer, so a per-object window
-    never holds more than one file.
+def object_texts(records: DataFrame) -> DataFrame:
+    """Text of every staged object: ``object_key, landed_at, content``, its records end to end in
+    arrival order, each once, and the latest arrival among them.
+
+    One shuffle, by object, to as many tasks as can sort their records in memory; the sorted
+    texts are then joined as they stream by. An object is one delivered file, bounded by the
+    delivery buffer, so a task never holds more than one file besides its sort.
     """
-    staged = records.filter(F.col("object_key").isNotNull()).select(
-        "object_key", "shard_id", "seq_no", "arrived_at", F.decode("data", "UTF-8").alias("raw")
-    )
-    w = Window.partitionBy("object_key").orderBy(*ARRIVAL_ORDER)
-    first_copy = ~(
-        F.coalesce((F.lag("shard_id").over(w) == F.col("shard_id")) & (F.lag("seq_no").over(w) == F.col("seq_no")), F.lit(False))
-    )
-    dedup = staged.repartition(task_count(records), "object_key").withColumn("__first", first_copy).filter("__first").drop("__first")
-    pieces = dedup.withColumn("pieces", F.split("raw", "\n", -1)).withColumn(
-        "line_feeds", (F.size("pieces") - 1).cast("bigint")
-    )
-    before = F.coalesce(F.sum("line_feeds").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = pieces.withColumn("feeds_before", before)
-    exploded = numbered.select(
-        "object_key",
-        "arrived_at",
-        "shard_id",
-        "seq_no",
-        "feeds_before",
-        F.posexplode("pieces").alias("piece_no", "piece"),
-    ).withColumn("line_no", (F.col("feeds_before") + F.col("piece_no") + 1).cast("int"))
-    lines = exploded.groupBy("object_key", "line_no").agg(
-        F.sort_array(F.collect_list(F.struct("arrived_at", "shard_id", "seq_no", "piece_no", "piece"))).alias("parts")
-    )
-    line = F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["piece"]), ""), r"\r\z", "")
-    return lines.select("object_key", "line_no", line.alias("line"))
+    staged = records.select(
+        "object_key", "arrived_at", "shard_id", "seq_no", F.decode("data", "UTF-8").alias("raw")
+    ).where("object_key IS NOT NULL AND raw IS NOT NULL")
+    dealt = staged.repartition(task_count(records), "object_key").sortWithinPartitions("object_key", *ARRIVAL_ORDER)
+    return dealt.mapInArrow(join_record_texts, "object_key string, landed_at timestamp_ntz, content string")
+
+
+def object_lines(records: DataFrame) -> DataFrame:
+    """Lines of every staged object: ``object_key, line_no, line``."""
+    return text_lines(object_texts(records))
 
 
 def scan_tick_objects(records: DataFrame) -> DataFrame:

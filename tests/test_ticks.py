@@ -1,6 +1,7 @@
 """Tick and queue jobs against plain-Python versions over the stored tables."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import brute_force as bf
 from helpers import as_sorted, collected, rows_of
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake import jobs
 from pricelake.functions import partitions
-from pricelake.sources.tick_records import object_lines
+from pricelake.sources.tick_records import object_lines, object_texts
 
 
 def test_record_typing(spark, data_dir):
@@ -194,3 +195,26 @@ def test_object_records_are_dealt_by_their_number(spark, monkeypatch):
     per_task = object_lines(rows).groupBy(F.spark_partition_id()).count().collect()
     # Each object has four lines and, after its last line feed, an empty one.
     assert sum(r["count"] for r in per_task) == 2500 and max(r["count"] for r in per_task) < 200
+
+
+def test_object_text_is_joined_from_sorted_records(spark):
+    """Made-up records of three objects: a copy, texts without line ends, copies of keyless records,
+    and an object longer than one batch. No aggregate or window holds the records."""
+    t = [datetime(2024, 1, 1, 10, 0, s) for s in range(60)]
+    rows = [("b", 1, 2, b"2\n3", t[2]), ("b", 1, 1, b"1\n", t[1]), ("b", 1, 1, b"1\n", t[1]), ("b", 2, 1, b"4\r\n", t[2]),
+            ("a", None, 1, b"x", t[5]), ("a", None, 1, b"x", t[5]), (None, 1, 9, b"lost", t[9])]
+    rows += [("c", 1, n, f"{n},".encode(), t[n]) for n in range(50)]
+    records = spark.createDataFrame(rows, "object_key string, shard_id int, seq_no bigint, data binary, arrived_at timestamp_ntz")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        texts = {r.object_key: (r.landed_at, r.content) for r in object_texts(records).collect()}
+        lines = object_lines(records)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r.object_key, r.line_no, r.line) for r in lines.where("object_key = 'b'").collect())
+    finally:
+        spark.conf.set(size, before)
+    assert texts == {"a": (t[5], "xx"), "b": (t[2], "1\n2\n34\r\n"), "c": (t[49], "".join(f"{n}," for n in range(50)))}
+    assert found == [("b", 1, "1"), ("b", 2, "2"), ("b", 3, "34"), ("b", 4, "")]
+    assert "Aggregate" not in plan and "Window" not in plan
