@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelake.functions.partitions import spread
 from pricelake.operators.ticks import typed_scan
 from pricelake.sources.tick_records import parse_object_lines, text_lines
 from pricelake.streaming.files import landed_files
@@ -29,7 +30,7 @@ OBJECT_SCHEMA = T.StructType(
 
 def clean_object_ticks(objects: DataFrame) -> DataFrame:
     """Clean rows of staged object text: ``object_key, symbol, price, produced_at``."""
-    typed = typed_scan(parse_object_lines(text_lines(objects)))
+    typed = typed_scan(parse_object_lines(text_lines(spread(objects))))
     return typed.filter(~F.col("bad")).select(
         "object_key", "symbol", F.col("whole_price").alias("price"), F.col("ts").alias("produced_at")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelake import jobs
 from pricelake.functions import partitions
 from pricelake.sources.tick_records import object_lines, object_texts
+from pricelake.streaming.objects import clean_object_ticks
 
 
 def test_record_typing(spark, data_dir):
@@ -218,3 +219,13 @@ def test_object_text_is_joined_from_sorted_records(spark):
     assert texts == {"a": (t[5], "xx"), "b": (t[2], "1\n2\n34\r\n"), "c": (t[49], "".join(f"{n}," for n in range(50)))}
     assert found == [("b", 1, "1"), ("b", 2, "2"), ("b", 3, "34"), ("b", 4, "")]
     assert "Aggregate" not in plan and "Window" not in plan
+
+
+def test_landed_objects_are_parsed_on_all_cores(spark):
+    """A micro-batch's few files hold many objects (made up here); they are dealt to every core."""
+    text = '{"symbol": "A", "price": 1, "produced_at": "2024-01-01 10:00:00"}\n'
+    objects = spark.range(40).select(
+        F.concat(F.lit("o"), "id").alias("object_key"), F.lit("2024-01-01").cast("timestamp_ntz").alias("landed_at"), F.lit(text).alias("content"))
+    ticks = clean_object_ticks(objects.coalesce(1))
+    assert ticks.count() == 40
+    assert ticks.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
