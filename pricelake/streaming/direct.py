@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelake.functions.partitions import spread
 from pricelake.operators.latest import from_newest_key, latest_per_symbol, latest_prices, newest_key
 from pricelake.operators.ticks import typed_scan
 from pricelake.plans.committed import newest_commit, read_committed
@@ -79,7 +80,7 @@ def load_landed_objects(
     to ``run_dir/changes``, their reports to ``run_dir/reports``, and the snapshot before the
     first of them to ``run_dir/before``."""
     check_destinations(spark, history_path, snapshot_root)
-    typed_scan(parse_object_lines(text_lines(objects))).select("object_key", "bad", "symbol", "whole_price", "ts").write.mode(
+    typed_scan(parse_object_lines(text_lines(spread(objects)))).select("object_key", "bad", "symbol", "whole_price", "ts").write.mode(
         "overwrite"
     ).parquet(f"{run_dir}/typed")
     typed = spark.read.parquet(f"{run_dir}/typed")

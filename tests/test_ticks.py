@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelake import jobs
 from pricelake.functions import partitions
 from pricelake.sources.tick_records import object_lines, object_texts
+from pricelake.streaming.direct import load_landed_objects
 from pricelake.streaming.objects import clean_object_ticks
 
 
@@ -229,3 +230,14 @@ def test_landed_objects_are_parsed_on_all_cores(spark):
     ticks = clean_object_ticks(objects.coalesce(1))
     assert ticks.count() == 40
     assert ticks.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_direct_load_parses_on_all_cores(spark, tmp_path):
+    """As above, for objects (made up here) that are loaded as they land."""
+    text = '{"symbol": "A", "price": 1, "produced_at": "2024-01-01 10:00:00"}\n'
+    objects = spark.range(40).select(
+        F.concat(F.lit("o"), "id").alias("object_key"), F.lit("2024-01-01").cast("timestamp_ntz").alias("landed_at"), F.lit(text).alias("content"))
+    load_landed_objects(spark, objects.coalesce(1), f"{tmp_path}/history", f"{tmp_path}/latest", f"{tmp_path}/run")
+    typed = spark.read.parquet(f"{tmp_path}/run/typed")
+    assert typed.count() == 40
+    assert typed.select("_metadata.file_path").distinct().count() == spark.sparkContext.defaultParallelism
