@@ -5,7 +5,7 @@ without error, and both ``from_json`` and ``parse_json`` rewrite number text
 (``101.60`` becomes ``101.6``). Tick lines need neither: a line is valid only
 when it is made of complete JSON objects, and a price keeps its literal text.
 This module holds the one small per-value helper that does that, run through an
-Arrow-batched pandas UDF; ordering, line assembly, typing and every join stay
+Arrow-batched pandas UDF; ordering, line splitting, typing and every join stay
 in Spark.
 """
 
