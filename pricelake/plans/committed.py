@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelake.plans.storage import children, file_system
+from pricelake.plans.storage import append_partitioned, children, file_system
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def _commit(spark: SparkSession, root: str, last: Commit, folders: dict[str, str
 def _write(rows: DataFrame, root: str) -> str:
     folder = f"{root}/data/load=run-{uuid.uuid4().hex}"
     if "p_year" in rows.columns:
-        rows.hint("rebalance", "p_year").write.partitionBy("p_year").parquet(folder)
+        append_partitioned(rows, folder)
     else:
         rows.write.parquet(folder)
     return folder

@@ -54,10 +54,24 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+#: Years whose files one task fills side by side; it sorts only the rows of further years.
+OPEN_YEARS = 16
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
 def append_partitioned(df: DataFrame, path: str) -> None:
     """Append rows under ``p_year=`` folders; existing files are never rewritten.
-    Rows are rebalanced by year first so each year gets evenly sized files."""
-    df.hint("rebalance", "p_year").write.mode("append").partitionBy("p_year").parquet(path)
+    Rows are rebalanced by year first so each year gets evenly sized files.
+
+    A task keeps a file open for each of its years. Spark would otherwise sort the task's rows by
+    year, and rows that compress well are too many to be sorted in memory."""
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, OPEN_YEARS)
+    try:
+        df.hint("rebalance", "p_year").write.mode("append").partitionBy("p_year").parquet(path)
+    finally:
+        conf.set(_OPEN_FILES, before)
 
 
 @contextlib.contextmanager

@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 from helpers import collected
+from pyspark.sql import DataFrameWriter
 
 from pricelake.functions.coerce import ntz_literal
 from pricelake.operators.latest import snapshot_versions
@@ -25,6 +26,19 @@ def prices(spark, root, **kw):
     return sorted(r.price for r in committed.read_committed(spark, root, storage.HISTORY_SCHEMA, **kw).collect())
 
 
+def test_years_are_written_side_by_side(spark, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a: seen.append(int(spark.conf.get(setting))) or write(self, *a))
+    years = range(2000, 2003 + storage.OPEN_YEARS)  # more than a task keeps open
+    root = f"{new_work_dir(spark, 'years')}/history"
+    committed.append_load(spark, root, ticks(spark, *[("A", y, y) for y in years for _ in range(2)]), "all")
+    assert seen == [storage.OPEN_YEARS] and spark.conf.get(setting) == before
+    assert prices(spark, root) == [y for y in years for _ in range(2)]
+    stored = committed.read_committed(spark, root, storage.HISTORY_SCHEMA)
+    assert stored.where("p_year = price AND year(produced_at) = price").count() == 2 * len(years)
+
+
 def test_a_load_counts_as_a_whole(spark, monkeypatch):
     root = f"{new_work_dir(spark, 'committed')}/history"
     assert prices(spark, root) == []
