@@ -154,7 +154,13 @@ def show_snapshot(spark: SparkSession, name: str, path: str) -> None:
     point_table(spark, name, f"SELECT * FROM parquet.`{path}`")
 
 
-def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``rows`` without those that ``stored`` holds already, each as often as it does."""
-    return rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns))
+def missing_rows(rows: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` without those that ``stored`` holds already, each as often as it does.
+
+    Both are dealt to ``tasks`` tasks before equal rows are counted. So the tasks that make ``rows``
+    need no memory for counts that would hardly combine there, and none counts more than its share."""
+    names = rows.columns
+    both = rows.withColumn("__n", F.lit(1)).unionByName(stored.select(*names, F.lit(-1).alias("__n")))
+    left = both.repartition(tasks, *names).groupBy(*names).agg(F.sum("__n").cast("int").alias("__n")).where("__n > 0")
+    return left.withColumn("__n", F.explode(F.array_repeat(F.lit(1), F.col("__n")))).select(*names)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.coerce import ntz_literal
-from pricelake.functions.partitions import broadcast_small
+from pricelake.functions.partitions import broadcast_small, task_count
 from pricelake.operators.latest import SNAPSHOT_COLUMNS, filed_correctly, latest_per_symbol, latest_prices
 from pricelake.operators.ticks import typed_scan
 from pricelake.plans.committed import (
@@ -196,7 +196,9 @@ def load_ticks_from_queue(
     load = f"ticks {load_ts} {uuid.uuid4().hex}"
     with single_writer(spark, history_path, f"ticks {load_ts}"):
         stored = read_committed(spark, history_path, HISTORY_SCHEMA).where(F.col("etl_loading_ts") == ntz_literal(load_ts))
-        rows = missing_rows(clean_ticks(typed, ntz_literal(load_ts)).select(*HISTORY_COLUMNS), stored)
+        rows = clean_ticks(typed, ntz_literal(load_ts)).select(*HISTORY_COLUMNS)
+        if not stored.isEmpty():
+            rows = missing_rows(rows, stored, task_count(records))
         appended = store_ticks(spark, rows, history_path, snapshot_root, load, load_ts, history_table, latest_table)
     counts = observed.get
     source, bad = int(counts["source_rows"]), int(counts["bad_rows"])

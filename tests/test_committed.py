@@ -39,6 +39,16 @@ def test_years_are_written_side_by_side(spark, monkeypatch):
     assert stored.where("p_year = price AND year(produced_at) = price").count() == 2 * len(years)
 
 
+def test_missing_rows_are_counted_after_the_shuffle(spark):
+    rows = ticks(spark, *[("A", 1, 2023)] * 3, (None, 2, 2024), (None, 2, 2024), ("B", 3, 2024))
+    stored = ticks(spark, ("A", 1, 2023), (None, 2, 2024), ("B", 3, 2024), ("B", 3, 2024), ("C", 4, 2024))
+    missing = committed.missing_rows(rows, stored, 3)
+    assert sorted((r.price, r.symbol) for r in missing.collect()) == [(1, "A"), (1, "A"), (2, None)]
+    plan = missing._jdf.queryExecution().sparkPlan().toString()
+    assert missing.columns == rows.columns and "Aggregate" in plan
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_a_load_counts_as_a_whole(spark, monkeypatch):
     root = f"{new_work_dir(spark, 'committed')}/history"
     assert prices(spark, root) == []
